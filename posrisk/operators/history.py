@@ -10,7 +10,9 @@ map-side partial aggregation collapses a group of copies before it is
 shuffled, however large the group.  The latest delivery per loan-month is a
 grouped ``max`` (also partially aggregated) joined back on the loan-month key;
 that is a plain shuffle join, which adaptive execution splits when one key is
-hot.  All per-customer features come from a single grouped aggregate.
+hot.  Per-customer features are two grouped aggregates, per (customer, loan)
+and then per customer, and the loan-level partials are what incremental
+maintenance stores.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from posrisk.functions.columns import delivered_late, normalized_status, safe_ratio
+from posrisk.functions.columns import delivered_late, normalized_status
 from posrisk.schema import DPD, DPD_DEF, HISTORY_FEATURES, KEY, LOAN, MONTH, REPORTED_AT, STATUS
 
 _LATEST = "_latest_reported_at"
@@ -56,46 +58,82 @@ def _late(dpd: str = DPD) -> Column:
     return F.when(F.col(dpd) > 0, 1).otherwise(0)
 
 
-def history_features(current: DataFrame, key: str = KEY) -> DataFrame:
-    """The 12 repayment-behaviour features, one row per known customer.
+def loan_partials(current: DataFrame, key: str = KEY) -> DataFrame:
+    """Per (customer, loan): the additive parts of every history feature.
 
-    POS_LOAN_COUNT counts distinct known loans, POS_TOTAL_MONTHS counts rows
-    with a known month (two loans in one month count twice), and the 0.001 in
-    POS_LOANS_PER_YEAR is always added.  Days-past-due statistics skip
-    unknown values; a feature with no known input is 0.
+    Rows without a known loan form one partial per customer (loan NULL),
+    which counts towards months and days past due but not the loan count.
+    Every customer feature is a sum, max or min of these partials, so a
+    customer can be recomputed from its loans alone.
     """
-    rows = current.where(F.col(key).isNotNull())
-    agg = rows.groupBy(key).agg(
-        F.count_distinct(LOAN).alias("POS_LOAN_COUNT"),
-        F.count(MONTH).alias("POS_TOTAL_MONTHS"),
-        F.avg(DPD).alias("SK_DPD_MEAN"),
-        F.max(DPD).alias("SK_DPD_MAX"),
-        F.sum(DPD).alias("SK_DPD_SUM"),
-        F.avg(DPD_DEF).alias("SK_DPD_DEF_MEAN"),
-        F.max(DPD_DEF).alias("SK_DPD_DEF_MAX"),
-        F.sum(DPD_DEF).alias("SK_DPD_DEF_SUM"),
-        F.sum(_late()).alias("_late_rows"),
-        F.count(F.lit(1)).alias("_all_rows"),
-        F.max(MONTH).alias("_last_month"),
-        F.min(MONTH).alias("_first_month"),
+    return (
+        current.where(F.col(key).isNotNull())
+        .groupBy(key, LOAN)
+        .agg(
+            F.count(MONTH).alias("_months"),
+            F.count(DPD).alias("_dpd_n"),
+            F.sum(DPD).alias("_dpd_sum"),
+            F.max(DPD).alias("_dpd_max"),
+            F.count(DPD_DEF).alias("_def_n"),
+            F.sum(DPD_DEF).alias("_def_sum"),
+            F.max(DPD_DEF).alias("_def_max"),
+            F.sum(_late()).alias("_late_rows"),
+            F.count(F.lit(1)).alias("_all_rows"),
+            F.max(MONTH).alias("_last_month"),
+            F.min(MONTH).alias("_first_month"),
+        )
+    )
+
+
+def features_from_partials(partials: DataFrame, key: str = KEY) -> DataFrame:
+    """The 12 features per customer from ``loan_partials`` rows."""
+    agg = partials.groupBy(key).agg(
+        F.count(LOAN).alias("POS_LOAN_COUNT"),
+        F.sum("_months").alias("POS_TOTAL_MONTHS"),
+        F.sum("_dpd_n").alias("_dpd_n"),
+        F.sum("_dpd_sum").alias("_dpd_sum"),
+        F.max("_dpd_max").alias("SK_DPD_MAX"),
+        F.sum("_def_n").alias("_def_n"),
+        F.sum("_def_sum").alias("_def_sum"),
+        F.max("_def_max").alias("SK_DPD_DEF_MAX"),
+        F.sum("_late_rows").alias("_late_rows"),
+        F.sum("_all_rows").alias("_all_rows"),
+        F.max("_last_month").alias("_last_month"),
+        F.min("_first_month").alias("_first_month"),
     )
+    mean = lambda s, n: F.coalesce(F.col(s).cast("double") / F.col(n).cast("double"), F.lit(0.0))
     return agg.select(
         F.col(key),
-        F.col("POS_LOAN_COUNT"),
-        F.col("POS_TOTAL_MONTHS"),
+        F.col("POS_LOAN_COUNT").cast("bigint").alias("POS_LOAN_COUNT"),
+        F.col("POS_TOTAL_MONTHS").cast("bigint").alias("POS_TOTAL_MONTHS"),
         _loans_per_year("POS_LOAN_COUNT", "POS_TOTAL_MONTHS"),
-        F.coalesce("SK_DPD_MEAN", F.lit(0.0)).alias("SK_DPD_MEAN"),
+        F.when(F.col("_dpd_n") > 0, mean("_dpd_sum", "_dpd_n")).otherwise(F.lit(0.0)).alias("SK_DPD_MEAN"),
         F.coalesce("SK_DPD_MAX", F.lit(0)).cast("bigint").alias("SK_DPD_MAX"),
-        F.coalesce("SK_DPD_SUM", F.lit(0)).cast("bigint").alias("SK_DPD_SUM"),
-        F.coalesce("SK_DPD_DEF_MEAN", F.lit(0.0)).alias("SK_DPD_DEF_MEAN"),
+        F.coalesce("_dpd_sum", F.lit(0)).cast("bigint").alias("SK_DPD_SUM"),
+        F.when(F.col("_def_n") > 0, mean("_def_sum", "_def_n")).otherwise(F.lit(0.0)).alias("SK_DPD_DEF_MEAN"),
         F.coalesce("SK_DPD_DEF_MAX", F.lit(0)).cast("bigint").alias("SK_DPD_DEF_MAX"),
-        F.coalesce("SK_DPD_DEF_SUM", F.lit(0)).cast("bigint").alias("SK_DPD_DEF_SUM"),
+        F.coalesce("_def_sum", F.lit(0)).cast("bigint").alias("SK_DPD_DEF_SUM"),
         _ontime_pct("_late_rows", "_all_rows"),
         F.coalesce(F.abs("_last_month"), F.lit(0)).cast("bigint").alias("POS_MONTHS_SINCE_LAST"),
         F.coalesce(F.abs("_first_month"), F.lit(0)).cast("bigint").alias("POS_MONTHS_SINCE_FIRST"),
     )
 
 
+def history_features(current: DataFrame, key: str = KEY) -> DataFrame:
+    """The 12 repayment-behaviour features, one row per known customer.
+
+    POS_LOAN_COUNT counts distinct known loans, POS_TOTAL_MONTHS counts rows
+    with a known month (two loans in one month count twice), and the 0.001 in
+    POS_LOANS_PER_YEAR is always added.  Days-past-due statistics skip
+    unknown values; a feature with no known input is 0.
+
+    Two grouped aggregates: per (customer, loan), then per customer.  Both
+    aggregate map-side first, so a customer with a huge share of rows is
+    reduced to one partial per loan and task before its final merge.
+    """
+    return features_from_partials(loan_partials(current, key), key)
+
+
 def _loans_per_year(loans: str, months: str, eps: float = 0.001) -> Column:
     return (
         F.col(loans).cast("double") / (F.col(months).cast("double") / F.lit(12.0) + F.lit(eps))

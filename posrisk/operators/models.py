@@ -34,7 +34,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posrisk.schema import LABEL
+from posrisk.schema import KEY, LABEL
 
 MODEL_FAMILIES = ("Logistic", "DecisionTree", "RandomForest")
 VECTOR = "_features"
@@ -66,6 +66,20 @@ def assemble(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol=VECTOR, handleInvalid="error").transform(df)
 
 
+def training_frame(train: DataFrame, cols: Sequence[str], label: str, weight: str, key: str = KEY) -> DataFrame:
+    """Feature vector, label and weight, laid out deterministically for fitting.
+
+    MLlib draws bootstrap samples per partition in partition order, so the
+    rows are hash-partitioned and sorted by key: the same rows always give
+    the same model, however the input files were written.
+    """
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    data = assemble(train, cols).select(
+        key, VECTOR, F.col(label).cast("double").alias("_y"), F.col(weight).cast("double").alias("_w")
+    )
+    return data.repartition(parts, key).sortWithinPartitions(key).drop(key)
+
+
 def fit_logistic(
     train: DataFrame,
     cols: Sequence[str],
@@ -76,7 +90,7 @@ def fit_logistic(
     tol: float = 1e-10,
     feature_set: str = "",
 ) -> FittedModel:
-    data = assemble(train, cols).select(VECTOR, F.col(label).cast("double").alias("_y"), F.col(weight).alias("_w"))
+    data = training_frame(train, cols, label, weight)
     total_weight = data.agg(F.sum("_w")).first()[0]
     lr = LogisticRegression(
         featuresCol=VECTOR,
@@ -104,7 +118,7 @@ def fit_tree(
     seed: int = 42,
     feature_set: str = "",
 ) -> FittedModel:
-    data = assemble(train, cols).select(VECTOR, F.col(label).cast("double").alias("_y"), F.col(weight).alias("_w"))
+    data = training_frame(train, cols, label, weight)
     tree = DecisionTreeRegressor(
         featuresCol=VECTOR,
         labelCol="_y",
@@ -129,7 +143,7 @@ def fit_forest(
     seed: int = 42,
     feature_set: str = "",
 ) -> FittedModel:
-    data = assemble(train, cols).select(VECTOR, F.col(label).cast("double").alias("_y"), F.col(weight).alias("_w"))
+    data = training_frame(train, cols, label, weight)
     per_split = max(1, int(math.isqrt(len(cols))))
     forest = RandomForestRegressor(
         featuresCol=VECTOR,
