@@ -125,8 +125,18 @@ def classify_lines(intake: DataFrame, schema: T.StructType = UPLOAD_SCHEMA, widt
         .withColumn("_names", names)
         .withColumn("_text", clean_line(F.col(LINE)))
     )
-    parsed = F.from_csv(F.col("_text"), csv_schema, _CSV_OPTIONS)
-    fields = F.array(*[parsed.getField(f"_f{i}") for i in range(width)])
+    # The parser reserves room for ``maxColumns`` fields on every call, so it
+    # is sized to the widest header; lines with more fields than that (or
+    # with unbalanced quotes) are bad anyway and are not parsed.
+    options = dict(_CSV_OPTIONS, maxColumns=str(width + 64))
+    parsed = F.from_csv(F.col("_text"), csv_schema, options)
+    parsable = quotes_balanced(F.col("_text")) & (field_count(F.col("_text")) < F.lit(width))
+    # ``monotonically_increasing_id() >= 0`` is always true.  Being
+    # non-deterministic, it keeps the optimizer from pushing later filters
+    # (on status, say) below this projection, which would copy the parse
+    # into the filter once per column reference.
+    barrier = F.monotonically_increasing_id() >= F.lit(0)
+    fields = F.when(parsable & barrier, F.array(*[parsed.getField(f"_f{i}") for i in range(width)]))
     lines = lines.withColumn("_fields", fields)
 
     # Stage the parse (tokens, then typed values, then the verdict) so each
