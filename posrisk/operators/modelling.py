@@ -118,14 +118,19 @@ def modelling_table(
     key: str = KEY,
     label: str = LABEL,
     baseline: Sequence[str] = BASELINE_FEATURES,
+    checkpoint=None,
 ) -> DataFrame:
     """Applications joined to history features, scored and cleaned.
 
     Columns: key, label, the baseline attributes as double, the 12 history
-    features, the history flag and the propensity score.
+    features, the history flag and the propensity score.  ``checkpoint``,
+    when given, is applied to the enriched table before the statistics
+    passes, so they read it instead of recomputing the join.
     """
     base = distinct_applications(apps.select(key, label, *baseline), key)
     enriched = enrich(base, features, key)
+    if checkpoint is not None:
+        enriched = checkpoint(enriched)
     scored = add_propensity_score(enriched)
     cleaned = clean_baseline(scored, baseline)
     return cleaned.select(key, label, *baseline, *HISTORY_FEATURES, HISTORY_FLAG, SCORE)

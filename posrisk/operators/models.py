@@ -66,20 +66,37 @@ def assemble(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol=VECTOR, handleInvalid="error").transform(df)
 
 
-def training_frame(train: DataFrame, cols: Sequence[str], label: str, weight: str, key: str = KEY) -> DataFrame:
+def training_frame(
+    train: DataFrame, cols: Sequence[str], label: str, weight: str, key: str = KEY, spread: bool = False
+) -> DataFrame:
     """Feature vector, label and weight, laid out deterministically for fitting.
 
     MLlib draws bootstrap samples per partition in partition order, so the
     rows are hash-partitioned and sorted by key: the same rows always give
     the same model, however the input files were written.
     """
-    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     data = assemble(train, cols).select(
         key, VECTOR, F.col(label).cast("double").alias("_y"), F.col(weight).cast("double").alias("_w")
     )
+    parts = training_partitions(train, spread=spread)
     return data.repartition(parts, key).sortWithinPartitions(key).drop(key)
 
 
+def training_partitions(train: DataFrame, rows_per_partition: int = 250_000, spread: bool = False) -> int:
+    """Partitions for a fit: one per ``rows_per_partition`` rows, at most the shuffle setting.
+
+    The logistic solver runs one small job per iteration, so a small
+    training set in many partitions pays task overhead on every iteration.
+    Tree learners aggregate split statistics per partition in parallel, so
+    with ``spread`` they get at least one partition per core.
+    """
+    spark = train.sparkSession
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    floor = spark.sparkContext.defaultParallelism if spread else 1
+    rows = train.count()
+    return max(1, min(cap, max(floor, -(-rows // rows_per_partition))))
+
+
 def fit_logistic(
     train: DataFrame,
     cols: Sequence[str],
@@ -118,7 +135,7 @@ def fit_tree(
     seed: int = 42,
     feature_set: str = "",
 ) -> FittedModel:
-    data = training_frame(train, cols, label, weight)
+    data = training_frame(train, cols, label, weight, spread=True)
     tree = DecisionTreeRegressor(
         featuresCol=VECTOR,
         labelCol="_y",
@@ -127,6 +144,8 @@ def fit_tree(
         minInstancesPerNode=max(1, min_split // 2),
         maxBins=max_bins,
         seed=seed,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     return FittedModel("DecisionTree", feature_set, tuple(cols), tree.fit(data))
 
@@ -143,7 +162,7 @@ def fit_forest(
     seed: int = 42,
     feature_set: str = "",
 ) -> FittedModel:
-    data = training_frame(train, cols, label, weight)
+    data = training_frame(train, cols, label, weight, spread=True)
     per_split = max(1, int(math.isqrt(len(cols))))
     forest = RandomForestRegressor(
         featuresCol=VECTOR,
@@ -157,6 +176,8 @@ def fit_forest(
         subsamplingRate=1.0,
         bootstrap=True,
         seed=seed,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     return FittedModel("RandomForest", feature_set, tuple(cols), forest.fit(data))
 

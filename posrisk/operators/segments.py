@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from posrisk.functions.stats import clip_unit, pearson
+from posrisk.functions.stats import pearson_pairs
 from posrisk.schema import ENHANCED_FEATURES, HISTORY_FLAG, KEY, LABEL, SCORE
 
 
@@ -110,10 +110,10 @@ def label_correlations(
     """Pearson r of each feature with the label, highest signed value first.
 
     Undefined correlations (a constant side) are NULL and sort last; ties go
-    by feature name.  One aggregate computes every correlation.
+    by feature name.  Two passes of sums compute every correlation.
     """
-    one = df.agg(*[clip_unit(pearson(F.col(c), F.col(label))).alias(c) for c in cols])
-    stack = ", ".join(f"'{c}', `{c}`" for c in cols)
+    one = pearson_pairs(df, [(c, label) for c in cols])
+    stack = ", ".join(f"'{c}', `{c}|{label}`" for c in cols)
     long = one.selectExpr(f"stack({len(cols)}, {stack}) as (feature, correlation)")
     w = Window.orderBy(F.col("correlation").desc_nulls_last(), F.col("feature"))
     ranked = long.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -123,9 +123,9 @@ def label_correlations(
 
 
 def feature_correlation_matrix(df: DataFrame, cols: Sequence[str] = ENHANCED_FEATURES) -> DataFrame:
-    """Pearson r for every unordered pair of distinct features, in one aggregate."""
+    """Pearson r for every unordered pair of distinct features (two passes of sums)."""
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
-    one = df.agg(*[clip_unit(pearson(F.col(a), F.col(b))).alias(f"{a}|{b}") for a, b in pairs])
+    one = pearson_pairs(df, pairs)
     stack = ", ".join(f"'{a}', '{b}', `{a}|{b}`" for a, b in pairs)
     return one.selectExpr(f"stack({len(pairs)}, {stack}) as (feature_a, feature_b, correlation)")
 

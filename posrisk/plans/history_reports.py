@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 
 from posrisk.functions.columns import utc_instant
 from posrisk.operators import history as H
-from posrisk.plans.inputs import current_history_of, history_features_of, materialize
+from posrisk.plans.inputs import current_history_of, materialize, written_history_features
 from posrisk.schema import KEY, REPORTED_AT
 from posrisk.sources.tables import POS_BALANCE, read_applications, read_pos_balance, require_inputs
 
@@ -29,7 +29,7 @@ def current_pos_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-customer 12-feature table keyed by SK_ID_CURR."""
     require_inputs(spark, data_dir, POS_BALANCE)
-    return materialize(spark, history_features_of(spark, data_dir), "history_features")
+    return written_history_features(spark, data_dir)
 
 
 def history_features_as_of(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -73,7 +73,7 @@ def pos_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_delinquent_customers(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` customers with the most summed days past due, for collections review."""
-    feats = history_features_of(spark, data_dir).select(KEY, "SK_DPD_SUM", "SK_DPD_MAX", "POS_LOAN_COUNT")
+    feats = written_history_features(spark, data_dir).select(KEY, "SK_DPD_SUM", "SK_DPD_MAX", "POS_LOAN_COUNT")
     # Top-k first (a bounded sort), then the application lookup on k keys only.
     top = feats.orderBy(F.col("SK_DPD_SUM").desc(), F.col(KEY).asc()).limit(k)
     app_keys = read_applications(spark, data_dir, [KEY]).distinct().withColumn("has_application", F.lit(1))
@@ -98,7 +98,7 @@ def approx_dpd_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_
     m / 10,000, well inside the 1% allowed.
     """
     qs = [0.25, 0.5, 0.75, 0.9, 0.99]
-    feats = history_features_of(spark, data_dir)
+    feats = written_history_features(spark, data_dir)
     one = feats.agg(F.percentile_approx("SK_DPD_SUM", qs, accuracy).alias("_v"))
     rows = one.select(F.posexplode("_v").alias("_i", "value"))
     q = F.element_at(F.array(*[F.lit(x) for x in qs]), F.col("_i") + 1)

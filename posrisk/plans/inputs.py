@@ -14,6 +14,7 @@ from posrisk.session import checkpoint_root, work_path
 from posrisk.sources.tables import (
     APPLICATIONS,
     POS_BALANCE,
+    input_signature,
     read_applications,
     read_pos_balance,
     require_inputs,
@@ -34,9 +35,14 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     This cuts lineage (a lost executor recomputes from the written files, not
     from the raw inputs) and lets later steps scan a compact table.
     """
+    return spark.read.parquet(write_table(spark, df, name))
+
+
+def write_table(spark: SparkSession, df: DataFrame, name: str) -> str:
+    """Write ``df`` to a new folder under the shared work folder; return its path."""
     path = work_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return path
 
 
 def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -45,10 +51,44 @@ def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def modelling_table_of(spark: SparkSession, data_dir: str, persist: bool = True) -> DataFrame:
-    """The modelling table of the inputs in ``data_dir``; both inputs must exist."""
+# Written tables derived from the inputs, per Spark application and input signature.
+_WRITTEN: dict[tuple, str] = {}
+
+
+def reuse_or_write(spark: SparkSession, data_dir: str, name: str, inputs: tuple[str, ...], build) -> DataFrame:
+    """Read the table ``name`` written earlier in this application from the same input
+    files, or build, write and remember it.
+
+    The key holds every input file's path, size and modification time, so a
+    changed input is never answered from an old table.
+    """
+    key = (spark.sparkContext.applicationId, name, data_dir, input_signature(spark, data_dir, *inputs))
+    path = _WRITTEN.get(key)
+    if path is None:
+        path = write_table(spark, build(), name)
+        _WRITTEN[key] = path
+    return spark.read.parquet(path)
+
+
+def written_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reuse_or_write(
+        spark, data_dir, "history_features", (POS_BALANCE,), lambda: history_features_of(spark, data_dir)
+    )
+
+
+def modelling_table_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written modelling table of the inputs in ``data_dir``; both inputs must exist.
+
+    History features are written first, and the enriched table is
+    checkpointed before its whole-table statistics (score bounds, medians)
+    are taken, so each statistic scans a compact table instead of
+    re-deriving the feed.
+    """
     require_inputs(spark, data_dir, APPLICATIONS, POS_BALANCE)
-    features = history_features_of(spark, data_dir)
-    apps = read_applications(spark, data_dir)
-    table = modelling_table(apps, features)
-    return materialize(spark, table, "modelling_table") if persist else table
+
+    def build():
+        features = written_history_features(spark, data_dir)
+        apps = read_applications(spark, data_dir)
+        return modelling_table(apps, features, checkpoint=lambda df: checkpointed(spark, df))
+
+    return reuse_or_write(spark, data_dir, "modelling_table", (APPLICATIONS, POS_BALANCE), build)

@@ -26,19 +26,19 @@ def _rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Study(spark, data_dir).split.select(KEY, LABEL, SPLIT_FLAG)
+    return Study.of(spark, data_dir).split.select(KEY, LABEL, SPLIT_FLAG)
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summarize_split(Study(spark, data_dir).split, LABEL)
+    return summarize_split(Study.of(spark, data_dir).split, LABEL)
 
 
 def balanced_class_weights_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return balanced_class_weights(Study(spark, data_dir).train, LABEL)
+    return balanced_class_weights(Study.of(spark, data_dir).train, LABEL)
 
 
 def training_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = Study(spark, data_dir).standardizer
+    stats = Study.of(spark, data_dir).standardizer
     enhanced = stats.select(F.lit("enhanced").alias("feature_set"), "feature", "mean", "stddev", "divisor")
     baseline = stats.where(F.col("feature").isin(*BASELINE_FEATURES)).select(
         F.lit("baseline").alias("feature_set"), "feature", "mean", "stddev", "divisor"
@@ -48,13 +48,13 @@ def training_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written model input, with the 20 standardised features as one array."""
-    m = Study(spark, data_dir).matrix
+    m = Study.of(spark, data_dir).matrix
     return m.select(KEY, LABEL, SPLIT_FLAG, F.array(*[F.col(c) for c in ENHANCED_FEATURES]).alias("features"))
 
 
 def logistic_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced, L2 logistic regression on every application, standardised by all rows."""
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     table = study.modelling
     stats = fit_standardizer(table, ENHANCED_FEATURES)
     weights = balanced_class_weights(table, LABEL)
@@ -66,7 +66,7 @@ def logistic_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     rows = []
     for fs in FEATURE_SETS:
         rows += [(fs, t, c) for t, c in logistic_terms(study.model("Logistic", fs))]
@@ -74,7 +74,7 @@ def logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decision_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     rows = []
     for fs, cols in FEATURE_SETS.items():
         depth, leaves = tree_shape(study.model("DecisionTree", fs))
@@ -83,7 +83,7 @@ def decision_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_forest_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     rows = []
     for fs, cols in FEATURE_SETS.items():
         trees, deepest = forest_shape(study.model("RandomForest", fs))
@@ -92,7 +92,7 @@ def random_forest_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Study(spark, data_dir).all_predictions
+    return Study.of(spark, data_dir).all_predictions
 
 
 def _comparison(study: Study) -> DataFrame:
@@ -105,7 +105,7 @@ def _comparison(study: Study) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _comparison(Study(spark, data_dir))
+    return _comparison(Study.of(spark, data_dir))
 
 
 def _lift(study: Study) -> DataFrame:
@@ -119,15 +119,15 @@ def _lift(study: Study) -> DataFrame:
 
 
 def auc_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lift(Study(spark, data_dir))
+    return _lift(Study.of(spark, data_dir))
 
 
 def confusion_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Study(spark, data_dir).evaluation.select("model", "feature_set", "tn", "fp", "fn", "tp", "test_rows")
+    return Study.of(spark, data_dir).evaluation.select("model", "feature_set", "tn", "fp", "fn", "tp", "test_rows")
 
 
 def forest_confusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = Study(spark, data_dir).evaluation
+    ev = Study.of(spark, data_dir).evaluation
     return ev.where((F.col("model") == "RandomForest") & (F.col("feature_set") == "enhanced")).select(
         "tn", "fp", "fn", "tp", "test_rows", "accuracy", "precision", "recall", "auc"
     )
@@ -152,7 +152,7 @@ def _importance(study: Study, k: int = 10) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return _importance(Study(spark, data_dir), k)
+    return _importance(Study.of(spark, data_dir), k)
 
 
 def default_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def default_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from posrisk.operators import segments as S
 
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     mt = study.modelling
     for report in (
         S.default_rate_by_loan_count(mt),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from posrisk.operators import modelling as M
 from posrisk.plans.history_reports import CURRENT_HISTORY_CTE, HISTORY_FEATURES_CTE
-from posrisk.plans.inputs import history_features_of, modelling_table_of
+from posrisk.plans.inputs import modelling_table_of, written_history_features
 from posrisk.schema import BASELINE_FEATURES, KEY, LABEL, PROPENSITY_WEIGHTS, SCORE
 from posrisk.sources.tables import read_applications
 
@@ -19,13 +19,13 @@ def modelling_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     apps = read_applications(spark, data_dir)
-    return M.enriched_applications(apps, history_features_of(spark, data_dir))
+    return M.enriched_applications(apps, written_history_features(spark, data_dir))
 
 
 def propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score per applicant, with the four components unscaled."""
     apps = read_applications(spark, data_dir, [KEY])
-    enriched = M.enrich(M.distinct_applications(apps), history_features_of(spark, data_dir))
+    enriched = M.enrich(M.distinct_applications(apps), written_history_features(spark, data_dir))
     comps = [c for c, _, _ in PROPENSITY_WEIGHTS]
     return M.add_propensity_score(enriched).select(KEY, *comps, SCORE)
 

@@ -24,6 +24,10 @@ from posrisk.operators.split import (
 )
 from posrisk.plans.inputs import materialize, modelling_table_of
 from posrisk.schema import ENHANCED_FEATURES, FEATURE_SETS, KEY, LABEL, SPLIT_FLAG
+from posrisk.sources.tables import APPLICATIONS, POS_BALANCE, input_signature
+
+
+_STUDIES: dict[tuple, "Study"] = {}
 
 
 class Study:
@@ -34,6 +38,19 @@ class Study:
         self.test_size = test_size
         self._models: dict[tuple[str, str], FittedModel] = {}
 
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, seed: int = 42, test_size: float = 0.2) -> "Study":
+        """The study of these inputs in this Spark application, built once and then shared.
+
+        The key includes every input file's size and modification time, so
+        new or rewritten inputs start a new study.
+        """
+        sig = input_signature(spark, data_dir, APPLICATIONS, POS_BALANCE)
+        key = (spark.sparkContext.applicationId, data_dir, sig, seed, test_size)
+        if key not in _STUDIES:
+            _STUDIES[key] = cls(spark, data_dir, seed, test_size)
+        return _STUDIES[key]
+
     @cached_property
     def modelling(self) -> DataFrame:
         return modelling_table_of(self.spark, self.data_dir)

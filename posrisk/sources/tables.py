@@ -32,6 +32,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def input_signature(spark: SparkSession, data_dir: str, *names: str) -> tuple:
+    """(path, bytes, modification time) of every file under the named inputs.
+
+    Two calls give the same signature only if no input file was added,
+    removed or rewritten in between, which makes it a safe key for reusing
+    tables derived from the inputs within a session.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
 def require_inputs(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Raise ``FileNotFoundError`` naming every missing input table."""
     missing = [n for n in names if not _exists(spark, table_path(data_dir, n))]
