@@ -5,7 +5,9 @@ task.  ``ranked_positions`` instead range-partitions the rows on the sort
 key (Spark samples the key to pick balanced ranges, and a tie-breaking
 column spreads hot values over several ranges), sorts each range, numbers
 rows inside it, and adds the row count of all earlier ranges.  The offsets
-table has one row per range partition, so broadcasting it is bounded.
+table has one row per range partition, so broadcasting it is bounded.  The
+numbered rows are checkpointed to the shared folder so counts and positions
+are read from one evaluation, whatever the input's row order.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from posrisk.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
@@ -48,6 +52,11 @@ def ranked_positions(
         .withColumn(mid, F.monotonically_increasing_id())
         .withColumn(pid, F.shiftright(F.col(mid), _LOCAL_BITS))
     )
+    # Range bounds come from sampling, and row numbers from the order inside
+    # each range, so the numbered rows are checkpointed once: the per-range
+    # counts and the positions must come from the same evaluation.
+    checkpoint_root(df.sparkSession)
+    numbered = numbered.checkpoint(eager=True)
     counts = numbered.groupBy(pid).agg(F.count(F.lit(1)).alias("_range_rows"))
     w = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(pid, F.coalesce(F.sum("_range_rows").over(w), F.lit(0)).alias("_offset"))

@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 
 from posrisk.functions.columns import utc_instant
 from posrisk.operators import history as H
-from posrisk.plans.inputs import current_history_of, materialize, written_history_features
+from posrisk.plans.inputs import current_history_of, written_current_history, written_history_features
 from posrisk.schema import KEY, REPORTED_AT
 from posrisk.sources.tables import POS_BALANCE, read_applications, read_pos_balance, require_inputs
 
@@ -23,7 +23,7 @@ DEFAULT_CUTOFF = "2025-07-01 00:00:00"
 def current_pos_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current history (one current row per loan-month) as a table."""
     require_inputs(spark, data_dir, POS_BALANCE)
-    return materialize(spark, current_history_of(spark, data_dir), "current_pos_history")
+    return written_current_history(spark, data_dir)
 
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,21 @@ from posrisk.sources.tables import (
 
 
 def current_history_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current history: the written table if this application already wrote it, else derived."""
+    written = written_path(spark, data_dir, "current_pos_history", (POS_BALANCE,))
+    if written is not None:
+        return spark.read.parquet(written)
     return current_history(read_pos_balance(spark, data_dir))
 
 
+def written_current_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current history once per application and input signature."""
+    return reuse_or_write(
+        spark, data_dir, "current_pos_history", (POS_BALANCE,),
+        lambda: current_history(read_pos_balance(spark, data_dir)),
+    )
+
+
 def history_features_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_features(current_history_of(spark, data_dir))
 
@@ -55,6 +67,15 @@ def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
 _WRITTEN: dict[tuple, str] = {}
 
 
+def _key(spark: SparkSession, data_dir: str, name: str, inputs: tuple[str, ...]) -> tuple:
+    return (spark.sparkContext.applicationId, name, data_dir, input_signature(spark, data_dir, *inputs))
+
+
+def written_path(spark: SparkSession, data_dir: str, name: str, inputs: tuple[str, ...]) -> str | None:
+    """Path of the table ``name`` if this application already wrote it from these inputs."""
+    return _WRITTEN.get(_key(spark, data_dir, name, inputs))
+
+
 def reuse_or_write(spark: SparkSession, data_dir: str, name: str, inputs: tuple[str, ...], build) -> DataFrame:
     """Read the table ``name`` written earlier in this application from the same input
     files, or build, write and remember it.
@@ -62,7 +83,7 @@ def reuse_or_write(spark: SparkSession, data_dir: str, name: str, inputs: tuple[
     The key holds every input file's path, size and modification time, so a
     changed input is never answered from an old table.
     """
-    key = (spark.sparkContext.applicationId, name, data_dir, input_signature(spark, data_dir, *inputs))
+    key = _key(spark, data_dir, name, inputs)
     path = _WRITTEN.get(key)
     if path is None:
         path = write_table(spark, build(), name)
