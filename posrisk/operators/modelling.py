@@ -160,11 +160,16 @@ def baseline_fill_values(
     pass1 = base.agg(*[F.count_if(F.col(c).isNull()).alias("_nulls_" + c) for c in cols]).crossJoin(med)
     after1 = impute_medians(base, cols)
     sentinel = F.lit(float(DAYS_EMPLOYED_SENTINEL))
-    pass2 = after1.agg(
-        F.median(F.when(F.col(EMPLOYED) != sentinel, F.col(EMPLOYED))).alias("median"),
-        F.count_if(F.col(EMPLOYED) == sentinel).alias("filled_cells"),
-    ).select(
-        F.lit(EMPLOYED).alias("column_name"), F.lit(2).alias("pass"), "median", "filled_cells"
+    refill = after1.select(F.when(F.col(EMPLOYED) != sentinel, F.col(EMPLOYED)).alias(EMPLOYED))
+    pass2 = (
+        after1.agg(F.count_if(F.col(EMPLOYED) == sentinel).alias("filled_cells"))
+        .crossJoin(exact_medians(refill, [EMPLOYED]))
+        .select(
+            F.lit(EMPLOYED).alias("column_name"),
+            F.lit(2).alias("pass"),
+            F.col("_median_" + EMPLOYED).alias("median"),
+            "filled_cells",
+        )
     )
     stack = ", ".join(f"'{c}', `_median_{c}`, `_nulls_{c}`" for c in cols)
     rows1 = pass1.selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from posrisk.functions.stats import pearson_pairs
+from posrisk.functions.stats import exact_medians, pearson_pairs
 from posrisk.schema import ENHANCED_FEATURES, HISTORY_FLAG, KEY, LABEL, SCORE
 
 
@@ -131,7 +131,10 @@ def feature_correlation_matrix(df: DataFrame, cols: Sequence[str] = ENHANCED_FEA
 
 
 def feature_summary_stats(df: DataFrame, cols: Sequence[str] = ENHANCED_FEATURES) -> DataFrame:
-    """count, mean, sample deviation, min, max and exact median of every feature."""
+    """count, mean, sample deviation, min, max and exact median of every feature.
+
+    Medians come from ``exact_medians`` (ranked, no single-task value map).
+    """
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
@@ -141,9 +144,9 @@ def feature_summary_stats(df: DataFrame, cols: Sequence[str] = ENHANCED_FEATURES
             F.stddev_samp(x).alias(f"{c}|stddev"),
             F.min(x).alias(f"{c}|min"),
             F.max(x).alias(f"{c}|max"),
-            F.median(x).alias(f"{c}|median"),
         ]
-    one = df.agg(*aggs)
+    medians = exact_medians(df, cols).select(*[F.col(f"_median_{c}").alias(f"{c}|median") for c in cols])
+    one = df.agg(*aggs).crossJoin(medians)
     parts = ", ".join(
         f"'{c}', `{c}|count`, `{c}|mean`, `{c}|stddev`, `{c}|min`, `{c}|max`, `{c}|median`" for c in cols
     )
