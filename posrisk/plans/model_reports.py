@@ -15,6 +15,7 @@ from posrisk.operators.models import (
     tree_shape,
 )
 from posrisk.operators.split import balanced_class_weights, fit_standardizer, standardize, split_summary as summarize_split
+from posrisk.plans.inputs import write_table
 from posrisk.plans.modelling_jobs import MODELLING_TABLE_CTE
 from posrisk.plans.study import Study
 from posrisk.schema import BASELINE_FEATURES, ENHANCED_FEATURES, FEATURE_SETS, HISTORY_TAGS, KEY, LABEL, SPLIT_FLAG
@@ -159,20 +160,25 @@ def default_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole study end to end and return its headline table.
 
     The modelling table, model input and predictions are written once and
-    every report below reads them; the model comparison comes back, with
-    each family's AUC lift attached.
+    every report reads them; the segment reports, importances and confusion
+    report are written under the shared work folder, and the model
+    comparison comes back with each family's AUC lift attached.
     """
     from posrisk.operators import segments as S
 
     study = Study.of(spark, data_dir)
     mt = study.modelling
-    for report in (
-        S.default_rate_by_loan_count(mt),
-        S.default_rate_by_history(mt),
-        S.label_correlations(mt),
-        _importance(study),
-    ):
-        report.collect()
+    reports = {
+        "default_rate_by_loan_count": S.default_rate_by_loan_count(mt),
+        "default_rate_by_history": S.default_rate_by_history(mt),
+        "top_default_correlations": S.label_correlations(mt),
+        "forest_feature_importance": _importance(study),
+        "forest_confusion_report": study.evaluation.where(
+            (F.col("model") == "RandomForest") & (F.col("feature_set") == "enhanced")
+        ),
+    }
+    for name, report in reports.items():
+        write_table(spark, report, f"study_run/{name}")
     comparison = _comparison(study)
     lift = _lift(study).select(
         "model", F.col("pct_improvement").alias("auc_pct_improvement")

@@ -22,6 +22,7 @@ _SCHEMAS = {APPLICATIONS: APPLICATION_SCHEMA, POS_BALANCE: POS_SCHEMA, INTAKE: I
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a table's parquet data; a ``.csv`` of the same name is the fallback in ``read_table``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -53,8 +54,12 @@ def input_signature(spark: SparkSession, data_dir: str, *names: str) -> tuple:
 
 
 def require_inputs(spark: SparkSession, data_dir: str, *names: str) -> None:
-    """Raise ``FileNotFoundError`` naming every missing input table."""
-    missing = [n for n in names if not _exists(spark, table_path(data_dir, n))]
+    """Raise ``FileNotFoundError`` naming every missing input table (parquet or CSV)."""
+    missing = [
+        n
+        for n in names
+        if not _exists(spark, table_path(data_dir, n)) and not _exists(spark, f"{data_dir.rstrip('/')}/{n}.csv")
+    ]
     if missing:
         raise FileNotFoundError(
             "missing input tables under %s: %s" % (data_dir, ", ".join(missing))
@@ -72,14 +77,52 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headed CSV file (or folder of them) into ``schema``, binding columns by header name.
+
+    Every field is read as text, then bound by name case-insensitively (an
+    explicit schema in Spark's CSV reader would bind by position), trimmed,
+    and typed with the upload rules: empty, NA, nan, NaN and NULL are
+    missing, inf/Infinity/-inf are infinities in double columns, integer
+    columns take whole numbers only.  A value that does not parse becomes
+    NULL.  Columns missing from the header are NULL.
+    """
+    from posrisk.sources.uploads import token, typed_value
+
+    raw = (
+        spark.read.option("header", "true")
+        .option("inferSchema", "false")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "true")
+        .option("ignoreTrailingWhiteSpace", "true")
+        .csv(path)
+    )
+    present = {c.strip().lstrip("\ufeff").lower(): c for c in raw.columns}
+    cols = []
+    for field in schema.fields:
+        src = present.get(field.name.lower())
+        value = typed_value(token(F.col(f"`{src}`")), field.dataType) if src is not None else F.lit(None)
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return raw.select(*cols)
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, columns: list[str] | tuple[str, ...] | None = None
 ) -> DataFrame:
-    """Read one input table; with ``columns`` only those are scanned."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    """Read one input table; with ``columns`` only those are scanned.
+
+    ``<name>.parquet`` is read when present; otherwise ``<name>.csv`` is read
+    with ``read_csv_table`` (declared tables only).
+    """
     schema = _SCHEMAS.get(name)
-    if schema is not None:
-        df = conform(df, schema)
+    parquet = table_path(data_dir, name)
+    csv_path = f"{data_dir.rstrip('/')}/{name}.csv"
+    if not _exists(spark, parquet) and schema is not None and _exists(spark, csv_path):
+        df = read_csv_table(spark, csv_path, schema)
+    else:
+        df = spark.read.parquet(parquet)
+        if schema is not None:
+            df = conform(df, schema)
     if columns is not None:
         df = df.select(*columns)
     return df

@@ -160,3 +160,24 @@ def test_real_uploads_laws(spark, sf001):
     bad = rep.where("good_lines + bad_lines + blank_lines != data_lines").count()
     assert bad == 0
     assert U.typed_applications(c).where("SK_ID_CURR IS NULL").count() == 0
+
+
+def test_csv_tables_bind_by_header(spark, scratch):
+    """A CSV input (made up for the test) with shuffled, lower-case headers and missing-value tokens."""
+    import os
+
+    from posrisk.sources.tables import read_applications, require_inputs
+
+    order = ["target", "amt_annuity", "sk_id_curr", "days_employed", "name_income_type"]
+    lines = [",".join(order), "1, inf ,5,365243,Salaried", "0,NA,6,-100, Retired ", "0,12.5,7,1.5,NULL"]
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "loan_applications.csv"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    require_inputs(spark, folder, "loan_applications")
+    rows = {r["SK_ID_CURR"]: r for r in read_applications(spark, folder).collect()}
+    assert rows[5]["AMT_ANNUITY"] == math.inf and rows[5]["TARGET"] == 1 and rows[5]["DAYS_EMPLOYED"] == 365243
+    assert rows[6]["AMT_ANNUITY"] is None and rows[6]["NAME_INCOME_TYPE"] == "Retired"
+    assert rows[7]["DAYS_EMPLOYED"] is None and rows[7]["NAME_INCOME_TYPE"] is None
+    with pytest.raises(FileNotFoundError):
+        require_inputs(spark, folder, "pos_cash_balance")
