@@ -22,15 +22,6 @@ def utc_instant(text: str) -> Column:
     return F.lit(value)
 
 
-def is_missing(c: Column) -> Column:
-    """True for SQL NULL and for NaN (only doubles and floats can hold NaN)."""
-    return c.isNull() | F.isnan(c)
-
-
-def nan_to_null(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
-
-
 def finite_or_null(c: Column) -> Column:
     """NaN, +Infinity and -Infinity become NULL; finite values pass through."""
     return F.when(

@@ -56,14 +56,6 @@ def min_max_scaled(c: str) -> Column:
     return F.when(span == 0, F.lit(0.0)).otherwise((F.col(c).cast("double") - lo) / span)
 
 
-def pearson(a: Column, b: Column) -> Column:
-    """Pearson r over complete pairs; NULL when either side is constant (no error)."""
-    both = a.isNotNull() & b.isNotNull()
-    x = F.when(both, a.cast("double"))
-    y = F.when(both, b.cast("double"))
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-
-
 def clip_unit(c: Column) -> Column:
     """Clamp a correlation into [-1, 1] against floating-point overshoot."""
     return F.when(c.isNull(), c).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c)))

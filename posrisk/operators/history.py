@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from posrisk.functions.columns import delivered_late, normalized_status
-from posrisk.schema import DPD, DPD_DEF, HISTORY_FEATURES, KEY, LOAN, MONTH, REPORTED_AT, STATUS
+from posrisk.schema import DPD, DPD_DEF, KEY, LOAN, MONTH, REPORTED_AT, STATUS
 
 _LATEST = "_latest_reported_at"
 
@@ -302,7 +302,3 @@ def feed_quality(pos: DataFrame) -> DataFrame:
         "late_rows",
         "negative_dpd",
     )
-
-
-def history_feature_columns() -> tuple[str, ...]:
-    return (KEY,) + HISTORY_FEATURES

@@ -154,7 +154,6 @@ class HistoryFeatureStore:
             )
             partials = kept.unionByName(fresh.select(*kept.columns)).checkpoint(eager=True)
             features = features_from_partials(partials).withColumn(CUSTOMER_BUCKET, self.customer_bucket())
-            features = features.checkpoint(eager=True)
             self._overwrite("partials", partials, CUSTOMER_BUCKET, customer_buckets)
             self._overwrite("features", features, CUSTOMER_BUCKET, customer_buckets)
         # The current history goes last: a rerun after a failure re-derives everything from it.
