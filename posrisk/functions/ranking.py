@@ -34,15 +34,21 @@ def ranked_positions(
     out: str = "_pos",
     partition_by: Sequence[str] = (),
     num_ranges: int | None = None,
+    spread_ties: bool = False,
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order``.
 
     With ``partition_by`` the position restarts at 1 in every group (the
     groups lead the sort key, so each group is a contiguous run of ranges).
     Ties in ``order`` get distinct, arbitrary positions; callers that need
-    a deterministic answer end ``order`` with a unique key.
+    a deterministic answer end ``order`` with a unique key.  Callers whose
+    answer does not depend on the order among ties (medians, mid-ranks) set
+    ``spread_ties``: a random last sort key then lets one heavily repeated
+    value span many ranges instead of filling one task.
     """
     keys = [F.col(c) for c in partition_by] + list(order)
+    if spread_ties:
+        keys.append(F.rand(42))
     n = num_ranges or _partitions(df)
     mid = "_mid"
     pid = "_range_id"

@@ -28,7 +28,7 @@ def exact_medians(df: DataFrame, cols: Sequence[str], prefix: str = "_median_")
     stack = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in cols)
     long = df.selectExpr(f"stack({len(cols)}, {stack}) as (_column, _value)").where(F.col("_value").isNotNull())
     counts = long.groupBy("_column").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = ranked_positions(long, [F.col("_value")], "_pos", partition_by=["_column"])
+    ranked = ranked_positions(long, [F.col("_value")], "_pos", partition_by=["_column"], spread_ties=True)
     low = F.floor((F.col("_n") + 1) / 2)
     high = F.ceil((F.col("_n") + 1) / 2)
     middle = (

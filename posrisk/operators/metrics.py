@@ -50,7 +50,7 @@ def roc_auc(scored: DataFrame, label: str = LABEL, score: str = "probability", b
     the whole input in one task.  NULL when a group has one class only.
     """
     rows = scored.select(*by, F.col(label).cast("int").alias("_y"), F.col(score).cast("double").alias("_s"))
-    ranked = ranked_positions(rows, [F.col("_s")], "_r", partition_by=list(by))
+    ranked = ranked_positions(rows, [F.col("_s")], "_r", partition_by=list(by), spread_ties=True)
     ties = ranked.groupBy(*by, "_s").agg(
         F.count_if(F.col("_y") == 1).alias("_p"),
         F.count_if(F.col("_y") == 0).alias("_n"),
