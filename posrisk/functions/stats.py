@@ -61,32 +61,26 @@ def clip_unit(c: Column) -> Column:
     return F.when(c.isNull(), c).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c)))
 
 
-def pearson_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Pearson r for many column pairs in two passes of plain sums.
-
-    Pass 1 gets each column's mean, min and max; pass 2 sums centred
-    products.  Sums vectorise well inside whole-stage code generation, where
-    one covariance aggregate per pair would not.  A constant column (min =
-    max, decided exactly) gives NULL.  Rows must be complete (no NULLs), as
-    in the modelling table.  Returns one row, with a column ``a|b`` per pair.
+def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> dict[tuple[str, str], float | None]:
+    """Pearson r of every pair of ``cols`` from one distributed pass (MLlib ``Correlation``).
+
+    MLlib aggregates the centred cross-product matrix over all rows with a
+    tree aggregate; only the p x p result reaches the driver, so the cost on
+    the driver is bounded by the number of features, not rows.  Constant
+    columns are found exactly (min = max) and give None, as do undefined
+    values.  Rows must be complete (no NULLs).
     """
-    cols = sorted({c for pair in pairs for c in pair})
-    first = df.agg(
-        *[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in cols],
-        *[(F.min(c) == F.max(c)).alias(f"_k_{c}") for c in cols],
-    )
-    centred = df.crossJoin(F.broadcast(first)).select(
-        *[(F.col(c).cast("double") - F.col(f"_m_{c}")).alias(c) for c in cols],
-        *[F.col(f"_k_{c}") for c in cols],
-    )
-    sums = centred.agg(
-        *[F.sum(F.col(c) * F.col(c)).alias(f"_ss_{c}") for c in cols],
-        *[F.sum(F.col(a) * F.col(b)).alias(f"_sp_{a}|{b}") for a, b in pairs],
-        *[F.first(f"_k_{c}").alias(f"_k_{c}") for c in cols],
-    )
-    out = []
-    for a, b in pairs:
-        r = F.col(f"`_sp_{a}|{b}`") / F.sqrt(F.col(f"_ss_{a}") * F.col(f"_ss_{b}"))
-        undefined = F.col(f"_k_{a}") | F.col(f"_k_{b}")
-        out.append(F.when(~undefined, clip_unit(r)).alias(f"{a}|{b}"))
-    return sums.select(*out)
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    vec = VectorAssembler(inputCols=list(cols), outputCol="_v", handleInvalid="error").transform(data)
+    matrix = Correlation.corr(vec.select("_v"), "_v", "pearson").first()[0].toArray()
+    flags = data.agg(*[(F.min(c) == F.max(c)).alias(c) for c in cols]).first()
+    out = {}
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            r = float(matrix[i, j])
+            undefined = bool(flags[a]) or bool(flags[b]) or r != r
+            out[(a, b)] = None if undefined else max(-1.0, min(1.0, r))
+    return out

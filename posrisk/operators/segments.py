@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from posrisk.functions.stats import exact_medians, pearson_pairs
+from posrisk.functions.stats import exact_medians, pearson_matrix
 from posrisk.schema import ENHANCED_FEATURES, HISTORY_FLAG, KEY, LABEL, SCORE
 
 
@@ -110,11 +110,13 @@ def label_correlations(
     """Pearson r of each feature with the label, highest signed value first.
 
     Undefined correlations (a constant side) are NULL and sort last; ties go
-    by feature name.  Two passes of sums compute every correlation.
+    by feature name.  One distributed pass computes every correlation; the
+    20-row result is ranked by a bounded window.
     """
-    one = pearson_pairs(df, [(c, label) for c in cols])
-    stack = ", ".join(f"'{c}', `{c}|{label}`" for c in cols)
-    long = one.selectExpr(f"stack({len(cols)}, {stack}) as (feature, correlation)")
+    r = pearson_matrix(df, [*cols, label])
+    long = df.sparkSession.createDataFrame(
+        [(c, r[(c, label)]) for c in cols], "feature string, correlation double"
+    )
     w = Window.orderBy(F.col("correlation").desc_nulls_last(), F.col("feature"))
     ranked = long.withColumn("rank", F.row_number().over(w).cast("int"))
     if k is not None:
@@ -123,11 +125,14 @@ def label_correlations(
 
 
 def feature_correlation_matrix(df: DataFrame, cols: Sequence[str] = ENHANCED_FEATURES) -> DataFrame:
-    """Pearson r for every unordered pair of distinct features (two passes of sums)."""
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
-    one = pearson_pairs(df, pairs)
-    stack = ", ".join(f"'{a}', '{b}', `{a}|{b}`" for a, b in pairs)
-    return one.selectExpr(f"stack({len(pairs)}, {stack}) as (feature_a, feature_b, correlation)")
+    """Pearson r for every unordered pair of distinct features, from one distributed pass.
+
+    The result has p (p - 1) / 2 rows (190 for the enhanced set), built from
+    the p x p matrix that the pass returns.
+    """
+    r = pearson_matrix(df, cols)
+    rows = [(a, b, r[(a, b)]) for i, a in enumerate(cols) for b in cols[i + 1 :]]
+    return df.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, correlation double")
 
 
 def feature_summary_stats(df: DataFrame, cols: Sequence[str] = ENHANCED_FEATURES) -> DataFrame:
