@@ -74,3 +74,9 @@ def test_approximations_within_bounds(spark, sf001):
     e = seg.propensity_score_auc(spark, sf001).first()
     assert (a["positives"], a["negatives"]) == (e["positives"], e["negatives"])
     assert abs(a["auc"] - e["auc"]) <= 0.01 * e["auc"]
+
+
+def test_late_delivery_monitor_matches_sql(spark, sf001):
+    from posrisk.streaming import jobs as S
+
+    assert_same(S.stream_late_delivery_monitor(spark, sf001), duck(sf001, S.LATE_DELIVERY_MONITOR_SQL))
