@@ -139,7 +139,7 @@ def classify_lines(intake: DataFrame, schema: T.StructType = UPLOAD_SCHEMA, widt
     fields = F.when(parsable & barrier, F.array(*[parsed.getField(f"_f{i}") for i in range(width)]))
     lines = lines.withColumn("_fields", fields)
 
-    # Stage the parse (tokens, then typed values, then the verdict) so each
+    # Stage the parse (tokens, then typed values, then the line status) so each
     # projection stays small enough for whole-stage code generation.
     tokens = {}
     for f in schema.fields:
