@@ -1,8 +1,8 @@
 """Whole-table statistics that feed back into row-level expressions.
 
-Each function returns a one-row (or one-row-per-group) DataFrame, never a
-driver-side value, so callers attach it with a join against a frame of known,
-bounded size.
+The medians and bounds come back as one-row DataFrames, attached with a
+join against a frame of known, bounded size.  ``pearson_matrix`` returns
+its p x p result to the driver, a size fixed by the number of features.
 """
 
 from __future__ import annotations
