@@ -144,7 +144,7 @@ def fit_tree(
         minInstancesPerNode=max(1, min_split // 2),
         maxBins=max_bins,
         seed=seed,
-        maxMemoryInMB=1024,
+        maxMemoryInMB=256,
         cacheNodeIds=True,
     )
     return FittedModel("DecisionTree", feature_set, tuple(cols), tree.fit(data))
@@ -176,7 +176,7 @@ def fit_forest(
         subsamplingRate=1.0,
         bootstrap=True,
         seed=seed,
-        maxMemoryInMB=1024,
+        maxMemoryInMB=256,
         cacheNodeIds=True,
     )
     return FittedModel("RandomForest", feature_set, tuple(cols), forest.fit(data))
