@@ -73,3 +73,39 @@ def roc_auc(scored: DataFrame, label: str = LABEL, score: str = "probability", b
 def threshold_rule(df: DataFrame, score: str, threshold: float, out: str = "predicted") -> DataFrame:
     """Predict class 1 when the score exceeds the threshold (equal is class 0)."""
     return df.withColumn(out, (F.col(score) > F.lit(threshold)).cast("int"))
+
+
+def calibration_bins(
+    scored: DataFrame, label: str = LABEL, score: str = "probability", by: Sequence[str] = (), bins: int = 10
+) -> DataFrame:
+    """Reliability table: per group and equal-width score bin, mean predicted probability against observed rate.
+
+    A score p falls in bin floor(bins * p), clipped to [0, bins - 1], so a
+    score of exactly 1 joins the last bin.  Rows with a NULL score are left
+    out; a NULL label counts in ``rows`` but not in ``observed_rate``.  One
+    grouped aggregate with map-side partial sums: the output has at most
+    (groups x bins) rows and no step orders the input, so a group holding
+    most of the rows costs no more than any other.
+    """
+    s = F.col(score).cast("double")
+    b = F.least(F.greatest(F.floor(s * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    rows = scored.where(s.isNotNull()).select(
+        *by, b.alias("probability_bin"), s.alias("_s"), F.col(label).cast("int").alias("_y")
+    )
+    out = rows.groupBy(*by, "probability_bin").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("_y").alias("positives"),
+        F.avg("_s").alias("mean_predicted"),
+        F.avg("_y").alias("observed_rate"),
+    )
+    return out.select(
+        *by,
+        "probability_bin",
+        (F.col("probability_bin") / F.lit(bins)).alias("bin_lower"),
+        ((F.col("probability_bin") + 1) / F.lit(bins)).alias("bin_upper"),
+        "rows",
+        "positives",
+        "mean_predicted",
+        "observed_rate",
+        (F.col("observed_rate") - F.col("mean_predicted")).alias("calibration_gap"),
+    )

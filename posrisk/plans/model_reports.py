@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from posrisk.functions.columns import round_half_even
+from posrisk.operators.metrics import calibration_bins
 from posrisk.operators.models import (
     fit_logistic,
     forest_shape,
@@ -123,6 +124,13 @@ def auc_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lift(Study.of(spark, data_dir))
 
 
+def calibration_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, feature set and tenth of the probability range: mean predicted probability
+    against the observed default rate of the test rows in it, to see whether class weighting
+    left the probabilities usable as default rates or only as a ranking."""
+    return calibration_bins(Study.of(spark, data_dir).all_predictions, LABEL, "probability", ["model", "feature_set"])
+
+
 def confusion_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study.of(spark, data_dir).evaluation.select("model", "feature_set", "tn", "fp", "fn", "tp", "test_rows")
 

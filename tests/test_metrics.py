@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
-from posrisk.operators.metrics import class_metrics, confusion, roc_auc, threshold_rule
+from posrisk.operators.metrics import calibration_bins, class_metrics, confusion, roc_auc, threshold_rule
 
 SCORED = [(1, 0.9), (1, 0.8), (0, 0.8), (0, 0.7), (1, 0.5), (0, 0.5), (0, 0.3), (0, 0.2), (0, 0.1)]
 
@@ -48,3 +50,44 @@ def test_auc_is_rank_invariant_and_null_for_one_class(spark):
     assert moved == pytest.approx(base) and flipped == pytest.approx(1 - base)
     one = spark.createDataFrame([(1, 0.3), (1, 0.4)], "TARGET int, probability double")
     assert roc_auc(one).first()["auc"] is None
+
+
+def brute_calibration(rows, bins=10):
+    """Per (group, bin): rows, positives, mean score, observed rate, by plain Python."""
+    cells = {}
+    for g, y, s in rows:
+        if s is None:
+            continue
+        b = min(max(int(np.floor(s * bins)), 0), bins - 1)
+        cells.setdefault((g, b), []).append((y, s))
+    out = {}
+    for key, members in cells.items():
+        labels = [y for y, _ in members if y is not None]
+        out[key] = (
+            len(members),
+            sum(labels) if labels else None,
+            sum(s for _, s in members) / len(members),
+            sum(labels) / len(labels) if labels else None,
+        )
+    return out
+
+
+def test_calibration_matches_brute_force_with_odd_rows(spark):
+    rng = random.Random(5)
+    rows = [(g, rng.randint(0, 1), rng.random()) for g in ("a", "b") for _ in range(400)]
+    # bin edges, a score of exactly 1, a missing score, a missing label and repeated rows
+    rows += [("a", 1, 0.0), ("a", 0, 1.0), ("a", 1, 1.0), ("b", 1, None), ("b", None, 0.35), ("b", 0, 0.5)] * 3
+    df = spark.createDataFrame(rows, "model string, TARGET int, probability double").repartition(6)
+    got = calibration_bins(df, by=["model"]).collect()
+    want = brute_calibration(rows)
+    assert len(got) == len(want)
+    for r in got:
+        n, pos, mean, rate = want[(r["model"], r["probability_bin"])]
+        assert (r["rows"], r["positives"]) == (n, pos)
+        assert r["mean_predicted"] == pytest.approx(mean, abs=1e-12)
+        assert r["observed_rate"] == pytest.approx(rate, abs=1e-12)
+        assert r["calibration_gap"] == pytest.approx(rate - mean, abs=1e-12)
+        assert r["bin_lower"] == pytest.approx(r["probability_bin"] / 10)
+        assert r["bin_upper"] == pytest.approx((r["probability_bin"] + 1) / 10)
+    top = {(r["model"], r["probability_bin"]): r["rows"] for r in got}
+    assert top[("a", 9)] == sum(1 for g, _, s in rows if g == "a" and s is not None and s >= 0.9)
