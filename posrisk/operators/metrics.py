@@ -75,6 +75,15 @@ def threshold_rule(df: DataFrame, score: str, threshold: float, out: str = "pred
     return df.withColumn(out, (F.col(score) > F.lit(threshold)).cast("int"))
 
 
+def _binned(scored: DataFrame, label: str, score: str, by: Sequence[str], bins: int) -> DataFrame:
+    """Scored rows with a non-NULL score, as (by..., probability_bin, _s, _y)."""
+    s = F.col(score).cast("double")
+    b = F.least(F.greatest(F.floor(s * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    return scored.where(s.isNotNull()).select(
+        *by, b.alias("probability_bin"), s.alias("_s"), F.col(label).cast("int").alias("_y")
+    )
+
+
 def calibration_bins(
     scored: DataFrame, label: str = LABEL, score: str = "probability", by: Sequence[str] = (), bins: int = 10
 ) -> DataFrame:
@@ -87,11 +96,7 @@ def calibration_bins(
     (groups x bins) rows and no step orders the input, so a group holding
     most of the rows costs no more than any other.
     """
-    s = F.col(score).cast("double")
-    b = F.least(F.greatest(F.floor(s * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
-    rows = scored.where(s.isNotNull()).select(
-        *by, b.alias("probability_bin"), s.alias("_s"), F.col(label).cast("int").alias("_y")
-    )
+    rows = _binned(scored, label, score, by, bins)
     out = rows.groupBy(*by, "probability_bin").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("_y").alias("positives"),
@@ -109,3 +114,31 @@ def calibration_bins(
         "observed_rate",
         (F.col("observed_rate") - F.col("mean_predicted")).alias("calibration_gap"),
     )
+
+
+def calibration_summary(
+    scored: DataFrame, label: str = LABEL, score: str = "probability", by: Sequence[str] = (), bins: int = 10
+) -> DataFrame:
+    """Per group: Brier score, expected and maximum calibration error over equal-width bins.
+
+    Uses rows with both a score and a label.  The Brier score is the mean of
+    (score - label)^2; the expected calibration error is the row-weighted
+    mean of |observed rate - mean score| over the bins of ``calibration_bins``,
+    and the maximum is the largest of them.  One scan: a partial aggregate per
+    (group, bin), then a second aggregate over at most ``bins`` rows a group.
+    """
+    rows = _binned(scored.where(F.col(label).isNotNull()), label, score, by, bins)
+    cells = rows.groupBy(*by, "probability_bin").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("_s").alias("_ss"),
+        F.sum("_y").alias("_sy"),
+        F.sum((F.col("_s") - F.col("_y")) ** 2).alias("_sq"),
+    )
+    gap = F.abs(F.col("_sy") / F.col("_n") - F.col("_ss") / F.col("_n"))
+    grouped = cells.groupBy(*by) if by else cells.groupBy()
+    return grouped.agg(
+        F.sum("_n").alias("rows"),
+        (F.sum("_sq") / F.sum("_n")).alias("brier_score"),
+        (F.sum(F.col("_n") * gap) / F.sum("_n")).alias("expected_calibration_error"),
+        F.max(gap).alias("max_calibration_error"),
+    )

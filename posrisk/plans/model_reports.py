@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from posrisk.functions.columns import round_half_even
-from posrisk.operators.metrics import calibration_bins
+from posrisk.operators.metrics import calibration_bins, calibration_summary
 from posrisk.operators.models import (
     fit_logistic,
     forest_shape,
@@ -131,6 +131,14 @@ def calibration_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration_bins(Study.of(spark, data_dir).all_predictions, LABEL, "probability", ["model", "feature_set"])
 
 
+def calibration_summary_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and feature set on the test rows: Brier score and expected and maximum
+    calibration error over tenths of the probability range; one figure per model for how far
+    its probabilities sit from observed default rates."""
+    preds = Study.of(spark, data_dir).all_predictions
+    return calibration_summary(preds, LABEL, "probability", ["model", "feature_set"])
+
+
 def confusion_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study.of(spark, data_dir).evaluation.select("model", "feature_set", "tn", "fp", "fn", "tp", "test_rows")
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from posrisk.operators.metrics import calibration_bins, class_metrics, confusion, roc_auc, threshold_rule
+from posrisk.operators.metrics import calibration_bins, calibration_summary, class_metrics, confusion, roc_auc, threshold_rule
 
 SCORED = [(1, 0.9), (1, 0.8), (0, 0.8), (0, 0.7), (1, 0.5), (0, 0.5), (0, 0.3), (0, 0.2), (0, 0.1)]
 
@@ -91,3 +91,20 @@ def test_calibration_matches_brute_force_with_odd_rows(spark):
         assert r["bin_upper"] == pytest.approx((r["probability_bin"] + 1) / 10)
     top = {(r["model"], r["probability_bin"]): r["rows"] for r in got}
     assert top[("a", 9)] == sum(1 for g, _, s in rows if g == "a" and s is not None and s >= 0.9)
+
+
+def test_calibration_summary_matches_brute_force(spark):
+    rng = random.Random(8)
+    rows = [(g, rng.randint(0, 1), rng.random()) for g in ("a", "b") for _ in range(300)]
+    rows += [("a", 1, 1.0), ("a", 0, 0.0), ("b", None, 0.4), ("b", 1, None)] * 2
+    df = spark.createDataFrame(rows, "model string, TARGET int, probability double").repartition(5)
+    got = {r["model"]: r for r in calibration_summary(df, by=["model"]).collect()}
+    for g in ("a", "b"):
+        kept = [(y, s) for m, y, s in rows if m == g and y is not None and s is not None]
+        cells = brute_calibration([(g, y, s) for y, s in kept])
+        gaps = [(n, abs(rate - mean)) for n, _, mean, rate in cells.values()]
+        r = got[g]
+        assert r["rows"] == len(kept)
+        assert r["brier_score"] == pytest.approx(sum((s - y) ** 2 for y, s in kept) / len(kept), abs=1e-12)
+        assert r["expected_calibration_error"] == pytest.approx(sum(n * d for n, d in gaps) / len(kept), abs=1e-12)
+        assert r["max_calibration_error"] == pytest.approx(max(d for _, d in gaps), abs=1e-12)
