@@ -3,12 +3,16 @@ hot keys or large groups of copies still give exact answers."""
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import re
 
 from pyspark.sql import functions as F
 
 from posrisk.operators import history as H
 from posrisk.plans import history_reports as hist
+from posrisk.plans import input_reports as inp
 from posrisk.plans import segment_reports as seg
 from posrisk.schema import POS_SCHEMA
 
@@ -47,3 +51,21 @@ def test_hot_customer_and_copies(spark, scratch):
     assert_same(got, duck(scratch, hist.HISTORY_FEATURES_SQL, tables=("pos_cash_balance",)))
     hot = got.where(F.col("SK_ID_CURR") == 7).first()
     assert hot["POS_LOAN_COUNT"] == 300 and hot["POS_TOTAL_MONTHS"] == 3000
+
+
+def _formatted_plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
+def test_scans_prune_columns_and_push_the_cutoff(spark, sf001):
+    """Filters and column selection reach the parquet scans instead of running after them."""
+    asof = _formatted_plan(hist.history_features_as_of(spark, sf001))
+    pushed = re.findall(r"PushedFilters: \[(.*)\]", asof)
+    assert pushed and all("LessThan(REPORTED_AT," in p for p in pushed)
+
+    rate = _formatted_plan(inp.overall_default_rate(spark, sf001))
+    schemas = re.findall(r"ReadSchema: (struct<.*>)", rate)
+    assert schemas and all(sch == "struct<TARGET:int>" for sch in schemas)
