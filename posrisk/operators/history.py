@@ -40,17 +40,20 @@ def current_history(
     kept as they are.  Values are never changed, so applying the operator to
     its own output returns the same rows.
     """
+    # Both sides come from the same de-duplicated rows and join on null-safe
+    # keys, so the input is scanned and de-duplicated once.  Splitting known
+    # and unknown keys with filters would let them pass below the distinct
+    # and scan the table once per branch.
     distinct = pos.distinct()
+    latest = distinct.groupBy(loan, month).agg(F.max(reported_at).alias(_LATEST))
+    latest = latest.withColumnRenamed(loan, "_l_loan").withColumnRenamed(month, "_l_month")
+    on = F.col(loan).eqNullSafe(F.col("_l_loan")) & F.col(month).eqNullSafe(F.col("_l_month"))
     keyed = F.col(loan).isNotNull() & F.col(month).isNotNull()
-    known = distinct.where(keyed)
-    latest = known.groupBy(loan, month).agg(F.max(reported_at).alias(_LATEST))
-    kept = (
-        known.join(latest, [loan, month], "inner")
-        .where(F.col(reported_at) == F.col(_LATEST))
+    return (
+        distinct.join(latest, on, "inner")
+        .where(~keyed | (F.col(reported_at) == F.col(_LATEST)))
         .select(*pos.columns)
     )
-    unkeyed = distinct.where(~keyed)
-    return kept.unionByName(unkeyed)
 
 
 def _late(dpd: str = DPD) -> Column:
