@@ -249,7 +249,10 @@ def pack(items: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
 def pack_documents(docs: DataFrame, vocabulary: str, with_ids: bool = False) -> DataFrame:
     """One row per piece of ``docs`` (doc_id, text), placed in a sequence."""
     items = Scratch(docs.sparkSession).write(pieces(docs, vocabulary, with_ids=with_ids))
-    return pack(items).drop("item")
+    placed = pack(items.drop("ids"))
+    if with_ids:
+        placed = placed.join(items.select("item", "ids"), "item")
+    return placed.drop("item")
 
 
 def packed_sequences(spark, folder: str) -> DataFrame:
