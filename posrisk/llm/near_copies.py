@@ -9,9 +9,9 @@ on one level of it, so large counts cost no more than their logarithm.  A text
 draws no further points once all its registers hold earlier times.
 
 Texts that agree in all registers of a band are candidates.  They are not paired
-off within a band: each is compared with the smallest text of its bands first, and
-then only texts that are still in different groups, and whose signatures do not
-rule the similarity out, are compared.  Every link rests on the exact overlap of
+off within a band: each is compared with one other text of the band, twice.
+Then all texts are compared that are still in different groups and whose signatures do
+not rule the similarity out.  Every link rests on the exact overlap of
 the two multisets.
 
 Defined results: a null text counts as empty; texts without words are never
@@ -40,6 +40,8 @@ BANDS, ROWS = 26, 5
 REGISTERS = BANDS * ROWS
 #: Of 130 registers cut to two bits, two texts of similarity 0.8 agree in 110 on average; 85 is six deviations less.
 LEAST_AGREEMENT = 85
+#: How often the members of a band meet one of them before those still apart are compared.
+TURNS = 2
 _DRAWS = 8
 _DOC_SHIFT = np.uint64(44)
 
@@ -194,13 +196,26 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
         b = source.select(F.col("text_digest").alias("b"), F.col("text").alias("text_b"))
         return scratch.write(pairs.join(a, "a").join(b, "b").mapInArrow(_similar, "a binary, b binary"))
 
+    def mixed_bands(groups: DataFrame) -> DataFrame:
+        """Members of the bands that still hold more than one group, with the group of each."""
+        placed = member.select("band", "digest").join(groups.withColumnRenamed("node", "digest"), "digest", "left")
+        placed = placed.select("band", "digest", F.coalesce("component", "digest").alias("part"))
+        several = placed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y")
+        return scratch.write(placed.join(several.select("band"), "band"))
+
     links = verified(star)
     groups = connected_components(scratch, links)
-    placed = member.join(groups.withColumnRenamed("node", "digest"), "digest", "left").select(
-        "band", "digest", F.coalesce("component", "digest").alias("part")
-    )
-    mixed = placed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y").select("band")
-    open_ = scratch.write(placed.join(mixed, "band").join(texts.select("digest", "size", "bits"), "digest"))
+    for turn in range(TURNS):
+        placed = mixed_bands(groups)
+        # Each member meets one member of its band, another one each turn, unless they are together already.
+        chance = F.xxhash64("digest", F.lit(turn))
+        centre = placed.groupBy("band").agg(F.min(F.struct(chance.alias("chance"), "digest", "part")).alias("centre"))
+        meeting = placed.join(centre, "band").where("part != centre.part")
+        meeting = meeting.select(F.greatest("digest", "centre.digest").alias("a"), F.least("digest", "centre.digest").alias("b"))
+        links = links.unionByName(verified(meeting.distinct()))
+        groups = connected_components(scratch, links)
+    placed = mixed_bands(groups)
+    open_ = scratch.write(placed.join(texts.select("digest", "size", "bits"), "digest"))
     left = open_.select("band", *(F.col(c).alias(f"{c}_a") for c in ("digest", "part", "size", "bits")))
     right = open_.select("band", *(F.col(c).alias(f"{c}_b") for c in ("digest", "part", "size", "bits")))
     differing = " + ".join(
