@@ -103,10 +103,9 @@ def score_documents(docs: DataFrame, train: str, key: str = "doc_id", text: str
         used = place[:, trained(rows, doc)].ravel()
         return distinct, np.bincount(used, minlength=len(distinct))
 
-    totals = scratch.write(corpus_totals(table, send, bucket_count(table, CHUNK_TEXT_BYTES // 8)))
+    totals = corpus_totals(table, send, bucket_count(table, CHUNK_TEXT_BYTES // 8))
     counted = scratch.write(with_totals(table, totals, "totals"))
     scratch.drop(table)
-    scratch.drop(totals)
 
     def seen(place: np.ndarray, pieces: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Training counts of each token, of its pair, and of the token before it.

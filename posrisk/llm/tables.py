@@ -93,6 +93,17 @@ def map_chunks(frame: DataFrame, per_chunk: Callable[..., Iterator[pa.RecordBatc
     return frame.mapInArrow(run, schema)
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on; small numbers then compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(data: pa.Scalar, kind: type) -> np.ndarray:
+    """The numbers that ``to_planes`` wrote."""
+    planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def corpus_totals(
     table: DataFrame, keys_of: Callable[..., tuple[np.ndarray, np.ndarray]], n_buckets: int
 ) -> DataFrame:
@@ -115,8 +126,8 @@ def corpus_totals(
             [
                 pa.array([b for b, _, _ in spans], pa.int32()),
                 pa.array([chunk] * len(spans), pa.int64()),
-                pa.array([keys[i:j].tobytes() for _, i, j in spans], pa.binary()),
-                pa.array([weights[i:j].astype(np.uint32).tobytes() for _, i, j in spans], pa.binary()),
+                pa.array([to_planes(np.diff(keys[i:j], prepend=np.uint64(0))) for _, i, j in spans], pa.binary()),
+                pa.array([to_planes(weights[i:j].astype(np.uint32)) for _, i, j in spans], pa.binary()),
             ],
             ["bucket", "chunk", "keys", "weights"],
         )
@@ -124,8 +135,8 @@ def corpus_totals(
     def add(group: pa.Table) -> pa.Table:
         chunk = group.column("chunk").to_numpy()
         order = np.argsort(chunk, kind="stable")
-        keys = [np.frombuffer(group.column("keys")[int(i)].as_buffer(), np.uint64) for i in order]
-        weights = [np.frombuffer(group.column("weights")[int(i)].as_buffer(), np.uint32) for i in order]
+        keys = [np.cumsum(from_planes(group.column("keys")[int(i)], np.uint64), dtype=np.uint64) for i in order]
+        weights = [from_planes(group.column("weights")[int(i)], np.uint32) for i in order]
         ends = np.cumsum([len(k) for k in keys])
         joined = np.concatenate(keys)
         at = np.argsort(joined, kind="stable")
@@ -140,7 +151,7 @@ def corpus_totals(
             {
                 "chunk": pa.array(chunk[order], pa.int64()),
                 "bucket": pa.array(np.full(len(order), group.column("bucket")[0].as_py()), pa.int32()),
-                "totals": pa.array([x.tobytes() for x in np.split(out, ends[:-1])], pa.binary()),
+                "totals": pa.array([to_planes(x) for x in np.split(out, ends[:-1])], pa.binary()),
             }
         )
 
@@ -163,7 +174,7 @@ def totals_array(pieces: pa.Scalar) -> np.ndarray:
     """The attached totals as one array."""
     if not pieces.is_valid or not len(pieces.values):
         return np.zeros(0, np.uint32)
-    return np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in pieces.values])
+    return np.concatenate([from_planes(x, np.uint32) for x in pieces.values])
 
 
 def bucket_count(table: DataFrame, keys_per_chunk: int) -> int:
