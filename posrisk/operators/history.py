@@ -36,7 +36,7 @@ def current_history(
 
     Exact repeated rows are reduced to one.  Among rows whose loan and month
     are both known, only those with the latest ``reported_at`` for their
-    loan-month stay (ties all stay).  Rows with an unknown loan or month are
+    loan-month stay (ties all stay; without any known time, all stay).  Rows with an unknown loan or month are
     kept as they are.  Values are never changed, so applying the operator to
     its own output returns the same rows.
     """
@@ -51,7 +51,7 @@ def current_history(
     keyed = F.col(loan).isNotNull() & F.col(month).isNotNull()
     return (
         distinct.join(latest, on, "inner")
-        .where(~keyed | (F.col(reported_at) == F.col(_LATEST)))
+        .where(~keyed | (F.col(reported_at).eqNullSafe(F.col(_LATEST))))
         .select(*pos.columns)
     )
 

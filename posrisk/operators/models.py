@@ -39,6 +39,9 @@ from posrisk.schema import KEY, LABEL
 MODEL_FAMILIES = ("Logistic", "DecisionTree", "RandomForest")
 VECTOR = "_features"
 
+#: Partitions of the training rows in every fit; for very large training sets pass more.
+FIT_PARTITIONS = 16
+
 
 @dataclass
 class FittedModel:
@@ -67,34 +70,20 @@ def assemble(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def training_frame(
-    train: DataFrame, cols: Sequence[str], label: str, weight: str, key: str = KEY, spread: bool = False
+    train: DataFrame, cols: Sequence[str], label: str, weight: str, key: str = KEY, partitions: int = FIT_PARTITIONS
 ) -> DataFrame:
     """Feature vector, label and weight, laid out deterministically for fitting.
 
     MLlib draws bootstrap samples per partition in partition order, so the
-    rows are hash-partitioned and sorted by key: the same rows always give
-    the same model, however the input files were written.
+    rows are hash-partitioned into ``partitions`` parts and sorted by key: the
+    same rows always give the same model, whatever the cluster's size and
+    settings and however the input files were written.  Another number of
+    partitions draws other samples.
     """
     data = assemble(train, cols).select(
         key, VECTOR, F.col(label).cast("double").alias("_y"), F.col(weight).cast("double").alias("_w")
     )
-    parts = training_partitions(train, spread=spread)
-    return data.repartition(parts, key).sortWithinPartitions(key).drop(key)
-
-
-def training_partitions(train: DataFrame, rows_per_partition: int = 250_000, spread: bool = False) -> int:
-    """Partitions for a fit: one per ``rows_per_partition`` rows, at most the shuffle setting.
-
-    The logistic solver runs one small job per iteration, so a small
-    training set in many partitions pays task overhead on every iteration.
-    Tree learners aggregate split statistics per partition in parallel, so
-    with ``spread`` they get at least one partition per core.
-    """
-    spark = train.sparkSession
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    floor = spark.sparkContext.defaultParallelism if spread else 1
-    rows = train.count()
-    return max(1, min(cap, max(floor, -(-rows // rows_per_partition))))
+    return data.repartition(partitions, key).sortWithinPartitions(key).drop(key)
 
 
 def fit_logistic(
@@ -135,7 +124,7 @@ def fit_tree(
     seed: int = 42,
     feature_set: str = "",
 ) -> FittedModel:
-    data = training_frame(train, cols, label, weight, spread=True)
+    data = training_frame(train, cols, label, weight)
     tree = DecisionTreeRegressor(
         featuresCol=VECTOR,
         labelCol="_y",
@@ -162,7 +151,7 @@ def fit_forest(
     seed: int = 42,
     feature_set: str = "",
 ) -> FittedModel:
-    data = training_frame(train, cols, label, weight, spread=True)
+    data = training_frame(train, cols, label, weight)
     per_split = max(1, int(math.isqrt(len(cols))))
     forest = RandomForestRegressor(
         featuresCol=VECTOR,

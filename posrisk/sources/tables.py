@@ -20,6 +20,9 @@ INTAKE = "application_intake"
 
 _SCHEMAS = {APPLICATIONS: APPLICATION_SCHEMA, POS_BALANCE: POS_SCHEMA, INTAKE: INTAKE_SCHEMA}
 
+#: Columns without which a table cannot be used.
+REQUIRED = {"SK_ID_CURR", "SK_ID_PREV", "MONTHS_BALANCE", "TARGET"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of a table's parquet data; a ``.csv`` of the same name is the fallback in ``read_table``."""
@@ -44,7 +47,10 @@ def input_signature(spark: SparkSession, data_dir: str, *names: str) -> tuple:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
     for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        stored = table_path(data_dir, name)
+        if not _exists(spark, stored):
+            stored = f"{data_dir.rstrip('/')}/{name}.csv"
+        path = jvm.org.apache.hadoop.fs.Path(stored)
         fs = path.getFileSystem(conf)
         files = fs.listFiles(path, True)
         while files.hasNext():
@@ -66,9 +72,20 @@ def require_inputs(spark: SparkSession, data_dir: str, *names: str) -> None:
         )
 
 
+def require_keys(present: dict[str, str], schema: T.StructType) -> None:
+    """Raise ``ValueError`` naming the declared key and label columns that a table lacks."""
+    missing = [f.name for f in schema.fields if f.name in REQUIRED and f.name.lower() not in present]
+    if missing:
+        raise ValueError("missing required columns: " + ", ".join(missing))
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns by name, in declared order, cast to their types."""
+    """Select the declared columns by name, in declared order, cast to their types.
+
+    A column that the table lacks is NULL, unless the analysis cannot do without it.
+    """
     present = {c.lower(): c for c in df.columns}
+    require_keys(present, schema)
     cols = []
     for field in schema.fields:
         src = present.get(field.name.lower())
@@ -98,6 +115,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .csv(path)
     )
     present = {c.strip().lstrip("\ufeff").lower(): c for c in raw.columns}
+    require_keys(present, schema)
     cols = []
     for field in schema.fields:
         src = present.get(field.name.lower())
