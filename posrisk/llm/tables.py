@@ -45,10 +45,6 @@ class Scratch:
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def record(**columns) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict(columns)
-
-
 def chunk_table(scratch: Scratch, docs: DataFrame, text: str = "text") -> DataFrame:
     """Write the rows of ``docs`` as (chunk, payload): a few megabytes of text each, all columns kept.
 
