@@ -8,11 +8,12 @@ doubling ranges, and a point in a range that a count fills only partly is placed
 on one level of it, so large counts cost no more than their logarithm.  A text
 draws no further points once all its registers hold earlier times.
 
-Texts that agree in all registers of a band are candidates.  They are not paired
-off within a band: each is compared with one other text of the band, twice.
-Then all texts are compared that are still in different groups and whose signatures do
-not rule the similarity out.  Every link rests on the exact overlap of
-the two multisets.
+Texts that agree in all registers of a band are candidates.  They are never paired
+off row by row: texts that share bands are laid out side by side in blocks of a few
+megabytes, and a task compares the texts of one block, keeping one link wherever two
+groups meet.  Each group then meets one text outside it, and last come pairs of blocks
+that still hold a band with texts of different groups.  Every link rests on the exact
+overlap of the two multisets.
 
 Defined results: a null text counts as empty; texts without words are never
 copies; a text under five words has one shingle; exact copies (byte for byte)
@@ -26,12 +27,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from posrisk.llm.components import connected_components
-from posrisk.llm.tables import Scratch
+from posrisk.llm.tables import Scratch, chunk_table, map_chunks, unpack
 from posrisk.llm.textarrays import chunks, mix, shingles, words
 
 SHINGLE_WORDS = 5
@@ -40,8 +42,8 @@ BANDS, ROWS = 26, 5
 REGISTERS = BANDS * ROWS
 #: Of 130 registers cut to two bits, two texts of similarity 0.8 agree in 110 on average; 85 is six deviations less.
 LEAST_AGREEMENT = 85
-#: How often the members of a band meet one of them before those still apart are compared.
-TURNS = 2
+#: Text that one block holds; a task compares two blocks at a time.
+BLOCK_BYTES = 4 << 20
 _DRAWS = 8
 _DOC_SHIFT = np.uint64(44)
 
@@ -167,69 +169,141 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _links(rows: pa.Table, border: int) -> tuple[list[int], list[int]]:
+    """Links between texts that share a band, one wherever two parts meet.
+
+    With a border, texts from it on are compared with those before it, else all with all.
+    """
+    n = rows.num_rows
+    owners, found, first = [], [], 0
+    for chunk in chunks(rows.column("text")):
+        shingle, owner = shingles(words(chunk), SHINGLE_WORDS)
+        owners.append(owner + first)
+        found.append(shingle)
+        first += chunk.n_docs
+    owner, element, count = _bags(np.concatenate(owners), np.concatenate(found))
+    names, place = np.unique(element, return_inverse=True)
+    start = np.searchsorted(owner, np.arange(n + 1))
+    size = np.bincount(owner, count, n)
+    part = rows.column("part").combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    bits = rows.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(n, 5)
+    bands = rows.column("bands").combine_chunks()
+    holder = np.repeat(np.arange(n), bands.value_lengths().to_numpy())
+    flat = bands.flatten().to_numpy()
+    order = np.argsort(flat, kind="stable")
+    low, high = (np.searchsorted(flat[order], flat, side) for side in ("left", "right"))
+    own = np.searchsorted(holder, np.arange(n + 1))
+    member = holder[order]
+    weight = np.zeros(len(names), np.int64)
+    left, right = [], []
+    for i in range(border, n):
+        others = np.concatenate([member[low[k] : high[k]] for k in range(own[i], own[i + 1])])
+        others = np.unique(others[(others < (border or i)) & (part[others] != part[i])])
+        others = others[np.minimum(size[others], size[i]) >= SIMILARITY * np.maximum(size[others], size[i])]
+        differ = bits[others] ^ bits[i]
+        differ = np.bitwise_count((differ | (differ >> np.uint64(1))) & np.uint64(0x5555555555555555)).sum(axis=1)
+        others = others[differ <= REGISTERS - LEAST_AGREEMENT]
+        if not len(others):
+            continue
+        mine = slice(start[i], start[i + 1])
+        weight[place[mine]] = count[mine]
+        lengths = start[others + 1] - start[others]
+        at = np.arange(lengths.sum()) + np.repeat(start[others] - np.cumsum(lengths) + lengths, lengths)
+        common = np.minimum(weight[place[at]], count[at])
+        both = np.bincount(np.repeat(np.arange(len(others)), lengths), common, len(others))
+        weight[place[mine]] = 0
+        for j in others[both >= SIMILARITY * (size[i] + size[others] - both) - 1e-9]:
+            if part[i] != part[j]:
+                part[part == part[j]] = part[i]
+                left.append(i)
+                right.append(int(j))
+    return left, right
+
+
+def _compare(rows: pa.Table, chunk: int, others: dict) -> Iterator[pa.RecordBatch]:
+    """Links inside a block, or between it and the block in the column ``other``."""
+    border = 0
+    if "other" in others and others["other"].is_valid:
+        border = rows.num_rows
+        rows = pa.concat_tables([rows, unpack(others["other"])])
+    left, right = _links(rows, border)
+    digest = rows.column("digest").combine_chunks()
+    ends = [digest.take(pa.array(x, pa.int64())) for x in (left, right)]
+    yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
+
+
+def _spans(rows: pa.Table, chunk: int, others: dict) -> Iterator[pa.RecordBatch]:
+    """Each band of a block, with the smallest and largest part that its texts belong to."""
+    bands = rows.column("bands").combine_chunks()
+    part = rows.column("part").combine_chunks().take(bands.value_parent_indices())
+    rank = pc.rank(part, tiebreaker="dense").to_numpy().astype(np.int64)
+    flat = bands.flatten().to_numpy()
+    order = np.lexsort((rank, flat))
+    edge = np.flatnonzero(np.diff(flat[order])) + 1
+    lowest, highest = order[np.r_[0, edge]], order[np.r_[edge, len(order)] - 1]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(lowest), chunk)), pa.array(flat[lowest]), part.take(pa.array(lowest)), part.take(pa.array(highest))],
+        ["chunk", "band", "low", "high"],
+    )
+
+
+def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Group near-copies: one row per row of ``docs``.
 
     Returns ``doc_id``, ``text_digest``, ``group_id`` (smallest id of the group),
     ``group_size`` and ``kept`` (the row with that id; of several rows with equal
-    id and text all are marked).
+    id and text all are marked).  ``block_bytes`` sets how much text is compared
+    in one task; it does not change the result.
     """
     scratch = Scratch(docs.sparkSession)
     plain = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     sketch = scratch.write(
         plain.mapInArrow(_sketch, f"doc_id {plain.schema['doc_id'].dataType.simpleString()}, digest binary, size long, bands array<long>, bits array<long>")
     )
-    texts = scratch.write(
-        sketch.where("size > 0").groupBy("digest").agg(*(F.first(c).alias(c) for c in ("size", "bands", "bits")))
-    )
+    texts = scratch.write(sketch.where("size > 0").groupBy("digest").agg(*(F.first(c).alias(c) for c in ("bands", "bits"))))
     member = texts.select("digest", F.explode("bands").alias("band"))
     shared = member.groupBy("band").agg(F.min("digest").alias("low"), F.count("*").alias("n")).where("n > 1")
     member = scratch.write(member.join(shared.select("band", "low"), "band"))
-    star = member.groupBy(F.col("digest").alias("a")).agg(F.min("low").alias("b")).where("a != b")
-
-    source = _with_digest(plain).select("text", "text_digest")
-    needed = member.select(F.col("digest").alias("text_digest")).distinct()
-    source = scratch.write(source.join(needed, "text_digest", "left_semi").dropDuplicates(["text_digest"]))
+    known = member.groupBy("digest").agg(F.collect_set("band").alias("bands"), F.min("low").alias("place"))
+    known = known.join(texts.select("digest", "bits"), "digest")
+    source = _with_digest(plain).select(F.col("text_digest").alias("digest"), "text")
+    source = source.join(known.select("digest"), "digest", "left_semi").dropDuplicates(["digest"])
+    source = scratch.write(source.join(known, "digest"))
+
+    def blocks(frame: DataFrame) -> DataFrame:
+        """Chunks of texts, those that share bands side by side."""
+        total = frame.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        ordered = frame.repartitionByRange("place", "digest").sortWithinPartitions("place", "digest")
+        return chunk_table(scratch, ordered.coalesce(total // block_bytes + 1).select("digest", "text", "bits", "bands", "part"))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        a = source.select(F.col("text_digest").alias("a"), F.col("text").alias("text_a"))
-        b = source.select(F.col("text_digest").alias("b"), F.col("text").alias("text_b"))
+        a = source.select(F.col("digest").alias("a"), F.col("text").alias("text_a"))
+        b = source.select(F.col("digest").alias("b"), F.col("text").alias("text_b"))
         return scratch.write(pairs.join(a, "a").join(b, "b").mapInArrow(_similar, "a binary, b binary"))
 
     def mixed_bands(groups: DataFrame) -> DataFrame:
         """Members of the bands that still hold more than one group, with the group of each."""
         placed = member.select("band", "digest").join(groups.withColumnRenamed("node", "digest"), "digest", "left")
         placed = placed.select("band", "digest", F.coalesce("component", "digest").alias("part"))
-        several = placed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y")
-        return scratch.write(placed.join(several.select("band"), "band"))
+        several = placed.groupBy("band").agg(F.min("part").alias("centre"), F.max("part").alias("y")).where("centre != y")
+        return scratch.write(placed.join(several.select("band", "centre"), "band"))
 
-    links = verified(star)
+    links = scratch.write(map_chunks(blocks(source.withColumn("part", F.col("digest"))), _compare, "a binary, b binary"))
     groups = connected_components(scratch, links)
-    for turn in range(TURNS):
-        placed = mixed_bands(groups)
-        # Each member meets one member of its band, another one each turn, unless they are together already.
-        chance = F.xxhash64("digest", F.lit(turn))
-        centre = placed.groupBy("band").agg(F.min(F.struct(chance.alias("chance"), "digest", "part")).alias("centre"))
-        meeting = placed.join(centre, "band").where("part != centre.part")
-        meeting = meeting.select(F.greatest("digest", "centre.digest").alias("a"), F.least("digest", "centre.digest").alias("b"))
-        links = links.unionByName(verified(meeting.distinct()))
-        groups = connected_components(scratch, links)
-    placed = mixed_bands(groups)
-    open_ = scratch.write(placed.join(texts.select("digest", "size", "bits"), "digest"))
-    left = open_.select("band", *(F.col(c).alias(f"{c}_a") for c in ("digest", "part", "size", "bits")))
-    right = open_.select("band", *(F.col(c).alias(f"{c}_b") for c in ("digest", "part", "size", "bits")))
-    differing = " + ".join(
-        f"bit_count(((bits_a[{i}] ^ bits_b[{i}]) | shiftrightunsigned(bits_a[{i}] ^ bits_b[{i}], 1)) & 6148914691236517205L)"
-        for i in range(5)
-    )
-    rest = left.join(
-        right,
-        (left.band == right.band)
-        & F.expr("digest_a < digest_b and part_a != part_b")
-        & F.expr(f"least(size_a, size_b) >= {SIMILARITY} * greatest(size_a, size_b)")
-        & F.expr(f"{differing} <= {REGISTERS - LEAST_AGREEMENT}"),
-    )
-    more = verified(rest.select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")).distinct())
+    # One text of each group meets the text that names another group of the same band.
+    meeting = mixed_bands(groups).where("part != centre").groupBy("part").agg(F.min(F.struct("centre", "digest")).alias("pair"))
+    links = links.unionByName(verified(meeting.select(F.col("pair.digest").alias("a"), F.col("pair.centre").alias("b"))))
+    groups = connected_components(scratch, links)
+
+    apart = mixed_bands(groups).groupBy("digest").agg(F.first("part").alias("part"), F.collect_set("band").alias("bands"))
+    table = blocks(source.drop("bands").join(apart, "digest"))
+    spans = scratch.write(map_chunks(table, _spans, "chunk long, band long, low binary, high binary"))
+    one, two = (spans.select("band", *(F.col(c).alias(f"{c}_{x}") for c in ("chunk", "low", "high"))) for x in "ab")
+    facing = one.join(two, "band").where("chunk_a <= chunk_b and least(low_a, low_b) != greatest(high_a, high_b)")
+    facing = facing.select(F.col("chunk_a").alias("chunk"), F.expr("nullif(chunk_b, chunk_a)").alias("with")).distinct()
+    second = table.select(F.col("chunk").alias("with"), F.col("payload").alias("other"))
+    facing = facing.join(second, "with", "left").join(table, "chunk").select("chunk", "payload", "other")
+    more = map_chunks(facing, _compare, "a binary, b binary")
     groups = scratch.write(connected_components(scratch, links.unionByName(more)))
 
     rows = sketch.select("doc_id", F.col("digest").alias("text_digest"), (F.col("size") > 0).alias("has_words")).join(

@@ -57,6 +57,12 @@ def test_groups_match_all_pairs(spark, rows):
     assert [r.kept for r in got] == [r.group_id == r.doc_id for r in got]
 
 
+def test_block_size_does_not_change_groups(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_copy_groups(docs, block_bytes=3000).orderBy("doc_id").collect()
+    assert [r.group_id for r in got] == groups_by_pairs(rows)
+
+
 def test_one_row_of_each_group_stays(spark, rows):
     odd = [*rows, rows[10], rows[10], (None, rows[10][1]), (None, None)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in odd], "doc_id long, text string, text_digest string")
