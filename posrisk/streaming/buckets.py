@@ -1,0 +1,73 @@
+"""Bucketed parquet tables that change together, in one atomic step.
+
+A commit writes the new content of the touched buckets into a folder of its
+own, beside the old content, and then publishes a manifest that says which
+folder holds each bucket of each table.  Readers follow the newest manifest,
+so they see all of a commit or none of it, and a commit that stops part way
+leaves the tables as they were.  Replaced folders stay in place for readers
+that still use them.  One writer at a time may commit.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class BucketedTables:
+    """Tables under one root, each partitioned by a column of small bucket numbers."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _path(self, name: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(name)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _manifest(self) -> tuple[int, dict[str, dict[str, str]]]:
+        """Number and content of the newest manifest: per table, the folder of each bucket."""
+        fs, folder = self._path(f"{self.root}/_manifests")
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        numbers = [int(n) for n in names if n.isdigit()]
+        if not numbers:
+            return 0, {}
+        newest = max(numbers)
+        rows = self.spark.read.text(f"{self.root}/_manifests/{newest:010d}", wholetext=True).collect()
+        return newest, json.loads(rows[0][0])
+
+    def read(self, name: str, schema: T.StructType, bucket: str, buckets: list[int] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its buckets, with the bucket column last."""
+        full = T.StructType([*schema.fields, T.StructField(bucket, T.IntegerType())])
+        folders = self._manifest()[1].get(name, {})
+        wanted = folders if buckets is None else [str(b) for b in buckets if str(b) in folders]
+        paths = [f"{self.root}/{name}/{folders[b]}/{bucket}={b}" for b in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], full)
+        parts = T.StructType([*full.fields, T.StructField("_version", T.StringType())])
+        return self.spark.read.schema(parts).option("basePath", f"{self.root}/{name}").parquet(*paths).drop("_version")
+
+    def commit(self, changes: dict[str, tuple[DataFrame, str, list[int]]]) -> None:
+        """Replace buckets: per table the new rows, the bucket column and the buckets they replace."""
+        number, manifest = self._manifest()
+        version = f"_version={uuid.uuid4().hex}"
+        for name, (rows, bucket, touched) in changes.items():
+            rows.write.partitionBy(bucket).parquet(f"{self.root}/{name}/{version}")
+            fs, folder = self._path(f"{self.root}/{name}/{version}")
+            written = [f.getPath().getName().split("=")[1] for f in fs.listStatus(folder) if f.isDirectory()]
+            kept = {b: v for b, v in manifest.get(name, {}).items() if int(b) not in touched}
+            manifest[name] = kept | {b: version for b in written}
+        self._publish(number + 1, manifest)
+
+    def _publish(self, number: int, manifest: dict[str, dict[str, str]]) -> None:
+        fs, draft = self._path(f"{self.root}/_manifests/draft-{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        out.write(bytearray(json.dumps(manifest).encode()))
+        out.close()
+        _, final = self._path(f"{self.root}/_manifests/{number:010d}")
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise RuntimeError(f"another writer has committed to {self.root}")

@@ -19,15 +19,10 @@ restatements of any age:
    loans are kept, partials of changed loans are recomputed;
 3. features of those customer buckets are recomputed from the partials.
 
-Only touched buckets are rewritten (dynamic partition overwrite), so
-customers outside them keep their rows as they were.  A merge is
-idempotent: merging a batch again, or rerunning one that failed part way,
-gives the same tables, because the current-history table is written last
-and every step re-derives its output from it.  That makes a streaming
-``foreachBatch`` sink exactly-once across restarts.
-
-Every rewritten bucket carries one placeholder row (``_placeholder`` true,
-dropped by readers) so a bucket that becomes empty is still overwritten.
+Only touched buckets are rewritten, and all three tables switch to their new
+buckets in one atomic commit (see ``buckets``).  A merge that stops part way
+changes nothing, and merging a batch again gives the same tables.  That makes a
+streaming ``foreachBatch`` sink exactly-once across restarts.
 """
 
 from __future__ import annotations
@@ -40,10 +35,10 @@ from posrisk.operators.history import current_history, features_from_partials, l
 from posrisk.session import checkpoint_root
 from posrisk.schema import HISTORY_FEATURE_SCHEMA, KEY, LOAN, POS_SCHEMA
 from posrisk.sources.tables import conform
+from posrisk.streaming.buckets import BucketedTables
 
 LOAN_BUCKET = "_lb"
 CUSTOMER_BUCKET = "_cb"
-PLACEHOLDER = "_placeholder"
 
 _PARTIAL_SCHEMA = T.StructType(
     [
@@ -60,16 +55,10 @@ _PARTIAL_SCHEMA = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-
 class HistoryFeatureStore:
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.tables = BucketedTables(spark, root)
         self.buckets = buckets
         checkpoint_root(spark)
 
@@ -85,39 +74,11 @@ class HistoryFeatureStore:
         return F.pmod(F.xxhash64(F.col(KEY)), F.lit(self.buckets)).cast("int")
 
     # -- table access ----------------------------------------------------------
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _read(self, name: str, schema: T.StructType, bucket_col: str, buckets: list[int] | None) -> DataFrame:
-        path = self._path(name)
-        full = T.StructType(schema.fields + [T.StructField(PLACEHOLDER, T.BooleanType()), T.StructField(bucket_col, T.IntegerType())])
-        if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], full).drop(PLACEHOLDER)
-        df = self.spark.read.schema(full).parquet(path)
-        if buckets is not None:
-            df = df.where(F.col(bucket_col).isin(*buckets))
-        return df.where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER)
-
-    def _overwrite(self, name: str, df: DataFrame, bucket_col: str, buckets: list[int]) -> None:
-        marks = self.spark.createDataFrame([(b,) for b in buckets], f"{bucket_col} int")
-        placeholder = marks.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != bucket_col],
-            F.col(bucket_col),
-        )
-        rows = df.withColumn(PLACEHOLDER, F.lit(False))
-        out = rows.unionByName(placeholder.withColumn(PLACEHOLDER, F.lit(True)))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(bucket_col)
-            .parquet(self._path(name))
-        )
-
     def current(self) -> DataFrame:
-        return self._read("current", POS_SCHEMA, LOAN_BUCKET, None).drop(LOAN_BUCKET)
+        return self.tables.read("current", POS_SCHEMA, LOAN_BUCKET).drop(LOAN_BUCKET)
 
     def features(self) -> DataFrame:
-        return self._read("features", HISTORY_FEATURE_SCHEMA, CUSTOMER_BUCKET, None).drop(CUSTOMER_BUCKET)
+        return self.tables.read("features", HISTORY_FEATURE_SCHEMA, CUSTOMER_BUCKET).drop(CUSTOMER_BUCKET)
 
     # -- merge -------------------------------------------------------------------
     def merge(self, batch: DataFrame) -> None:
@@ -127,7 +88,7 @@ class HistoryFeatureStore:
         loan_buckets = sorted(r[0] for r in rows.select(LOAN_BUCKET).distinct().collect())
         if not loan_buckets:
             return
-        old = self._read("current", POS_SCHEMA, LOAN_BUCKET, loan_buckets)
+        old = self.tables.read("current", POS_SCHEMA, LOAN_BUCKET, loan_buckets)
         cols = [f.name for f in POS_SCHEMA.fields]
         new_current = current_history(old.select(*cols).unionByName(rows.select(*cols)))
         new_current = new_current.withColumn(LOAN_BUCKET, self.loan_bucket()).checkpoint(eager=True)
@@ -146,15 +107,15 @@ class HistoryFeatureStore:
             r[0] for r in owners.select(self.customer_bucket().alias("b")).distinct().collect()
         )
 
+        changes = {"current": (new_current, LOAN_BUCKET, loan_buckets)}
         if customer_buckets:
             fresh = loan_partials(touched(new_current)).withColumn(CUSTOMER_BUCKET, self.customer_bucket())
-            kept_old = self._read("partials", _PARTIAL_SCHEMA, CUSTOMER_BUCKET, customer_buckets)
+            kept_old = self.tables.read("partials", _PARTIAL_SCHEMA, CUSTOMER_BUCKET, customer_buckets)
             kept = kept_old.where(F.col(LOAN).isNotNull()).join(known, LOAN, "left_anti").unionByName(
                 kept_old.where(F.col(LOAN).isNull()).join(loose, KEY, "left_anti")
             )
             partials = kept.unionByName(fresh.select(*kept.columns)).checkpoint(eager=True)
             features = features_from_partials(partials).withColumn(CUSTOMER_BUCKET, self.customer_bucket())
-            self._overwrite("partials", partials, CUSTOMER_BUCKET, customer_buckets)
-            self._overwrite("features", features, CUSTOMER_BUCKET, customer_buckets)
-        # The current history goes last: a rerun after a failure re-derives everything from it.
-        self._overwrite("current", new_current, LOAN_BUCKET, loan_buckets)
+            changes["partials"] = (partials, CUSTOMER_BUCKET, customer_buckets)
+            changes["features"] = (features, CUSTOMER_BUCKET, customer_buckets)
+        self.tables.commit(changes)

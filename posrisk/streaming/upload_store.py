@@ -23,21 +23,17 @@ from posrisk.schema import INTAKE_SCHEMA
 from posrisk.session import checkpoint_root
 from posrisk.sources import uploads as U
 from posrisk.sources.tables import conform
+from posrisk.streaming.buckets import BucketedTables
 
 FILE_BUCKET = "_fb"
 BATCH = "_batch"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-
 class UploadStore:
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.tables = BucketedTables(spark, self.root)
         self.buckets = buckets
         checkpoint_root(spark)
 
@@ -62,16 +58,12 @@ class UploadStore:
             .dropDuplicates([U.FILE, U.LINE_NO, U.RECEIVED])
         )
         classified = U.classify_lines(logged.select(*INTAKE_SCHEMA.fieldNames()))
-        classified = classified.withColumn(FILE_BUCKET, self.file_bucket()).checkpoint(eager=True)
-        (
-            classified.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(FILE_BUCKET)
-            .parquet(f"{self.root}/classified")
-        )
+        classified = classified.withColumn(FILE_BUCKET, self.file_bucket())
+        self.tables.commit({"classified": (classified, FILE_BUCKET, buckets)})
 
     def classified(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/classified").drop(FILE_BUCKET)
+        schema = U.classify_lines(self.spark.createDataFrame([], INTAKE_SCHEMA)).schema
+        return self.tables.read("classified", schema, FILE_BUCKET).drop(FILE_BUCKET)
 
     def applications(self) -> DataFrame:
         return U.typed_applications(self.classified())

@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from posrisk.operators import history as H
 from posrisk.sources import uploads as U
 from posrisk.sources.tables import read_intake, read_pos_balance
 from posrisk.streaming import jobs as S
+from posrisk.streaming.buckets import BucketedTables
 from posrisk.streaming.feature_store import HistoryFeatureStore
+from posrisk.streaming.upload_store import UploadStore
 
 from fixtures_small import T0, pos_frame
 
@@ -50,6 +53,39 @@ def test_restatement_moves_loan_between_customers(spark, scratch):
     assert same_rows(store.features(), want)
 
 
+@pytest.mark.parametrize("step", ["partials", "features", "manifest"])
+def test_interrupted_merge_changes_nothing_and_can_be_rerun(spark, scratch, monkeypatch, step):
+    store = HistoryFeatureStore(spark, os.path.join(scratch, "store"), buckets=4)
+    first = pos_frame(spark)
+    store.merge(first)
+    before = store.features().collect()
+    moved = pos_frame(spark, [(20, 3, -24, 1, 1)], reported_at=T0 + dt.timedelta(days=30))
+    with monkeypatch.context() as patch:
+        if step == "manifest":
+            patch.setattr(BucketedTables, "_publish", lambda *_: 1 / 0)
+        else:
+            usual = BucketedTables._path
+            patch.setattr(BucketedTables, "_path", lambda self, name: 1 / 0 if f"/{step}/" in name else usual(self, name))
+        with pytest.raises(ZeroDivisionError):
+            store.merge(moved)
+    assert sorted(store.features().collect()) == sorted(before)
+    store.merge(moved)
+    assert same_rows(store.features(), H.history_features(H.current_history(first.unionByName(moved))))
+
+
+def test_late_first_delivery_without_lines_withdraws_the_later_one(spark, sf001, scratch):
+    intake = read_intake(spark, sf001)
+    name = intake.where("LINE_NO > 1").select(U.FILE).first()[0]
+    again = intake.where(F.col(U.FILE) == name)
+    received = again.agg(F.min(U.RECEIVED)).first()[0]
+    header = again.where((F.col(U.LINE_NO) == 1) & (F.col(U.RECEIVED) == received))
+    header = header.withColumn(U.RECEIVED, F.col(U.RECEIVED) - F.expr("interval 1 day"))
+    store = UploadStore(spark, os.path.join(scratch, "store"), buckets=4)
+    store.merge(again, 0)
+    store.merge(header, 1)
+    assert same_rows(store.applications(), U.typed_applications(U.classify_lines(again.unionByName(header))))
+
+
 def _split_files(df, path, col, cuts):
     for i, (lo, hi) in enumerate(zip([None] + cuts, cuts + [None])):
         part = df
