@@ -6,10 +6,13 @@ models are evaluated in one pass over the union of their predictions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from posrisk.functions.columns import safe_ratio
 from posrisk.functions.ranking import ranked_positions
@@ -142,3 +145,31 @@ def calibration_summary(
         (F.sum(F.col("_n") * gap) / F.sum("_n")).alias("expected_calibration_error"),
         F.max(gap).alias("max_calibration_error"),
     )
+
+
+def binned_roc_auc(df: DataFrame, label: str, score: str, bins: int = 1000) -> DataFrame:
+    """ROC area from class counts between quantiles of the score: bounded state, no sort of the rows.
+
+    Every quantile is a bin of its own, so often repeated scores are compared
+    exactly; between two of them lie at most about 2 / ``bins`` of the rows.
+    Pairs that share a bin count one half, so the area is off by at most that
+    share, however the scores are spread.
+    """
+    edges = sorted(set(df.approxQuantile(score, [i / bins for i in range(bins + 1)], 0.5 / bins))) or [0.0]
+    splits = [-math.inf, *edges, math.inf]
+    placed = Bucketizer(splits=splits, inputCol=score, outputCol="_edge", handleInvalid="keep").transform(df)
+    on_edge = F.col(score) == F.element_at(F.lit(splits), F.col("_edge").cast("int") + 1)
+    hist = placed.groupBy((F.col("_edge") * 2 + F.when(on_edge, 0).otherwise(1)).alias("_bin")).agg(
+        F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) == 0).alias("_n")
+    )
+    w = Window.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    below = hist.withColumn("_below", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    sums = below.agg(
+        F.sum("_p").alias("positives"),
+        F.sum("_n").alias("negatives"),
+        F.sum(F.col("_p") * (F.col("_below") + F.col("_n") / 2.0)).alias("_u"),
+    )
+    p, n = F.col("positives").cast("double"), F.col("negatives").cast("double")
+    return sums.select(
+        "positives", "negatives", F.when((p > 0) & (n > 0), F.col("_u") / (p * n)).alias("auc")
+    )

@@ -1,11 +1,10 @@
-"""Class-balanced model fits with Spark MLlib, and their predictions.
+"""Class-balanced model fits, and their predictions.
 
 The three families match the study's settings:
 
-* logistic regression: L2 with C = 1 and an unpenalised intercept.  MLlib
-  minimises mean weighted log-loss + regParam/2 |b|^2, so regParam = 1 / W
-  with W the summed weights gives the same minimiser.  Features are
-  standardised beforehand, so MLlib's own standardisation is off.
+* logistic regression: L2 with C = 1 and an unpenalised intercept, solved by
+  Newton steps.  Each step is one pass that sums gradient and curvature over
+  the rows, so features that are exact mixes of others still reach the minimum.
 * decision tree and random forest: MLlib regressors on the 0/1 label.  The
   variance criterion on a 0/1 label ranks splits like Gini, and regressor
   leaves keep their own default rate (the classifier merges sibling leaves
@@ -13,25 +12,25 @@ The three families match the study's settings:
   so a node needs ``min_split // 2`` rows in each child.  The forest tries
   floor(sqrt(p)) features per split and averages tree outputs.
 
-Fits are distributed MLlib jobs; only model parameters reach the driver.
+Fits are distributed jobs; only model parameters reach the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from posrisk.schema import KEY, LABEL
@@ -43,6 +42,19 @@ VECTOR = "_features"
 FIT_PARTITIONS = 16
 
 
+@dataclass
+class LogisticModel:
+    coefficients: np.ndarray
+    intercept: float
+
+    def probability(self, cols: Sequence[str]) -> Column:
+        """Probability of class 1 from the named features."""
+        margin = F.lit(self.intercept)
+        for name, weight in zip(cols, self.coefficients.tolist(), strict=True):
+            margin = margin + F.col(name) * F.lit(weight)
+        return 1 / (1 + F.exp(-margin))
+
+
 @dataclass
 class FittedModel:
     family: str
@@ -52,14 +64,11 @@ class FittedModel:
 
     def predict(self, df: DataFrame, threshold: float = 0.5) -> DataFrame:
         """``df`` plus ``probability`` of class 1 and ``predicted`` (probability > threshold)."""
-        assembled = assemble(df, self.features)
-        out = self.model.transform(assembled)
-        if isinstance(self.model, LogisticRegressionModel):
-            prob = vector_to_array(F.col("probability"))[1]
-            out = out.withColumn("_prob", prob).drop("probability", "rawPrediction", "prediction")
+        if isinstance(self.model, LogisticModel):
+            out = df.withColumn("probability", self.model.probability(self.features))
         else:
-            out = out.withColumn("_prob", F.col("prediction")).drop("prediction")
-        out = out.drop(VECTOR).withColumnRenamed("_prob", "probability")
+            out = self.model.transform(assemble(df, self.features)).drop(VECTOR)
+            out = out.withColumnRenamed("prediction", "probability")
         return out.withColumn("probability", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("probability")))).withColumn(
             "predicted", (F.col("probability") > F.lit(threshold)).cast("int")
         )
@@ -86,31 +95,63 @@ def training_frame(
     return data.repartition(partitions, key).sortWithinPartitions(key).drop(key)
 
 
+def _newton_sums(data: DataFrame, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Weighted log-loss at ``beta`` with its gradient and curvature, summed over all rows in one pass."""
+    p = len(beta)
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 + p + p * p)
+        for batch in batches:
+            x = batch.drop(columns=["_y", "_w"]).to_numpy(float)
+            x = np.hstack([x, np.ones((len(x), 1))])
+            y, w = batch["_y"].to_numpy(), batch["_w"].to_numpy()
+            margin = x @ beta
+            chance = 0.5 * (1 + np.tanh(margin / 2))
+            total[0] += (w * (np.logaddexp(0, margin) - y * margin)).sum()
+            total[1 : 1 + p] += x.T @ (w * (chance - y))
+            total[1 + p :] += (x.T @ (x * (w * chance * (1 - chance))[:, None])).ravel()
+        yield pd.DataFrame({"i": np.arange(len(total)), "part": total})
+
+    sums = data.mapInPandas(add, "i int, part double").groupBy("i").agg(F.sum("part")).orderBy("i").collect()
+    total = np.array([r[1] for r in sums]) if sums else np.zeros(1 + p + p * p)
+    return total[0], total[1 : 1 + p], total[1 + p :].reshape(p, p)
+
+
 def fit_logistic(
     train: DataFrame,
     cols: Sequence[str],
     label: str = LABEL,
     weight: str = "weight",
     c: float = 1.0,
-    max_iter: int = 1000,
-    tol: float = 1e-10,
+    max_iter: int = 100,
+    tol: float = 1e-9,
     feature_set: str = "",
 ) -> FittedModel:
-    data = training_frame(train, cols, label, weight)
-    total_weight = data.agg(F.sum("_w")).first()[0]
-    lr = LogisticRegression(
-        featuresCol=VECTOR,
-        labelCol="_y",
-        weightCol="_w",
-        regParam=1.0 / (c * total_weight),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-        family="binomial",
-    )
-    return FittedModel("Logistic", feature_set, tuple(cols), lr.fit(data))
+    """Minimise c * summed weighted log-loss + |b|^2 / 2 until no coefficient moves by more than ``tol``.
+
+    A step that would raise the objective is halved.
+    """
+    data = train.select(*cols, F.col(label).cast("double").alias("_y"), F.col(weight).cast("double").alias("_w")).persist()
+    penalty = np.append(np.full(len(cols), 1 / c), 0.0)
+    beta = np.zeros(len(cols) + 1)
+
+    def objective(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        loss, gradient, curvature = _newton_sums(data, at)
+        return loss + (penalty * at * at).sum() / 2, gradient + penalty * at, curvature + np.diag(penalty)
+
+    value, gradient, curvature = objective(beta)
+    for _ in range(max_iter):
+        step = np.linalg.lstsq(curvature, gradient, rcond=None)[0]
+        if np.abs(step).max() <= tol:
+            break
+        following = objective(beta - step)
+        while following[0] > value * (1 + 1e-12) and np.abs(step).max() > tol:
+            step = step / 2
+            following = objective(beta - step)
+        beta = beta - step
+        value, gradient, curvature = following
+    data.unpersist()
+    return FittedModel("Logistic", feature_set, tuple(cols), LogisticModel(beta[:-1], float(beta[-1])))
 
 
 def fit_tree(
@@ -187,9 +228,9 @@ def forest_shape(fitted: FittedModel) -> tuple[int, int]:
 
 
 def logistic_terms(fitted: FittedModel) -> list[tuple[str, float]]:
-    m: LogisticRegressionModel = fitted.model
-    coefs = m.coefficients.toArray().tolist()
-    return list(zip(fitted.features, coefs)) + [("(intercept)", float(m.intercept))]
+    m: LogisticModel = fitted.model
+    coefs = m.coefficients.tolist()
+    return list(zip(fitted.features, coefs)) + [("(intercept)", m.intercept)]
 
 
 def importances(fitted: FittedModel) -> list[tuple[str, float]]:

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from posrisk.operators import segments as S
-from posrisk.operators.metrics import class_metrics, confusion, roc_auc, threshold_rule
+from posrisk.operators.metrics import binned_roc_auc, class_metrics, confusion, roc_auc, threshold_rule
 from posrisk.plans.inputs import modelling_table_of
 from posrisk.plans.modelling_jobs import MODELLING_TABLE_CTE
 from posrisk.schema import ENHANCED_FEATURES, LABEL, SCORE
@@ -56,37 +54,9 @@ def propensity_score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_auc(modelling_table_of(spark, data_dir), LABEL, SCORE).select("positives", "negatives", "auc")
 
 
-def approx_propensity_auc(spark: SparkSession, data_dir: str, bins: int = 100_000) -> DataFrame:
-    """ROC area from a fixed-size histogram of the score: one pass, bounded state.
-
-    Scores fall into ``bins`` equal-width bins over their range, and class
-    counts per bin come from one grouped aggregate (at most ``bins`` rows,
-    so the running sum over bins is bounded work).  Pairs that share a bin
-    count one half, which is exact for true ties; the error is at most half
-    the share of positive-negative pairs with different scores in one bin.
-    """
-    mt = modelling_table_of(spark, data_dir)
-    bounds = mt.agg(F.min(SCORE).alias("_lo"), F.max(SCORE).alias("_hi"))
-    span = F.col("_hi") - F.col("_lo")
-    bin_id = F.when(span == 0, F.lit(0)).otherwise(
-        F.least(F.lit(bins - 1), F.floor((F.col(SCORE) - F.col("_lo")) / span * bins))
-    )
-    hist = (
-        mt.crossJoin(F.broadcast(bounds))
-        .groupBy(bin_id.alias("_bin"))
-        .agg(F.count_if(F.col(LABEL) == 1).alias("_p"), F.count_if(F.col(LABEL) == 0).alias("_n"))
-    )
-    w = Window.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    below = hist.withColumn("_below", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    sums = below.agg(
-        F.sum("_p").alias("positives"),
-        F.sum("_n").alias("negatives"),
-        F.sum(F.col("_p") * (F.col("_below") + F.col("_n") / 2.0)).alias("_u"),
-    )
-    p, n = F.col("positives").cast("double"), F.col("negatives").cast("double")
-    return sums.select(
-        "positives", "negatives", F.when((p > 0) & (n > 0), F.col("_u") / (p * n)).alias("auc")
-    )
+def approx_propensity_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area of the propensity score from class counts between its quantiles."""
+    return binned_roc_auc(modelling_table_of(spark, data_dir), LABEL, SCORE)
 
 
 def propensity_rule_confusion(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:

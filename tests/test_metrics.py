@@ -9,7 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from posrisk.operators.metrics import calibration_bins, calibration_summary, class_metrics, confusion, roc_auc, threshold_rule
+from posrisk.operators.metrics import (
+    binned_roc_auc,
+    calibration_bins,
+    calibration_summary,
+    class_metrics,
+    confusion,
+    roc_auc,
+    threshold_rule,
+)
 
 SCORED = [(1, 0.9), (1, 0.8), (0, 0.8), (0, 0.7), (1, 0.5), (0, 0.5), (0, 0.3), (0, 0.2), (0, 0.1)]
 
@@ -108,3 +116,11 @@ def test_calibration_summary_matches_brute_force(spark):
         assert r["brier_score"] == pytest.approx(sum((s - y) ** 2 for y, s in kept) / len(kept), abs=1e-12)
         assert r["expected_calibration_error"] == pytest.approx(sum(n * d for n, d in gaps) / len(kept), abs=1e-12)
         assert r["max_calibration_error"] == pytest.approx(max(d for _, d in gaps), abs=1e-12)
+
+
+def test_binned_area_holds_with_an_outlier_and_repeated_scores(spark):
+    rows = [(int(i * 7919 % 100 < i // 50), 0.5 if i % 3 == 0 else i / 5000) for i in range(5000)] + [(0, 1e12)]
+    df = spark.createDataFrame(rows, "y int, s double")
+    exact, binned = roc_auc(df, "y", "s").first(), binned_roc_auc(df, "y", "s").first()
+    assert binned.positives == exact.positives and abs(binned.auc - exact.auc) < 0.002
+    assert binned_roc_auc(df.limit(0), "y", "s").first().auc is None

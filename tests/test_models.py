@@ -45,6 +45,13 @@ def test_logistic_matches_newton(data):
     assert np.allclose(got, newton(x, y, w), atol=1e-5)
 
 
+def test_logistic_reaches_the_minimum_with_a_feature_that_mixes_others(data):
+    df, x, y, w = data
+    mixed = df.withColumn("d", F.expr("0.5 * a - 2 * b + 0.25 * c"))
+    got = np.array([c for _, c in logistic_terms(fit_logistic(mixed, [*COLS, "d"]))])
+    assert np.allclose(got, newton(np.column_stack([x, x @ [0.5, -2, 0.25]]), y, w), atol=1e-6)
+
+
 def test_tree_and_forest_invariants(data):
     df = data[0]
     tree = fit_tree(df, COLS)
