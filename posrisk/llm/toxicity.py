@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from posrisk.llm.tables import Scratch
 from posrisk.llm.textarrays import chunks, lower, prefix_hashes, span_hashes, words
 
 TERM_BITS = 20
@@ -87,28 +88,36 @@ def _terms(column: pa.Array, slot: np.ndarray | None = None) -> Iterator[tuple]:
         yield chunk.n_docs, doc, term, np.minimum(share, MOST_PER_HUNDRED)
 
 
-def _telling_terms(documents: list[tuple], toxic: np.ndarray) -> np.ndarray:
-    """Common terms, and those whose mean values in the two classes differ by more than chance explains."""
-    size = 1 << TERM_BITS
-    term = np.concatenate([t for t, _ in documents])
-    value = np.concatenate([x for _, x in documents])
-    mark = np.repeat(toxic, [len(t) for t, _ in documents])
-    seen = np.bincount(term, minlength=size)
-    means = [np.bincount(term, value * m, size) / n for m, n in ((mark, toxic.sum()), (1 - mark, (1 - toxic).sum()))]
-    n = len(toxic)
-    spread = np.bincount(term, value**2, size) / n - (np.bincount(term, value, size) / n) ** 2
-    error = np.sqrt(np.maximum(spread, 0) * (1 / toxic.sum() + 1 / (1 - toxic).sum())) + 1e-12
-    telling = np.abs(means[0] - means[1]) >= LEAST_APART * error
-    return np.flatnonzero((seen >= LEAST_DOCUMENTS) & (telling | (seen >= COMMON_SHARE * n)))
+def _telling_terms(encoded: DataFrame, n_clean: int, n_toxic: int) -> np.ndarray:
+    """Common terms, and those whose mean values in the two classes differ by more than chance explains.
+
+    Values are summed as whole hundred-thousandths, so the order of the rows does not matter.
+    """
+    value = F.round(F.col("x.shares") * 100_000).cast("long")
+    terms = encoded.select("toxic", F.explode(F.arrays_zip("terms", "shares")).alias("x"))
+    sums = terms.groupBy(F.col("x.terms").alias("term")).agg(
+        F.count("*").alias("seen"),
+        F.sum(F.when(F.col("toxic") == 1, value).otherwise(0)).alias("toxic"),
+        F.sum(F.when(F.col("toxic") == 0, value).otherwise(0)).alias("clean"),
+        F.sum(value * value).alias("squares"),
+    )
+    n = n_clean + n_toxic
+    # One row per term at most, and terms have TERM_BITS bits.
+    found = sums.where(F.col("seen") >= LEAST_DOCUMENTS).toArrow()
+    term, seen, toxic, clean, squares = (found.column(c).to_numpy().astype(float) for c in sums.columns)
+    spread = np.maximum(squares / n - ((toxic + clean) / n) ** 2, 0)
+    error = np.sqrt(spread * (1 / n_toxic + 1 / n_clean)) + 1e-7
+    telling = np.abs(toxic / n_toxic - clean / n_clean) >= LEAST_APART * error
+    return term[telling | (seen >= COMMON_SHARE * n)].astype(np.int64)
 
 
 def fit(documents: list[tuple], toxic: np.ndarray, epochs: int = 15, seed: int = 7) -> FactorizationMachine:
-    """Fit on documents given as (distinct terms, values), by Adam on the log loss."""
+    """Fit on documents given as (distinct terms, values), by Adam on the log loss; every term given carries weight."""
     slot = np.zeros(1 << TERM_BITS, np.int32)
     share = float(toxic.mean()) if len(toxic) else 0.0
     if not 0 < share < 1:
         return FactorizationMachine(40.0 if share else -40.0, slot, np.zeros(1), np.zeros((1, FACTORS)))
-    used = _telling_terms(documents, toxic)
+    used = np.unique(np.concatenate([t for t, _ in documents]))
     slot[used] = np.arange(1, len(used) + 1)
     rows = [(slot[t][slot[t] > 0], x[slot[t] > 0]) for t, x in documents]
     rng = np.random.default_rng(seed)
@@ -162,20 +171,40 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_PER_CLAS
         for batch in batches:
             first = 0
             for n, doc, term, value in _terms(batch.column("text")):
-                ends = np.cumsum(np.bincount(doc, minlength=n))[:-1]
+                ends = np.r_[0, np.cumsum(np.bincount(doc, minlength=n))].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(first, n),
-                        pa.array([x.astype(np.int32).tobytes() for x in np.split(term, ends)], pa.binary()),
-                        pa.array([x.astype(np.float32).tobytes() for x in np.split(value, ends)], pa.binary()),
+                        pa.ListArray.from_arrays(ends, pa.array(term.astype(np.int32))),
+                        pa.ListArray.from_arrays(ends, pa.array(value.astype(np.float32))),
                         batch.column("toxic").slice(first, n),
                     ],
                     ["doc_id", "terms", "shares", "toxic"],
                 )
                 first += n
 
+    scratch = Scratch(docs.sparkSession)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    found = rows.mapInArrow(encode, f"doc_id {kind}, terms binary, shares binary, toxic int").dropDuplicates(["doc_id"]).collect()
+    encoded = rows.mapInArrow(encode, f"doc_id {kind}, terms array<int>, shares array<float>, toxic int")
+    encoded = scratch.write(encoded.dropDuplicates(["doc_id"]))
+    sizes = {r.toxic: r["count"] for r in encoded.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return fit([], np.array(list(sizes), float))
+    used = np.zeros(1 << TERM_BITS, bool)
+    used[_telling_terms(encoded, sizes[0], sizes[1])] = True
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Only the terms that carry weight, as bytes."""
+        for batch in batches:
+            found = [(t.values.to_numpy(), x.values.to_numpy()) for t, x in zip(batch.column("terms"), batch.column("shares"), strict=True)]
+            terms, shares = ([row[k][used[row[0]]].tobytes() for row in found] for k in (0, 1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(terms, pa.binary()), pa.array(shares, pa.binary()), batch.column("toxic")],
+                batch.schema.names,
+            )
+
+    found = encoded.mapInArrow(reduce, f"doc_id {kind}, terms binary, shares binary, toxic int").collect()
+    scratch.drop(encoded)
     found.sort(key=lambda r: r.doc_id)
     documents = [(np.frombuffer(r.terms, np.int32), np.frombuffer(r.shares, np.float32)) for r in found]
     return fit(documents, np.array([r.toxic for r in found], float))
