@@ -20,6 +20,10 @@ from posrisk.llm.tables import Scratch
 from posrisk.llm.toxicity import fold, score, train
 
 
+#: Repeated passages are cut from this many words on.
+PASSAGE_WORDS = 51
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a toxicity under one half; the labels of every fifth document stay out of the fit."""
     model = train(docs, spark.read.parquet(f"{folder}/labels.parquet").where(fold("doc_id", 5) != 0))
@@ -32,8 +36,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without passages that an earlier one or an earlier part holds."""
-    found = remove_repeats(docs)
+    """All documents, without passages of over 50 words that an earlier one or an earlier part holds."""
+    found = remove_repeats(docs, min_words=PASSAGE_WORDS)
     if "n_chars" in docs.columns:
         shorter = F.when(F.col("repeat_n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
         found = found.withColumn("n_chars", shorter.cast(docs.schema["n_chars"].dataType))

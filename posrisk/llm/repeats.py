@@ -17,7 +17,12 @@ repeats; if every occurrence of these bytes lies within the same longer string,
 all of them repeat together.  Only blocks near the edge of a repeat are judged
 suffix by suffix.
 
-Defined results: a null text counts as empty; texts shorter than ``length`` lose
+With ``min_words`` the same search runs over words instead of bytes: whatever lies in a
+run of so many words that has another occurrence goes, with the white space after it.
+Words are compared letter by letter, the white space between them is not.  Scripts that
+put no spaces between words count each character as a word.
+
+Defined results: a null text counts as empty; texts shorter than the least repeat lose
 nothing; matches never cross documents; repeated rows are copies of each other.
 Bytes that a cut leaves as a broken UTF-8 sequence are dropped from ``text``.
 """
@@ -44,16 +49,58 @@ from posrisk.llm.tables import (
     totals_array,
     with_totals,
 )
-from posrisk.llm.textarrays import Chunk, chunks, mix, prefix_hashes, span_hashes
+from posrisk.llm.textarrays import NON_SPACE, Chunk, chunks, mix, prefix_hashes, span_hashes
 
 MIN_REPEAT_BYTES = 400
 ANCHOR_BYTES = 32
 BLOCK = 64
 _SPAN = 1 << 20
 _PLACE = np.uint64((1 << 21) - 1)
+#: First two bytes of the characters of Thai and Lao, Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = [(0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xF0A0, 0xF0B3)]
 _LONG, _CORE = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 
+@dataclass
+class Part:
+    """Some documents, the units (bytes or word hashes) in which their repeats are measured, and where each unit starts."""
+
+    text: Chunk
+    units: Chunk
+    at: np.ndarray | None
+
+    def bytes_of(self, gone: np.ndarray) -> np.ndarray:
+        """Which bytes go with the units that go; a word takes the white space after it along."""
+        if self.at is None:
+            return gone
+        doc = np.repeat(np.arange(self.units.n_docs), np.diff(self.units.starts))
+        end = np.minimum(np.append(self.at[1:], len(self.text.data)), self.text.starts[doc + 1])
+        change = np.zeros(len(self.text.data) + 1, np.int32)
+        np.add.at(change, self.at[gone], 1)
+        np.add.at(change, end[gone], -1)
+        return np.cumsum(change[:-1]) > 0
+
+
+def _in_words(chunk: Chunk) -> Part:
+    """The documents as rows of word hashes."""
+    data = chunk.data
+    inside = NON_SPACE[data]
+    lead = np.flatnonzero((data & 0xC0) != 0x80)
+    pair = data[lead].astype(np.int32) << 8 | np.append(data, 0)[lead + 1]
+    alone = np.zeros(len(lead), bool)
+    for low, high in _UNSPACED:
+        alone |= (pair >= low) & (pair <= high)
+    new = np.ones(len(data) + 1, bool)
+    new[1:-1] = ~inside[:-1]
+    new[lead[alone]] = True
+    new[lead[1:][alone[:-1]]] = True
+    new[chunk.starts] = True
+    start = np.flatnonzero(inside & new[:-1])
+    end = np.flatnonzero(inside & (new[1:] | ~np.append(inside[1:], False))) + 1
+    hashes = span_hashes(prefix_hashes(data), start, end)
+    return Part(chunk, Chunk(chunk.first, hashes, np.searchsorted(start, chunk.starts)), start)
+
+
 @dataclass
 class Blocks:
     """Runs of neighbouring string starts: first and last start, and hashes of their union and common part."""
@@ -76,7 +123,7 @@ def _smallest(values: np.ndarray, width: int, count: int) -> np.ndarray:
 
 
 def _blocks(chunk: Chunk, prefix: np.ndarray, length: int) -> Blocks:
-    """Cut the starts of all strings of ``length`` bytes within documents into blocks."""
+    """Cut the starts of all strings of ``length`` units within documents into blocks."""
     anchor = min(ANCHOR_BYTES, length // 2)
     room = np.maximum(np.diff(chunk.starts) - length + 1, 0)
     valid = np.zeros(len(chunk.data) + 1, np.int8)
@@ -98,7 +145,7 @@ def _blocks(chunk: Chunk, prefix: np.ndarray, length: int) -> Blocks:
         last = np.append(first[1:], high - low) - 1
         first, last = first[ok[first]], last[ok[first]]
         late = place[first] - BLOCK * step[first]
-        size = min(BLOCK, length - anchor)
+        size = min(BLOCK, length - anchor + 1)
         parts.append((first + low, last + low, late, late - size + 1 + length))
     if not parts:
         return Blocks(*[np.zeros(0, np.int64)] * 2, *[np.zeros(0, np.uint64)] * 2)
@@ -140,15 +187,16 @@ def _starts(block: Blocks, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(first, count) + offset, count
 
 
-def _read(rows: pa.Table, text: str, length: int) -> list[tuple[Chunk, np.ndarray, Blocks]]:
+def _read(rows: pa.Table, text: str, length: int, in_words: bool) -> list[tuple[Part, np.ndarray, Blocks]]:
     out = []
     for chunk in chunks(rows.column(text), _SPAN):
-        prefix = prefix_hashes(chunk.data)
-        out.append((chunk, prefix, _blocks(chunk, prefix, length)))
+        part = _in_words(chunk) if in_words else Part(chunk, chunk, None)
+        prefix = prefix_hashes(part.units.data)
+        out.append((part, prefix, _blocks(part.units, prefix, length)))
     return out
 
 
-def _split(values: np.ndarray, found: list[tuple[Chunk, np.ndarray, Blocks]]) -> list[np.ndarray]:
+def _split(values: np.ndarray, found: list[tuple[Part, np.ndarray, Blocks]]) -> list[np.ndarray]:
     return np.split(values, np.cumsum([len(b.first) for _, _, b in found])[:-1])
 
 
@@ -169,8 +217,9 @@ def remove_repeats(
     length: int = MIN_REPEAT_BYTES,
     keep: str = "first",
     digest_only: bool = False,
+    min_words: int | None = None,
 ) -> DataFrame:
-    """Cut repeated strings out of the documents.
+    """Cut repeated strings out of the documents: of ``length`` bytes, or of ``min_words`` words if given.
 
     Returns the columns of ``docs`` with the remaining text, and ``n_bytes``,
     ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept_sha256`` of the
@@ -179,16 +228,18 @@ def remove_repeats(
     """
     if keep not in ("first", "none"):
         raise ValueError("keep must be 'first' or 'none'")
+    in_words = min_words is not None
+    length = min_words if in_words else length
     scratch = Scratch(docs.sparkSession)
     table = chunk_table(scratch, docs, text)
 
     def block_keys(rows: pa.Table, _: dict) -> tuple[np.ndarray, np.ndarray]:
-        found = [b for _, _, b in _read(rows, text, length)]
+        found = [b for _, _, b in _read(rows, text, length, in_words)]
         both = [x for b in found for x in (b.union, b.common)]
         return np.unique(np.concatenate([np.zeros(0, np.uint64), *both]), return_counts=True)
 
     def string_keys(rows: pa.Table, others: dict) -> tuple[np.ndarray, np.ndarray]:
-        found = _read(rows, text, length)
+        found = _read(rows, text, length, in_words)
         if not found:
             return np.zeros(0, np.uint64), np.zeros(0, np.int64)
         keys, weights = _close_keys(found, totals_array(others["blocks"]), length)
@@ -204,7 +255,7 @@ def remove_repeats(
     figures = "repeat_n_bytes long, repeat_n_removed long, repeat_n_spans long, repeat_kept_sha256 string"
 
     def cut(rows: pa.Table, _: int, others: dict) -> Iterator[pa.RecordBatch]:
-        found = _read(rows, text, length)
+        found = _read(rows, text, length, in_words)
         if not found:
             return
         totals = totals_array(others["blocks"])
@@ -218,8 +269,9 @@ def remove_repeats(
         else:
             single = (of_string & np.uint32(FIRST_BIT - 1))[number] >= 2 if len(keys) else np.zeros(0, bool)
         texts, figures_of, used = [], [], 0
-        for (chunk, _, block), all_gone, look in zip(found, _split(gone, found), _split(closer, found), strict=True):
-            change = np.zeros(len(chunk.data) + 1, np.int32)
+        for (part, _, block), all_gone, look in zip(found, _split(gone, found), _split(closer, found), strict=True):
+            chunk = part.text
+            change = np.zeros(len(part.units.data) + 1, np.int32)
             np.add.at(change, block.first[all_gone], 1)
             np.add.at(change, block.last[all_gone] + length, -1)
             start, _ = _starts(block, look)
@@ -227,7 +279,7 @@ def remove_repeats(
             used += int((block.last - block.first + 1)[look].sum())
             np.add.at(change, start, 1)
             np.add.at(change, start + length, -1)
-            removed = np.cumsum(change[:-1]) > 0
+            removed = part.bytes_of(np.cumsum(change[:-1]) > 0)
             opened = removed.copy()
             opened[1:] &= ~removed[:-1]
             inner = chunk.starts[:-1][np.diff(chunk.starts) > 0]

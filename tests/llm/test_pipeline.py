@@ -14,3 +14,11 @@ def test_stages_keep_columns_and_remove_what_they_name(spark, sf001):
     # Toxic documents, copies and leaks are few; cutting passages removes no document.
     assert counts[0] > counts[1] > counts[2] == counts[3] >= counts[4] > 0.7 * counts[0]
     assert docs.select("doc_id").distinct().count() == counts[4]
+
+
+def test_repeated_passages_count_in_words(spark):
+    passage = lambda n: " ".join(f"w{i}" for i in range(n))
+    texts = [f"one {passage(51)} end", f"two {passage(51)} end", f"three {passage(49)} other"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = corpus_pipeline.without_repeats(spark, docs, "").orderBy("doc_id").collect()
+    assert len(texts[0]) < 400 and [r.text for r in got] == [texts[0], "two ", texts[2]]

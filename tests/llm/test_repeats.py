@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 
@@ -56,6 +57,30 @@ def test_same_as_direct_search(spark, keep, length):
     assert any(w[1] for w in want)
 
 
+@pytest.mark.parametrize("keep", ["none", "first"])
+@pytest.mark.parametrize("least", [2, 12, 51])
+def test_words_same_as_direct_search(spark, keep, least):
+    texts = [t and t.replace("e", "水").replace(" ", "\n ", 3) for t in sample_texts()]
+    split = [[(m[0], m.start()) for m in re.finditer(r"水|[^\s水]+", t or "")] for t in texts]
+    places = {}
+    for d, w in enumerate(split):
+        for p in range(len(w) - least + 1):
+            places.setdefault(tuple(x for x, _ in w[p : p + least]), []).append((d, p))
+    want = []
+    for d, (t, w) in enumerate(zip(texts, split, strict=True)):
+        gone = set()
+        for p in range(len(w) - least + 1):
+            at = places[tuple(x for x, _ in w[p : p + least])]
+            if len(at) > 1 and (keep == "none" or at[0] != (d, p)):
+                gone |= set(range(p, p + least))
+        edges = [x for _, x in w] + [len(t or "")]
+        want.append((t or "")[: edges[0]] + "".join(t[edges[k] : edges[k + 1]] for k in range(len(w)) if k not in gone))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = remove_repeats(docs, keep=keep, min_words=least).orderBy("doc_id").collect()
+    assert [r.text for r in got] == want
+    assert any(r.repeat_n_removed for r in got)
+
+
 def test_empty_table_and_extra_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, chunk string, payload int")
     assert remove_repeats(docs).count() == 0
