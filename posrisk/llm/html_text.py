@@ -48,10 +48,20 @@ ENDED_BY = {
 }
 _ENDS_PARAGRAPH = BLOCK - {"html", "body", "tr", "thead", "tbody", "tfoot", "caption", "option"}
 _PARAGRAPH_SCOPE = {"td", "th", "table", "caption", "button", "object"}
-HIDDEN = re.compile(
-    r"(?i)(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)"
-    r"|type\s*=\s*[\"']?hidden"
-)
+ATTRIBUTE = re.compile(r"([^\s/=][^\s/=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'][^\s]*)))?")
+UNSEEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\s*(?:!\s*important\s*)?(?:;|$)", re.I)
+
+
+def is_hidden(tag: str, attributes: str) -> bool:
+    """Whether an element's own attributes keep it from view."""
+    values: dict[str, str] = {}
+    for name, *quoted in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), html.unescape("".join(quoted)))  # the first of equal names counts
+    return (
+        "hidden" in values
+        or UNSEEN_STYLE.search(re.sub(r"(?s)/\*.*?\*/", "", values.get("style", ""))) is not None
+        or (tag == "input" and values.get("type", "").strip().lower() == "hidden")
+    )
 
 
 def build_tree(page: str) -> list:
@@ -173,7 +183,7 @@ def render(page: str | None) -> str:
             here.text(node, exact)
             continue
         name, attributes, children = node
-        if name in UNSEEN or (attributes and HIDDEN.search(attributes)):
+        if name in UNSEEN or (attributes and is_hidden(name, attributes)):
             continue
         after = []
         if name == "br":

@@ -15,6 +15,10 @@ CASES = {
     "<title>t</title><style>p{}</style><script>var t='</p>';</script>seen<!-- not -->": "seen",
     "<div>a</div><div>b</div>": "a\nb",
     "a<div hidden>b</div><span style='color:red; display: none'>c</span>d": "ad",
+    '<div title="A hidden gem">a</div><p data-x="style=\'display:none\'" class=hidden>b': "a\n\nb",
+    '<a href=/x?type=hidden title="type=hidden">a</a><b aria-hidden="true">b</b><i data-hidden>c</i>': "abc",
+    "<b HIDDEN=''>a</b><b id=x hidden>b</b><b title='>' hidden/>c</b><b STYLE=display:none>d</b>e": "e",
+    '<b style="color:red;visibility : hidden !important">a</b><b style="--x-display:none">b</b>': "b",
     "<ul><li>x<li>y<ol><li>1st<li>2nd</ol><li>z</ul>": "- x\n- y\n  1. 1st\n  2. 2nd\n- z",
     "<table><tr><th>name<th>n<tr><td>long name<td>1<tr><td>b</table>after": "name       n\nlong name  1\nb\n\nafter",
     "<table><tr><td>out<table><tr><td>in</table><td>side</table>": "out  side\n\nin",
