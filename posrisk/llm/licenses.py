@@ -1,13 +1,13 @@
 """Licence statements in documents: fixed phrases, and containment of template texts.
 
 Phrases are counted wherever their words stand consecutively.  Templates are
-matched as word sets against every line: a line matches when it holds at least
-the given share of a template's words.  The search is an exact set-similarity
-join.  Template words are put in order of how many lines of the corpus hold them,
-rarest first; a line that misses all of the first n - m + 1 words cannot hold m of
-n, so only lines with one of these prefix words are looked at.  A line with fewer
-than m distinct template words is dropped by length, and one whose first match
-comes too late in the order by position, before the overlap is counted.
+matched as word sets against overlapping windows of words, a little longer than the
+template and across line breaks: a window matches when it holds at least the given
+share of a template's words.  The search is an exact set-similarity join.  Template
+words are put in order of how often the corpus holds them, rarest first; a window
+that misses all of the first n - m + 1 words cannot hold m of n, so only windows with
+one of these prefix words are looked at.  A window with fewer than m template words is
+dropped by length, before the distinct ones are counted.
 
 Defined results: a null text counts as empty; without any match the labels are
 '' and the score is 0; repeated rows are judged one by one.
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posrisk.llm.textarrays import Chunk, Words, chunks, words
+from posrisk.llm.textarrays import chunks, words
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -39,6 +39,8 @@ TEMPLATES = {
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 CONTAINMENT = 0.85
+#: Words of its own that a statement may have among those of the template.
+SPARE_WORDS = 4
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[48:58] = _LETTERS[97:123] = _LETTERS[128:] = True
@@ -48,18 +50,11 @@ def _hashes(text: str) -> np.ndarray:
     return words(next(chunks(pa.array([text]))), _LETTERS).hash
 
 
-def _lines(chunk: Chunk, found: Words) -> np.ndarray:
-    """Number of the line that each word stands in; documents start new lines."""
-    breaks = np.cumsum(chunk.data == 10)
-    return (breaks[found.start] if len(found.start) else np.zeros(0, np.int64)) + found.doc
-
-
-def _line_words(line: np.ndarray, hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (line, index in ``known``) pairs of the template words found."""
+def _template_words(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all template words, and the index of each in ``known``."""
     at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-    hit = known[at] == hashes
-    pairs = np.unique(line[hit] * len(known) + at[hit])
-    return pairs // len(known), pairs % len(known)
+    place = np.flatnonzero(known[at] == hashes)
+    return place, at[place]
 
 
 def scan_licenses(
@@ -78,17 +73,16 @@ def scan_licenses(
         total = np.zeros(len(known), np.int64)
         for batch in batches:
             for chunk in chunks(batch.column(0)):
-                found = words(chunk, _LETTERS)
-                total += np.bincount(_line_words(_lines(chunk, found), found.hash, known)[1], minlength=len(known))
+                total += np.bincount(_template_words(words(chunk, _LETTERS).hash, known)[1], minlength=len(known))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(known))), pa.array(total)], ["word", "n"])
 
     # One row per template word, whatever the size of the corpus.
     counted = rows.select("text").mapInArrow(frequencies, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    lines_with = np.zeros(len(known), np.int64)
+    uses = np.zeros(len(known), np.int64)
     for r in counted.collect():
-        lines_with[r.word] = r.n
+        uses[r.word] = r.n
     rank = np.empty(len(known), np.int64)
-    rank[np.lexsort((known, lines_with))] = np.arange(len(known))
+    rank[np.lexsort((known, uses))] = np.arange(len(known))
 
     names = list(templates)
     members = np.zeros((len(known), len(names)), np.int32)
@@ -96,7 +90,8 @@ def scan_licenses(
         members[rank[np.searchsorted(known, np.unique(_hashes(templates[name])))], j] = 1
     sizes = members.sum(axis=0)
     needed = np.array([math.ceil(containment * n - 1e-9) for n in sizes])
-    # Members a template still has from each place in the order on: a first match with fewer left comes too late.
+    widths = [len(_hashes(t)) + SPARE_WORDS for t in templates.values()]
+    # Members a template still has from each place in the order on: a window whose rarest one has fewer left cannot match.
     left = members[::-1].cumsum(axis=0)[::-1]
     prefix = (members == 1) & (left >= needed)
     spoken = [(_hashes(p), label) for p, label in phrases.items()]
@@ -124,20 +119,25 @@ def scan_licenses(
                 np.maximum.at(last, doc, place)
                 score = np.zeros(n)
                 score[doc] = 1.0
-                line = _lines(chunk, found)
-                of_line, word = _line_words(line, found.hash, known)
-                word = rank[word]
-                candidate = np.unique(of_line[prefix.any(axis=1)[word]])
-                chosen = np.isin(of_line, candidate)
-                number = np.searchsorted(candidate, of_line[chosen])
-                held = np.zeros((len(candidate), len(known)), np.int32)
-                held[number, word[chosen]] = 1
-                overlap = held @ members
-                matched = (overlap >= needed) & ((held @ prefix.astype(np.int32)) > 0)
-                owner = found.doc[np.searchsorted(line, candidate)] if len(candidate) else np.zeros(0, np.int64)
-                for i, j in zip(*np.nonzero(matched), strict=True):
-                    labels[owner[i]].add(names[j])
-                    score[owner[i]] = max(score[owner[i]], overlap[i, j] / sizes[j])
+                all_places, all_words = _template_words(found.hash, known)
+                all_words = rank[all_words]
+                for j, name in enumerate(names):
+                    mine = members[all_words, j] == 1
+                    at, word = all_places[mine], all_words[mine]
+                    # The fullest windows start at a template word.
+                    stop = np.searchsorted(at, np.minimum(at + widths[j], found.first[found.doc[at] + 1]))
+                    rare = np.append(0, np.cumsum(prefix[word, j]))
+                    start = np.flatnonzero((stop - np.arange(len(at)) >= needed[j]) & (rare[stop] > rare[:-1]))
+                    held = np.zeros((len(start), len(known)), bool)
+                    for k in range(widths[j]):
+                        row = np.flatnonzero(start + k < stop[start])
+                        held[row, word[start[row] + k]] = True
+                    overlap = held.sum(axis=1)
+                    matched = overlap >= needed[j]
+                    owner = found.doc[at[start[matched]]]
+                    np.maximum.at(score, owner, overlap[matched] / sizes[j])
+                    for d in np.unique(owner):
+                        labels[d].add(name)
                 none = np.bincount(doc, minlength=n) == 0
                 yield pa.RecordBatch.from_arrays(
                     [

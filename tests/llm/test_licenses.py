@@ -1,10 +1,10 @@
-"""Licence scans against a plain search over every line."""
+"""Licence scans against a plain search over every window of words."""
 
 import math
 import random
 import re
 
-from posrisk.llm.licenses import CONTAINMENT, PHRASES, TEMPLATES, scan_licenses
+from posrisk.llm.licenses import CONTAINMENT, PHRASES, SPARE_WORDS, TEMPLATES, scan_licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -22,10 +22,11 @@ def expected(text):
         places += at
         base |= {label} if at else set()
     labels, score = set(base), 1.0 if places else 0.0
-    for line in (text or "").split("\n"):
-        held = set(WORD.findall(lowered(line)))
-        for name, template in TEMPLATES.items():
-            t = set(WORD.findall(lowered(template)))
+    for name, template in TEMPLATES.items():
+        t = WORD.findall(lowered(template))
+        width, t = len(t) + SPARE_WORDS, set(t)
+        for i in range(len(w)):
+            held = set(w[i : i + width])
             if len(t & held) >= math.ceil(CONTAINMENT * len(t) - 1e-9):
                 labels.add(name)
                 score = max(score, len(t & held) / len(t))
@@ -50,3 +51,12 @@ def test_same_as_plain_search(spark):
     got = scan_licenses(docs).orderBy("doc_id").collect()
     assert [tuple(r)[1:] for r in got] == [expected(t) for t in texts]
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_wrapped_statements_count_and_scattered_words_do_not(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided"
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy"
+    scattered = (" far apart" * 10).join(["Released", " under", " the", " MIT", " License"])
+    texts = [bsd, mpl, scattered, "Released under the terms of the\nMIT License"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in scan_licenses(docs).orderBy("doc_id").collect()] == ["bsd", "mpl-2.0", "", "mit"]
