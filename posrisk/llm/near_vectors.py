@@ -9,9 +9,15 @@ spreads over all nodes within the range.  Nodes search for themselves, so they a
 their own entry; other vectors enter at the medoid.  Every link is verified in double
 precision.
 
+A group of near vectors can fill more shards than a node has.  So each vector also visits
+every other shard whose angular radius allows a partner within the threshold, and is
+compared there with the core: the nodes that have this centre as their nearest, within 45
+degrees.  Links to core nodes count in that shard only.  Nodes far from all centres lie in
+thinly filled regions and are looked for in shared shards.
+
 The graph can miss links; ``recall`` measures how many, against all pairs of a set of
-queries.  Cluster centres are fitted on a bounded sample; everything else covers
-all vectors.
+queries.  Cluster centres are fitted in two levels on samples of fixed size;
+everything else covers all vectors.
 
 Defined results: null vectors, zero vectors and vectors with null or non-finite
 components have no links; repeated rows count as different vectors.
@@ -19,10 +25,13 @@ components have no links; repeated rows count as different vectors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +41,17 @@ from posrisk.llm.tables import Scratch
 COSINE = 0.95
 SHARD_NODES = 1500
 SHARDS_PER_NODE = 4
-#: Sampled vectors for each cluster centre.
-SAMPLE_PER_SHARD = 40
+#: Sampled vectors for the first level of cluster centres, and for each group of the second.
+LEVEL_SAMPLE = 10_000
+#: Up to this many centres are fitted in one level.
+ONE_LEVEL = 64
+#: Least cosine of a core node to its centre.
+CORE = 0.7071
 CANDIDATES = 48
 FAR = 8
 SLACK = 1.2
 _BLOCK = 256
+NOWHERE = np.iinfo(np.int64).min
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -92,6 +106,37 @@ def prune(x: np.ndarray, candidates: int = CANDIDATES) -> tuple[np.ndarray, np.n
     return np.concatenate(sources), np.concatenate(targets)
 
 
+def fit_centres(nodes: DataFrame, number: int, count: int) -> np.ndarray:
+    """About ``count`` cluster centres of the ``number`` vectors in column v."""
+    top = 1 if count <= ONE_LEVEL else math.ceil(math.sqrt(count))
+    ranked = nodes.select("v", F.xxhash64("v").alias("h"))
+    first = None
+    if top > 1:
+        sample = ranked.orderBy("h").limit(LEVEL_SAMPLE)
+        scaled = F.expr("transform(v, x -> x / array_max(transform(v, y -> abs(y))))")
+        means = KMeans(k=top, seed=3, maxIter=10, initMode="random", distanceMeasure="cosine")
+        first = np.array(means.fit(sample.select(array_to_vector(scaled).alias("features"))).clusterCenters())
+    share = min(1.0, 1.5 * LEVEL_SAMPLE * top / max(number, 1))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                group = np.zeros(batch.num_rows, np.int64) if first is None else (matrix(batch.column("v")) @ first.T).argmax(axis=1)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(group)], ["v", "h", "top"])
+
+    chosen = ranked.where(F.pmod(F.xxhash64("h"), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
+    chosen = chosen.mapInArrow(split, "v array<double>, h long, top long")
+    expected = max(number * share, 1)
+
+    def fit(group: pa.Table) -> pa.Table:
+        part = group.take(np.argsort(group.column("h").to_numpy())[:LEVEL_SAMPLE])
+        found = centres(matrix(part.column("v")), max(1, math.ceil(count * min(1, group.num_rows / expected))))
+        return pa.table({"centre": pa.array(found.tolist(), pa.list_(pa.float64()))})
+
+    fitted = chosen.groupBy("top").applyInArrow(fit, "centre array<double>").toArrow()
+    return matrix(fitted.column("centre"))
+
+
 class Graph:
     """Nodes with their vectors and adjacency lists, edges taken in both directions."""
 
@@ -168,9 +213,8 @@ def near_vector_groups(rows: DataFrame, cosine: float = COSINE) -> DataFrame:
     number = nodes.count()
     shards = max(1, -(-number * SHARDS_PER_NODE // (2 * SHARD_NODES)))
     width = nodes.agg(F.max(F.size("v"))).first()[0]
-    sample = nodes.where(F.size("v") == width).orderBy(F.xxhash64("v")).limit(SAMPLE_PER_SHARD * shards).select("v").toArrow()
     middle = rows.sparkSession.sparkContext.broadcast(
-        centres(matrix(sample.column("v")), shards) if number else np.zeros((1, 1))
+        fit_centres(nodes.where(F.size("v") == width), number, shards) if number else np.zeros((1, 1))
     )
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,12 +226,15 @@ def near_vector_groups(rows: DataFrame, cosine: float = COSINE) -> DataFrame:
                     near = matrix(part.column("v")) @ middle.value.T
                     k = min(SHARDS_PER_NODE, near.shape[1])
                     home = np.sort(np.argpartition(-near, k - 1, axis=1)[:, :k], axis=1)
+                    close = near.max(axis=1)
+                    core = np.where(close >= CORE, near.argmax(axis=1), NOWHERE)
                 else:
                     home = np.full((part.num_rows, 1), -int(n))
+                    close, core = np.zeros(part.num_rows), np.full(part.num_rows, NOWHERE)
                 lists = pa.ListArray.from_arrays(np.arange(0, home.size + 1, home.shape[1], dtype=np.int32), home.ravel())
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "shards"])
+                yield pa.RecordBatch.from_arrays([*part.columns, lists, pa.array(core), pa.array(close)], [*part.schema.names, "shards", "core", "close"])
 
-    dealt = nodes.drop("lowest").mapInArrow(deal, "v array<double>, copies long, node long, shards array<long>")
+    dealt = nodes.drop("lowest").mapInArrow(deal, "v array<double>, copies long, node long, shards array<long>, core long, close double")
     dealt = scratch.write(dealt.withColumn("shard", F.explode("shards")))
 
     def build(group: pa.Table) -> pa.Table:
@@ -207,7 +254,7 @@ def near_vector_groups(rows: DataFrame, cosine: float = COSINE) -> DataFrame:
         source, target = np.repeat(np.arange(len(node)), count), near.flatten().to_numpy()
         place = order[np.minimum(np.searchsorted(node[order], target), len(node) - 1)]
         here = node[place] == target
-        x = matrix(group.column("v"))
+        x, core = matrix(group.column("v")), group.column("core").to_numpy()
         homes = group.column("shards").combine_chunks().flatten().to_numpy().reshape(len(node), -1)
         shard, links, parent = group.column("shard")[0].as_py(), np.zeros(len(node), np.int64), np.arange(len(node))
         for a, b in Graph(x, source[here], place[here]).within(x, cosine, np.arange(len(node))):
@@ -217,11 +264,60 @@ def near_vector_groups(rows: DataFrame, cosine: float = COSINE) -> DataFrame:
             for k in range(homes.shape[1]):
                 shared = (homes[b] == homes[a, k][:, None]).any(axis=1)
                 first = np.where(shared, np.minimum(first, homes[a, k]), first)
-            use = (a != b) & (first == shard)
+            use = (a != b) & (np.where(core[b] == NOWHERE, first, core[b]) == shard)
             links += np.bincount(a[use], copies[b[use]], len(node)).astype(np.int64)
         return pa.table({"node": node, "links": links, "root": node[parent]})
 
-    found = scratch.write(searched.groupBy("shard").applyInArrow(search, "node long, links long, root long"))
+    cores = dealt.where("core = shard")
+    # One number for each shard: how near a partner's vector must come to its centre.
+    reach = np.full(len(middle.value), 2.0)
+    for r in cores.groupBy("shard").agg(F.min("close").alias("close")).collect():
+        reach[r.shard] = math.cos(min(math.pi, math.acos(min(r.close, 1.0)) + math.acos(cosine))) - 1e-6
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x, node = matrix(batch.column("v")), batch.column("node").to_numpy()
+            allowed = x @ middle.value.T >= reach
+            homes = batch.column("shards").flatten().to_numpy().reshape(len(x), -1)
+            np.put_along_axis(allowed, homes, False, axis=1)
+            for shard in np.flatnonzero(allowed.any(axis=0)):
+                guest = allowed[:, shard]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([shard]), pa.array([node[guest].tobytes()]), pa.array([x[guest].tobytes()])], ["shard", "guest", "q"]
+                )
+
+    def pack(group: pa.Table) -> pa.Table:
+        node, copies = group.column("node").to_numpy(), group.column("copies").to_numpy()
+        x = matrix(group.column("v"))
+        return pa.table({"shard": group.column("shard")[:1], "node": [node.tobytes()], "copies": [copies.tobytes()], "x": [x.tobytes()]})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                node, guest, copies = (np.frombuffer(row[c], np.int64) for c in ("node", "guest", "copies"))
+                x, q = (np.frombuffer(row[c]).reshape(-1, middle.value.shape[1]) for c in ("x", "q"))
+                names, links = np.concatenate([node, guest]), np.zeros(len(node) + len(guest), np.int64)
+                parent = np.arange(len(names))
+                for low in range(0, len(q), _BLOCK):
+                    hits = q[low : low + _BLOCK] @ x.T >= cosine
+                    links[len(node) + low : len(node) + low + len(hits)] = hits @ copies
+                    order = np.argsort(parent[: len(node)], kind="stable")
+                    roots, start = np.unique(parent[order], return_index=True)
+                    a, b = np.nonzero(np.logical_or.reduceat(hits[:, order], start, axis=1))
+                    _merge(parent, a + len(node) + low, roots[b])
+                told = (links > 0) | (parent != np.arange(len(names)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names[told]), pa.array(links[told]), pa.array(names[parent][told])], ["node", "links", "root"]
+                )
+
+    once = dealt.where(f"shard = shards[0] and size(v) = {width or 0}").select("v", "node", "shards")
+    guests = once.mapInArrow(visit, "shard long, guest binary, q binary")
+    packed = cores.groupBy("shard").applyInArrow(pack, "shard long, node binary, copies binary, x binary")
+    outcome = "node long, links long, root long"
+    visited = guests.join(packed, "shard").mapInArrow(compare, outcome)
+    found = scratch.write(searched.groupBy("shard").applyInArrow(search, outcome).unionByName(visited))
     groups = connected_components(scratch, found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     placed = (
         nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")

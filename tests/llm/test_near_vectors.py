@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from posrisk.llm.near_vectors import Graph, near_vector_groups, prune, recall
+from posrisk.llm import near_vectors
+from posrisk.llm.near_vectors import Graph, fit_centres, near_vector_groups, prune, recall
 
 
 def all_pairs(rows):
@@ -53,3 +54,25 @@ def test_range_search_in_the_graph(own):
         found[a, b] = True
     want = x @ x.T >= 0.97
     assert not (found & ~want).any() and found.sum() >= (0.98 if own else 0.5) * want.sum()
+
+
+def test_a_near_group_larger_than_the_shards_of_a_node(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "SHARD_NODES", 100)
+    rng = np.random.default_rng(2)
+    group = rng.normal(size=16) + rng.normal(size=(1500, 16)) * 0.1
+    rows = [(i, v.tolist()) for i, v in enumerate([*group, *rng.normal(size=(1000, 16))])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = near_vector_groups(frame).cache()
+    want = all_pairs(rows)
+    found = {r.vec_id: r for r in got.collect()}
+    assert all(r.n_links <= want[i][0] for i, r in found.items())
+    assert np.mean([found[i].component_id == c for i, (_, c) in want.items()]) > 0.97
+    assert recall(frame, got, every=5) >= 0.97
+
+
+def test_centres_in_two_levels(spark):
+    rng = np.random.default_rng(3)
+    x = np.repeat(rng.normal(size=(40, 16)), 50, axis=0) + rng.normal(size=(2000, 16)) * 0.05
+    found = fit_centres(spark.createDataFrame([(v.tolist(),) for v in x], "v array<double>"), 2000, 100)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    assert 100 <= len(found) <= 111 and np.mean((x @ found.T).max(axis=1) > 0.9) > 0.9
