@@ -74,8 +74,7 @@ def _term_counter(above: int, upto: int, alive: np.ndarray | None) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            group = batch.column("source_key").to_numpy().view(np.uint64)
-            language = batch.column("lang_key").to_numpy().view(np.uint64)
+            language, source = (batch.column(c).to_numpy().view(np.uint64) for c in ("lang", "source"))
             for chunk in chunks(batch.column("text"), CHUNK_BYTES):
                 found = words(chunk, _LETTERS)
                 use = np.flatnonzero(found.end - found.start > above)
@@ -87,13 +86,12 @@ def _term_counter(above: int, upto: int, alive: np.ndarray | None) -> Callable:
                     kept = (alive[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
                     start, end, doc, use = start[kept], end[kept], doc[kept], use[kept]
                 whole = end - start <= upto
-                first, uses, docs = _count(mix(found.hash[use[whole]] + group[doc[whole]]), doc[whole])
+                first, uses, docs = _count(mix(found.hash[use[whole]] + source[doc[whole]]), doc[whole])
                 at = np.flatnonzero(whole)[first]
-                rows = pa.array(doc[at])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("lang").take(rows),
-                        batch.column("source").take(rows),
+                        pa.array(language[doc[at]].view(np.int64)),
+                        pa.array(source[doc[at]].view(np.int64)),
                         _spans(data, start[at], end[at]),
                         pa.nulls(len(at), pa.int64()),
                         pa.array(uses),
@@ -104,9 +102,10 @@ def _term_counter(above: int, upto: int, alive: np.ndarray | None) -> Callable:
                 start, doc = start[~whole], doc[~whole]
                 key = mix(span_hashes(sums, start, start + upto) + language[doc])
                 first, uses, docs = _count(key, doc)
-                none = pa.nulls(len(first), pa.string())
+                none = pa.nulls(len(first), pa.int64())
+                prefix = pa.array(key[first].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [none, none, none, pa.array(key[first].view(np.int64)), pa.array(uses), pa.array(docs)],
+                    [none, none, none.cast(pa.string()), prefix, pa.array(uses), pa.array(docs)],
                     ["lang", "source", "term", "prefix", "uses", "docs"],
                 )
 
@@ -133,17 +132,15 @@ def _bitmap(prefixes: DataFrame) -> np.ndarray | None:
 def frequent_terms(scratch: Scratch, docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """Uses of every term that stands in at least ``least`` documents of its language.
 
-    ``docs`` has ``lang``, ``source`` and ``text`` without nulls in the first two.  Returns
-    ``lang``, ``source``, ``term``, ``uses`` there and ``lang_uses`` in the whole language.
+    ``docs`` has ``text`` and the 64-bit keys ``lang`` and ``source``; a source in two languages
+    has two keys.  Returns ``lang``, ``source``, ``term``, its ``uses`` there and its
+    ``lang_uses`` in the whole language.
     """
-    keyed = docs.select(
-        "lang", "source", "text", F.xxhash64("lang").alias("lang_key"), F.xxhash64("lang", "source").alias("source_key")
-    )
-    schema = "lang string, source string, term string, prefix long, uses long, docs long"
+    schema = "lang long, source long, term string, prefix long, uses long, docs long"
     whole, above, upto, alive = None, 0, FIRST_PREFIX, None
     while whole is None or alive is not None:
         counted = scratch.write(
-            keyed.mapInArrow(_term_counter(above, upto, alive), schema)
+            docs.mapInArrow(_term_counter(above, upto, alive), schema)
             .groupBy("lang", "source", "term", "prefix")
             .agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs"))
         )
@@ -192,22 +189,24 @@ def audit_sources(
     source uses more than its language does.
     """
     scratch = Scratch(docs.sparkSession)
-    filled = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))))
-    cells = frequent_terms(scratch, filled, least)
+    filled = docs.select(
+        F.coalesce(F.col(lang), F.lit("")).alias("lang_name"), F.coalesce(F.col(source), F.lit("")).alias("name"), F.col(text).alias("text")
+    ).withColumns({"lang": F.xxhash64("lang_name"), "source": F.xxhash64("lang_name", "name")})
+    cells = frequent_terms(scratch, filled.select("lang", "source", "text"), least)
     languages = (
         cells.select("lang", "term", "lang_uses").distinct().groupBy("lang")
         .agg(F.count("*").alias("vocabulary"), F.sum("lang_uses").alias("lang_total"))
     )
-    used = cells.groupBy("lang", "source").agg(F.count("*").alias("terms"), F.sum("uses").alias("total"))
+    used = cells.groupBy("source").agg(F.count("*").alias("terms"), F.sum("uses").alias("total"))
     groups = scratch.write(
-        filled.select("lang", "source").distinct()
+        filled.drop("text").distinct()
         .join(languages, "lang", "left")
-        .join(used, ["lang", "source"], "left")
+        .join(used, "source", "left")
         .na.fill(0)
         .withColumn("unused", _share(F.lit(0), "total", "vocabulary"))
     )
     shares = scratch.write(
-        cells.join(groups.drop("terms", "unused"), ["lang", "source"]).select(
+        cells.join(groups.select("source", "total", "vocabulary", "lang_total"), "source").select(
             "lang",
             "source",
             "term",
@@ -218,19 +217,24 @@ def audit_sources(
 
     one = groups.select("lang", "source", "vocabulary", F.col("terms").alias("terms_p"), F.col("unused").alias("unused_p"))
     other = groups.select("lang", F.col("source").alias("item"), F.col("terms").alias("terms_q"), F.col("unused").alias("unused_q"))
-    different = F.col("source") != F.col("item")
-    times = F.col("vocabulary") - F.col("terms_p") - F.col("terms_q")
     levels = scratch.write(shares.groupBy("lang", "source", "p").agg(F.count("*").alias("n")))
     theirs = levels.select("lang", F.col("source").alias("item"), F.col("p").alias("q"), "n")
-    both = shares.drop("q").join(shares.select("lang", "term", F.col("source").alias("item"), F.col("p").alias("q")), ["lang", "term"])
-    both = both.where(different).groupBy("lang", "source", "item", "p", "q").agg(F.count("*").alias("n"))
-    both = both.join(one, ["lang", "source"]).join(other, ["lang", "item"])
+    # Each two sources meet once per term that both use; the counts then serve both directions.
+    partner = shares.select("lang", "term", F.col("source").alias("item"), F.col("p").alias("q"))
+    half = (
+        shares.drop("q").join(partner, ["lang", "term"]).where("source < item")
+        .groupBy("source", "item", "p", "q").agg(F.count("*").alias("n"))
+    )
+    half = scratch.write(half)
+    both = half.unionByName(half.select(F.col("item").alias("source"), F.col("source").alias("item"), F.col("q").alias("p"), F.col("p").alias("q"), "n"))
     # Every term counts as unused by both at first; the other rows correct that where it is used.
     parts = [
-        one.join(other, "lang").withColumn("value", times * _departure("unused_p", "unused_q")),
+        one.join(other, "lang").withColumn(
+            "value", (F.col("vocabulary") - F.col("terms_p") - F.col("terms_q")) * _departure("unused_p", "unused_q")
+        ),
         levels.join(other, "lang").withColumn("value", F.col("n") * _departure("p", "unused_q")),
         theirs.join(one, "lang").withColumn("value", F.col("n") * _departure("unused_p", "q")),
-        both.withColumn(
+        both.join(one, "source").join(other.drop("lang"), "item").withColumn(
             "value",
             F.col("n")
             * (
@@ -243,18 +247,19 @@ def audit_sources(
     ]
     pairs = None
     for part in parts:
-        rows = part.where(different).select("lang", "source", "item", "value")
+        rows = part.where("source != item").select("source", "item", "value")
         pairs = rows if pairs is None else pairs.unionByName(rows)
-    pairs = pairs.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
-    terms = shares.where("p > q").select("lang", "source", F.col("term").alias("item"), _departure("p", "q").alias("value"))
-
-    best = Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "item")
-    ranked = [rows.withColumn("rank", F.row_number().over(best)) for rows in (pairs, terms)]
-    named = [
-        ranked[0].withColumn("part", F.lit("pair")),
-        ranked[1].where(F.col("rank") <= most_terms).withColumn("part", F.lit("term")),
-    ]
-    return named[0].unionByName(named[1]).select("lang", "source", "part", "item", "value", "rank")
+    names = groups.select(F.col("source").alias("item"), F.col("name").alias("item_name"))
+    pairs = pairs.groupBy("source", "item").agg(F.sum("value").alias("value")).join(names, "item")
+    terms = shares.where("p > q").select("source", F.col("term").alias("item_name"), _departure("p", "q").alias("value"))
+
+    best = F.row_number().over(Window.partitionBy("source").orderBy(F.col("value").desc(), "item_name"))
+    ranked = pairs.drop("item").withColumns({"rank": best, "part": F.lit("pair")}).unionByName(
+        terms.withColumn("rank", best).where(F.col("rank") <= most_terms).withColumn("part", F.lit("term"))
+    )
+    return ranked.join(groups.select("source", "lang_name", "name"), "source").select(
+        F.col("lang_name").alias("lang"), F.col("name").alias("source"), "part", F.col("item_name").alias("item"), "value", "rank"
+    )
 
 
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
