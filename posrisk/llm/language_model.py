@@ -32,7 +32,7 @@ from posrisk.llm.tables import (
     corpus_totals,
     map_chunks,
     totals_array,
-    with_totals,
+    totals_by_chunk,
 )
 from posrisk.llm.textarrays import chunks, mix, words
 from posrisk.llm.toxicity import fold
@@ -93,6 +93,7 @@ def score_documents(docs: DataFrame, train: str, key: str = "doc_id", text: str
     table = chunk_table(
         scratch,
         docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), F.coalesce(train, F.lit(False)).alias("train")),
+        bucketed=True,
     )
 
     def trained(rows: pa.Table, doc: np.ndarray) -> np.ndarray:
@@ -104,8 +105,8 @@ def score_documents(docs: DataFrame, train: str, key: str = "doc_id", text: str
         return distinct, np.bincount(used, minlength=len(distinct))
 
     totals = corpus_totals(table, send, bucket_count(table, CHUNK_TEXT_BYTES // 8))
-    counted = scratch.write(with_totals(table, totals, "totals"))
-    scratch.drop(table)
+    # Both tables lie in buckets of their chunk, so the texts stay where they are in either pass below.
+    counted = table.join(scratch.write_buckets(totals_by_chunk(totals, "totals"), "chunk").hint("shuffle_hash"), "chunk", "left")
 
     def seen(place: np.ndarray, pieces: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Training counts of each token, of its pair, and of the token before it.
@@ -155,7 +156,7 @@ def score_documents(docs: DataFrame, train: str, key: str = "doc_id", text: str
         p = by_pair * pair / np.maximum(before, 1) + mixed[:, 1] * word / max(total, 1) + mixed[:, 2] / (vocabulary + 1)
         # Without a known context, or without any counts, the other estimates take the missing weight.
         p /= by_pair + (mixed[:, 1] if total else 0.0) + mixed[:, 2]
-        base = np.log10((word + 1) / ((total + 1) * (vocabulary + 1)))
+        base = np.log10((word + 1) / (total + vocabulary + 1))
         yield pa.RecordBatch.from_arrays(
             [
                 rows.column("doc_id").chunk(0),
@@ -169,11 +170,14 @@ def score_documents(docs: DataFrame, train: str, key: str = "doc_id", text: str
         )
 
     kind = docs.schema[key].dataType.simpleString()
-    return map_chunks(
+    scored = map_chunks(
         counted,
         rate,
         f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
+    scored = scratch.write(scored)
+    scratch.forget()
+    return scored
 
 
 def document_scores(spark, folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ from posrisk.llm.textarrays import chunks, lower, mix, prefix_hashes, span_hashe
 LEAST_DOCUMENTS = 3
 MOST_TERMS = 200
 FIRST_PREFIX, LONGER = 8, 4
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: Bits of the prefix bitmap: 8 MB.
 PREFIX_BITS = 26
 

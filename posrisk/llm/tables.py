@@ -29,6 +29,7 @@ class Scratch:
         self.spark = spark
         self.root = work_path(spark, "llm")
         self._count = 0
+        self._named: list[str] = []
 
     def write(self, frame: DataFrame) -> DataFrame:
         """Write the rows and return the written table."""
@@ -39,17 +40,37 @@ class Scratch:
         out._scratch_path = path
         return out
 
+    def write_buckets(self, frame: DataFrame, key: str) -> DataFrame:
+        """Write the rows in buckets of ``key``: two such tables join on it without a shuffle.
+
+        Buckets need a name in the catalog; ``forget`` removes the names.
+        """
+        self._count += 1
+        name = f"buckets_{self.root.rsplit('/', 1)[1]}_{self._count}"
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        path = f"{self.root}/{self._count}"
+        frame.write.bucketBy(buckets, key).option("path", path).option("compression", "zstd").saveAsTable(name)
+        self._named.append(name)
+        return self.spark.table(name)
+
+    def forget(self) -> None:
+        """Take the names of this object's bucketed tables out of the catalog; the files stay."""
+        for name in self._named:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._named = []
+
     def drop(self, table: DataFrame) -> None:
         """Remove a table that ``write`` of this object made and no later step reads."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(table._scratch_path)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def chunk_table(scratch: Scratch, docs: DataFrame, text: str = "text") -> DataFrame:
+def chunk_table(scratch: Scratch, docs: DataFrame, text: str = "text", bucketed: bool = False) -> DataFrame:
     """Write the rows of ``docs`` as (chunk, payload): a few megabytes of text each, all columns kept.
 
     Chunk numbers follow the order of the rows.  Later passes address a chunk
     by its number, which stays the same because the table is written once.
+    With ``bucketed`` other tables can be joined to it without moving the texts.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +88,8 @@ def chunk_table(scratch: Scratch, docs: DataFrame, text: str = "text") -> DataFr
                 )
                 number += 1
 
-    return scratch.write(docs.mapInArrow(pack, "chunk long, payload binary"))
+    packed = docs.mapInArrow(pack, "chunk long, payload binary")
+    return scratch.write_buckets(packed, "chunk") if bucketed else scratch.write(packed)
 
 
 def unpack(payload: pa.Scalar) -> pa.Table:
@@ -158,12 +180,16 @@ def corpus_totals(
 FIRST_BIT = 1 << 31
 
 
-def with_totals(table: DataFrame, totals: DataFrame, name: str) -> DataFrame:
-    """Attach to each chunk its totals, as an array of per-bucket pieces in key order."""
-    pieces = totals.groupBy("chunk").agg(
+def totals_by_chunk(totals: DataFrame, name: str) -> DataFrame:
+    """The totals of each chunk in one row, as an array of per-bucket pieces in key order."""
+    return totals.groupBy("chunk").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("bucket", "totals"))), lambda x: x["totals"]).alias(name)
     )
-    return table.join(pieces, "chunk", "left")
+
+
+def with_totals(table: DataFrame, totals: DataFrame, name: str) -> DataFrame:
+    """Attach to each chunk its totals, as an array of per-bucket pieces in key order."""
+    return table.join(totals_by_chunk(totals, name), "chunk", "left")
 
 
 def totals_array(pieces: pa.Scalar) -> np.ndarray:
