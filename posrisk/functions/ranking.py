@@ -40,6 +40,8 @@ def ranked_positions(
 
     With ``partition_by`` the position restarts at 1 in every group (the
     groups lead the sort key, so each group is a contiguous run of ranges).
+    Groups are meant to be few, such as classes or models: their starts are
+    broadcast.
     Ties in ``order`` get distinct, arbitrary positions; callers that need
     a deterministic answer end ``order`` with a unique key.  Callers whose
     answer does not depend on the order among ties (medians, mid-ranks) set
@@ -70,8 +72,9 @@ def ranked_positions(
     pos = numbered.join(F.broadcast(offsets), pid).withColumn(out, F.col("_offset") + local + 1)
     pos = pos.drop(mid, pid, "_offset")
     if partition_by:
+        # One row per group: classes, columns or models, not keys.
         starts = pos.groupBy(*partition_by).agg(F.min(out).alias("_group_start"))
-        pos = pos.join(starts, list(partition_by)).withColumn(
+        pos = pos.join(F.broadcast(starts), list(partition_by)).withColumn(
             out, F.col(out) - F.col("_group_start") + 1
         ).drop("_group_start")
     return pos

@@ -6,9 +6,9 @@ one small final merge) returned as a one-row or few-row DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -47,6 +47,27 @@ def null_profile(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
+def cell_profile(cells: DataFrame, name: str, missing: Callable[[Column], Column]) -> DataFrame:
+    """Width, rows and missing cells of a file read as text: one row per column, in file order.
+
+    ``missing`` tells which cells count as missing.  One pass and one
+    aggregate over all columns, whatever columns the file has.
+    """
+    cols = cells.columns
+    one = cells.agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(missing(F.col(f"`{c}`"))).alias(f"_m{i}") for i, c in enumerate(cols)]
+    )
+    named = F.array(
+        *[
+            F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), F.col(f"_m{i}").alias("missing_cells"))
+            for i, c in enumerate(cols)
+        ]
+    )
+    return one.select("rows", F.inline(named)).select(
+        F.lit(name).alias("file_name"), "column_name", "position", F.lit(len(cols)).alias("file_columns"), "rows", "missing_cells"
+    )
+
+
 def missing_cells(df: DataFrame) -> DataFrame:
     """Total missing cells over every column of ``df``, in one row."""
     total = None

@@ -12,7 +12,9 @@ from posrisk.sources.tables import (
     APPLICATIONS,
     INTAKE,
     POS_BALANCE,
+    is_missing,
     read_applications,
+    read_csv_cells,
     read_intake,
     read_pos_balance,
 )
@@ -65,6 +67,18 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def csv_profile(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Width, rows and missing cells of CSV files as they are stored, unknown columns included.
+
+    ``files`` gives the path of each file (or folder of part files) by name.
+    """
+    out = None
+    for name, path in files.items():
+        part = P.cell_profile(read_csv_cells(spark, path), name, is_missing)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def history_flag_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.flag_share(modelling_table_of(spark, data_dir))
 

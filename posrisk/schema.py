@@ -16,6 +16,7 @@ DPD = "SK_DPD"
 DPD_DEF = "SK_DPD_DEF"
 STATUS = "NAME_CONTRACT_STATUS"
 REPORTED_AT = "REPORTED_AT"
+APPLIED_AT = "APPLIED_AT"
 HISTORY_FLAG = "HAS_POS_HISTORY"
 SCORE = "BNPL_PROPENSITY_SCORE"
 SPLIT_FLAG = "IS_TEST"
@@ -126,6 +127,10 @@ INTAKE_SCHEMA = T.StructType(
     ]
 )
 
+DATES_SCHEMA = T.StructType(
+    [T.StructField("SK_ID_CURR", T.LongType()), T.StructField("APPLIED_AT", T.TimestampType())]
+)
+
 HISTORY_FEATURE_SCHEMA = T.StructType(
     [T.StructField(KEY, T.LongType())]
     + [
