@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from posrisk.functions.columns import utc_day
 from posrisk.functions.stats import exact_medians, pearson_matrix
-from posrisk.schema import ENHANCED_FEATURES, HISTORY_FLAG, KEY, LABEL, SCORE
+from posrisk.operators.modelling import distinct_applications, enrich
+from posrisk.schema import APPLIED_AT, ENHANCED_FEATURES, HISTORY_FEATURES, HISTORY_FLAG, KEY, LABEL, SCORE
 
 
 def rate_by(
@@ -40,6 +42,22 @@ def rate_by(
     return out
 
 
+def cohort_means(apps: DataFrame, features: DataFrame, dates: DataFrame) -> DataFrame:
+    """Applications, default rate and mean of each history feature per calendar month (UTC) of application.
+
+    Applications without a known date form one row with a NULL month; dates
+    of unknown applications are ignored.
+    """
+    month = F.trunc(utc_day(F.col(APPLIED_AT)), "month").alias("application_month")
+    known = dates.where(F.col(APPLIED_AT).isNotNull()).dropDuplicates([KEY]).select(KEY, month)
+    rows = enrich(distinct_applications(apps), features).join(known, KEY, "left")
+    return rows.groupBy("application_month").agg(
+        F.count(F.lit(1)).alias("Sample_Size"),
+        (F.avg(LABEL) * F.lit(100.0)).alias("Default_Rate"),
+        *[F.avg(c).alias(f"mean_{c}") for c in HISTORY_FEATURES],
+    )
+
+
 def default_rate_by_loan_count(df: DataFrame, min_count: int = 100, limit: int = 10) -> DataFrame:
     return rate_by(df, "POS_LOAN_COUNT", min_count=min_count, limit=limit)
 

@@ -32,7 +32,7 @@ def canonical(rows, digits: int = 6):
     return sorted(out, key=lambda t: tuple(str(x) for x in t))
 
 
-def duck(data_dir: str, sql: str, tables=("loan_applications", "pos_cash_balance", "application_intake")):
+def duck(data_dir: str, sql: str, tables=("loan_applications", "pos_cash_balance", "application_intake", "application_dates")):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for t in tables:
