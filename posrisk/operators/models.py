@@ -8,9 +8,11 @@ The three families match the study's settings:
 * decision tree and random forest: MLlib regressors on the 0/1 label.  The
   variance criterion on a 0/1 label ranks splits like Gini, and regressor
   leaves keep their own default rate (the classifier merges sibling leaves
-  that predict the same class).  MLlib bounds child size, not parent size,
-  so a node needs ``min_split // 2`` rows in each child.  The forest tries
-  floor(sqrt(p)) features per split and averages tree outputs.
+  that predict the same class).  A node needs ``min_split`` rows to be split.
+  MLlib has no such limit, so trees are grown without one and cut back: each
+  split is chosen from the rows of its own node, so what remains is the tree
+  that the limit would have given.  The forest tries floor(sqrt(p)) features
+  per split and averages tree outputs.
 
 Fits are distributed jobs; only model parameters reach the driver.
 """
@@ -30,15 +32,16 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posrisk.schema import KEY, LABEL
+from posrisk.session import work_path
 
 MODEL_FAMILIES = ("Logistic", "DecisionTree", "RandomForest")
 VECTOR = "_features"
 
-#: Partitions of the training rows in every fit; for very large training sets pass more.
+#: Partitions of the training rows in tree and forest fits; for very large training sets pass more.
 FIT_PARTITIONS = 16
 
 
@@ -79,9 +82,17 @@ def assemble(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def training_frame(
-    train: DataFrame, cols: Sequence[str], label: str, weight: str, key: str = KEY, partitions: int = FIT_PARTITIONS
+    train: DataFrame, cols: Sequence[str], label: str, weight: str, key: str = KEY, partitions: int | None = FIT_PARTITIONS
 ) -> DataFrame:
-    """Feature vector, label and weight, laid out deterministically for fitting.
+    """Feature vector, label and weight, laid out for fitting (as they are, without ``partitions``)."""
+    data = assemble(train, cols).select(
+        key, VECTOR, F.col(label).cast("double").alias("_y"), F.col(weight).cast("double").alias("_w")
+    )
+    return (data if partitions is None else lay_out(data, key, partitions)).drop(key)
+
+
+def lay_out(rows: DataFrame, key: str = KEY, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """The rows in an order and partitioning that depend on their keys alone.
 
     MLlib draws bootstrap samples per partition in partition order, so the
     rows are hash-partitioned into ``partitions`` parts and sorted by key: the
@@ -89,10 +100,47 @@ def training_frame(
     settings and however the input files were written.  Another number of
     partitions draws other samples.
     """
-    data = assemble(train, cols).select(
-        key, VECTOR, F.col(label).cast("double").alias("_y"), F.col(weight).cast("double").alias("_w")
-    )
-    return data.repartition(partitions, key).sortWithinPartitions(key).drop(key)
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
+
+
+def split_only_large(spark: SparkSession, model, min_split: int):
+    """The fitted tree or forest with every node of under ``min_split`` rows made a leaf.
+
+    Works on the model's saved form.  The nodes are a few thousand per tree
+    at most, whatever the number of training rows.
+    """
+    grown, cut = work_path(spark, "model"), work_path(spark, "model")
+    model.save(grown)
+    stored = spark.read.parquet(f"{grown}/data")
+    many = "nodeData" in stored.columns
+    trees: dict[int, dict[int, dict]] = {}
+    for row in stored.collect():
+        node = (row.nodeData if many else row).asDict(recursive=True)
+        trees.setdefault(row.treeID if many else 0, {})[node["id"]] = node
+    kept = []
+    for tree, nodes in trees.items():
+        count = 0
+
+        def keep(number: int) -> int:
+            """Number the node and those below it in the order in which the saved form lists them."""
+            nonlocal count
+            node, own = dict(nodes[number]), count
+            count += 1
+            if node["leftChild"] >= 0 and node["rawCount"] >= min_split:
+                node["leftChild"], node["rightChild"] = keep(node["leftChild"]), keep(node["rightChild"])
+            else:
+                leaf = {"featureIndex": -1, "leftCategoriesOrThreshold": [], "numCategories": -1}
+                node.update(leftChild=-1, rightChild=-1, gain=-1.0, split=leaf)
+            node["id"] = own
+            kept.append({"treeID": tree, "nodeData": node} if many else node)
+            return own
+
+        keep(0)
+    spark.read.text(f"{grown}/metadata").coalesce(1).write.text(f"{cut}/metadata")
+    if many:
+        spark.read.parquet(f"{grown}/treesMetadata").write.parquet(f"{cut}/treesMetadata")
+    spark.createDataFrame(kept, stored.schema).coalesce(1).write.parquet(f"{cut}/data")
+    return type(model).load(cut)
 
 
 def _newton_sums(data: DataFrame, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -126,10 +174,12 @@ def fit_logistic(
     max_iter: int = 100,
     tol: float = 1e-9,
     feature_set: str = "",
+    partitions: int | None = None,
 ) -> FittedModel:
     """Minimise c * summed weighted log-loss + |b|^2 / 2 until no coefficient moves by more than ``tol``.
 
-    A step that would raise the objective is halved.
+    A step that would raise the objective is halved.  The layout of the rows
+    does not matter, so ``partitions`` is there only to match the other fits.
     """
     data = train.select(*cols, F.col(label).cast("double").alias("_y"), F.col(weight).cast("double").alias("_w")).persist()
     penalty = np.append(np.full(len(cols), 1 / c), 0.0)
@@ -164,20 +214,21 @@ def fit_tree(
     max_bins: int = 256,
     seed: int = 42,
     feature_set: str = "",
+    partitions: int | None = FIT_PARTITIONS,
 ) -> FittedModel:
-    data = training_frame(train, cols, label, weight)
+    """One tree; with ``partitions`` None the rows are taken as ``lay_out`` left them."""
+    data = training_frame(train, cols, label, weight, partitions=partitions)
     tree = DecisionTreeRegressor(
         featuresCol=VECTOR,
         labelCol="_y",
         weightCol="_w",
         maxDepth=max_depth,
-        minInstancesPerNode=max(1, min_split // 2),
         maxBins=max_bins,
         seed=seed,
         maxMemoryInMB=256,
         cacheNodeIds=True,
     )
-    return FittedModel("DecisionTree", feature_set, tuple(cols), tree.fit(data))
+    return FittedModel("DecisionTree", feature_set, tuple(cols), split_only_large(train.sparkSession, tree.fit(data), min_split))
 
 
 def fit_forest(
@@ -191,8 +242,10 @@ def fit_forest(
     max_bins: int = 256,
     seed: int = 42,
     feature_set: str = "",
+    partitions: int | None = FIT_PARTITIONS,
 ) -> FittedModel:
-    data = training_frame(train, cols, label, weight)
+    """Averaged trees on bootstrap samples; with ``partitions`` None the rows are taken as ``lay_out`` left them."""
+    data = training_frame(train, cols, label, weight, partitions=partitions)
     per_split = max(1, int(math.isqrt(len(cols))))
     forest = RandomForestRegressor(
         featuresCol=VECTOR,
@@ -200,7 +253,6 @@ def fit_forest(
         weightCol="_w",
         numTrees=trees,
         maxDepth=max_depth,
-        minInstancesPerNode=max(1, min_split // 2),
         maxBins=max_bins,
         featureSubsetStrategy=str(per_split),
         subsamplingRate=1.0,
@@ -209,7 +261,7 @@ def fit_forest(
         maxMemoryInMB=256,
         cacheNodeIds=True,
     )
-    return FittedModel("RandomForest", feature_set, tuple(cols), forest.fit(data))
+    return FittedModel("RandomForest", feature_set, tuple(cols), split_only_large(train.sparkSession, forest.fit(data), min_split))
 
 
 FITTERS = {"Logistic": fit_logistic, "DecisionTree": fit_tree, "RandomForest": fit_forest}

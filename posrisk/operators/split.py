@@ -60,6 +60,18 @@ def stratified_split(
     return ranked.withColumn(SPLIT_FLAG, (F.col("_pos") <= test_quota).cast("int")).drop("_h", "_pos")
 
 
+def stratified_folds(
+    df: DataFrame, folds: int = 5, key: str = KEY, label: str = LABEL, seed: int = 42, out: str = "fold"
+) -> DataFrame:
+    """``df`` plus ``fold``, 0 to ``folds`` - 1, with class sizes at most one apart.
+
+    Rows are dealt in turn, class by class and in the seeded hash order of
+    the split, so folds depend neither on partitioning nor on row order.
+    """
+    ranked = ranked_positions(df.withColumn("_h", split_hash(key, seed)), [F.col(label), F.col("_h"), F.col(key)], "_pos")
+    return ranked.withColumn(out, F.pmod(F.col("_pos") - 1, F.lit(folds)).cast("int")).drop("_h", "_pos")
+
+
 def split_summary(split: DataFrame, label: str = LABEL) -> DataFrame:
     return split.groupBy(SPLIT_FLAG).agg(
         F.count(F.lit(1)).alias("rows"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posrisk.operators.metrics import class_metrics, confusion, roc_auc
-from posrisk.operators.models import FITTERS, MODEL_FAMILIES, FittedModel
+from posrisk.operators.models import FITTERS, MODEL_FAMILIES, FittedModel, lay_out
 from posrisk.operators.split import (
     balanced_class_weights,
     fit_standardizer,
@@ -30,36 +30,21 @@ from posrisk.sources.tables import APPLICATIONS, POS_BALANCE, input_signature
 _STUDIES: dict[tuple, "Study"] = {}
 
 
-class Study:
-    def __init__(self, spark: SparkSession, data_dir: str, seed: int = 42, test_size: float = 0.2):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.seed = seed
-        self.test_size = test_size
-        self._models: dict[tuple[str, str], FittedModel] = {}
+class Comparison:
+    """The six models fitted on the training rows of a split and tested on the others.
 
-    @classmethod
-    def of(cls, spark: SparkSession, data_dir: str, seed: int = 42, test_size: float = 0.2) -> "Study":
-        """The study of these inputs in this Spark application, built once and then shared.
+    ``split`` has the key, the label, the 20 features and ``IS_TEST``.  Weights
+    and standardisation come from the training rows alone.  The training rows
+    are laid out once for all tree and forest fits; with ``laid_out`` the rows
+    of ``split`` already are, and stay so.
+    """
 
-        The key includes every input file's size and modification time, so
-        new or rewritten inputs start a new study.
-        """
-        sig = input_signature(spark, data_dir, APPLICATIONS, POS_BALANCE)
-        key = (spark.sparkContext.applicationId, data_dir, sig, seed, test_size)
-        if key not in _STUDIES:
-            _STUDIES[key] = cls(spark, data_dir, seed, test_size)
-        return _STUDIES[key]
-
-    @cached_property
-    def modelling(self) -> DataFrame:
-        return modelling_table_of(self.spark, self.data_dir)
-
-    @cached_property
-    def split(self) -> DataFrame:
-        """The modelling table with ``IS_TEST``, written once."""
-        split = stratified_split(self.modelling, KEY, LABEL, self.test_size, self.seed)
-        return materialize(self.spark, split, "split")
+    def __init__(self, spark: SparkSession, split: DataFrame | None = None, laid_out: bool = False):
+        self.spark = spark
+        self.laid_out = laid_out
+        self._models: dict[tuple[str, str], FittedModel] = {}
+        if split is not None:
+            self.split = split
 
     @cached_property
     def train(self) -> DataFrame:
@@ -79,15 +64,20 @@ class Study:
         std = standardize(self.split, self.standardizer, ENHANCED_FEATURES)
         weighted = with_weights(std, self.weights, LABEL)
         cols = [KEY, LABEL, SPLIT_FLAG, "weight", *ENHANCED_FEATURES]
-        return materialize(self.spark, weighted.select(*cols), "model_input")
+        rows = weighted.select(*cols)
+        return rows if self.laid_out else materialize(self.spark, rows, "model_input")
+
+    @cached_property
+    def training(self) -> DataFrame:
+        """Training rows of the matrix, laid out for every fit and kept in memory or on disk."""
+        rows = self.matrix.where(F.col(SPLIT_FLAG) == 0)
+        return (rows if self.laid_out else lay_out(rows)).persist()
 
     def model(self, family: str, feature_set: str) -> FittedModel:
         key = (family, feature_set)
         if key not in self._models:
-            train = self.matrix.where(F.col(SPLIT_FLAG) == 0)
-            fitter = FITTERS[family]
-            self._models[key] = fitter(
-                train, FEATURE_SETS[feature_set], LABEL, "weight", feature_set=feature_set
+            self._models[key] = FITTERS[family](
+                self.training, FEATURE_SETS[feature_set], LABEL, "weight", feature_set=feature_set, partitions=None
             )
         return self._models[key]
 
@@ -125,3 +115,36 @@ class Study:
         metrics = class_metrics(confusion(preds, LABEL, "predicted", by))
         auc = roc_auc(preds, LABEL, "probability", by).select(*by, "auc")
         return metrics.join(auc, by, "left")
+
+
+class Study(Comparison):
+    """The comparison on the modelling table of a folder, split 80/20."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, seed: int = 42, test_size: float = 0.2):
+        super().__init__(spark)
+        self.data_dir = data_dir
+        self.seed = seed
+        self.test_size = test_size
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, seed: int = 42, test_size: float = 0.2) -> "Study":
+        """The study of these inputs in this Spark application, built once and then shared.
+
+        The key includes every input file's size and modification time, so
+        new or rewritten inputs start a new study.
+        """
+        sig = input_signature(spark, data_dir, APPLICATIONS, POS_BALANCE)
+        key = (spark.sparkContext.applicationId, data_dir, sig, seed, test_size)
+        if key not in _STUDIES:
+            _STUDIES[key] = cls(spark, data_dir, seed, test_size)
+        return _STUDIES[key]
+
+    @cached_property
+    def modelling(self) -> DataFrame:
+        return modelling_table_of(self.spark, self.data_dir)
+
+    @cached_property
+    def split(self) -> DataFrame:
+        """The modelling table with ``IS_TEST``, written once."""
+        split = stratified_split(self.modelling, KEY, LABEL, self.test_size, self.seed)
+        return materialize(self.spark, split, "split")

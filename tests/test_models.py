@@ -73,3 +73,46 @@ def test_fit_is_deterministic_under_repartition(data):
     a = importances(fit_forest(df, COLS, trees=10))
     b = importances(fit_forest(df.repartition(5).orderBy(F.rand(1)), COLS, trees=10))
     assert a == b
+
+
+def test_nodes_split_from_a_hundred_rows_on(spark):
+    """Made-up steps of 100, 30 and 70 rows: only nodes with enough rows are split, however small the children."""
+    rows = [(i, int(a), 1.0, a, b) for i, (a, b) in enumerate([(0.0, 0.0)] * 100 + [(1.0, 0.0)] * 30 + [(0.0, 1.0)] * 70)]
+    df = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, weight double, a double, b double")
+    assert tree_shape(fit_tree(df, ["a", "b"], min_split=100)) == (1, 2)
+    small = df.where("SK_ID_CURR between 90 and 139")
+    assert tree_shape(fit_tree(small, ["a", "b"], min_split=100)) == (0, 1)
+    assert tree_shape(fit_tree(small, ["a", "b"], min_split=40)) == (1, 2)
+
+
+def grow(x, y, w, min_split, depth=10):
+    """Predictions of a tree grown by trying every threshold, splitting only nodes of ``min_split`` rows."""
+    total = w.sum()
+    mean = (w * y).sum() / total
+    best, where = 0.0, None
+    spread = lambda m: (w[m] * (y[m] - (w[m] * y[m]).sum() / w[m].sum()) ** 2).sum() / total
+    if depth and len(y) >= min_split:
+        everything = spread(np.ones(len(y), bool))
+        for c in range(x.shape[1]):
+            for t in np.unique(x[:, c])[:-1]:
+                left = x[:, c] <= t
+                gain = everything - spread(left) - spread(~left)
+                if gain > best + 1e-12:
+                    best, where = gain, left
+    if where is None:
+        return np.full(len(y), mean)
+    out = np.empty(len(y))
+    for side in (where, ~where):
+        out[side] = grow(x[side], y[side], w[side], min_split, depth - 1)
+    return out
+
+
+def test_tree_equals_one_grown_with_the_limit(spark):
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 40, size=(900, 3)).astype(float)
+    y = (rng.random(900) < 1 / (1 + np.exp(2 - x[:, 0] / 9 + x[:, 1] / 15))).astype(int)
+    w = np.where(y == 1, 2.5, 0.7)
+    rows = [(i, int(y[i]), float(w[i]), *map(float, x[i])) for i in range(900)]
+    df = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, weight double, a double, b double, c double")
+    got = [r[0] for r in fit_tree(df, COLS).predict(df).orderBy("SK_ID_CURR").select("probability").collect()]
+    assert np.allclose(got, grow(x, y, w, 100), atol=1e-9)
