@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from posrisk.functions.columns import round_half_even
-from posrisk.operators.metrics import calibration_bins, calibration_summary
+from posrisk.operators.metrics import calibration_bins, calibration_summary, roc_auc
 from posrisk.operators.models import (
     fit_logistic,
     forest_shape,
     importances,
+    lay_out,
     logistic_terms,
     tree_shape,
 )
-from posrisk.operators.split import balanced_class_weights, fit_standardizer, standardize, split_summary as summarize_split
+from posrisk.operators.split import balanced_class_weights, fit_standardizer, standardize, stratified_folds
+from posrisk.operators.split import split_summary as summarize_split
 from posrisk.plans.inputs import write_table
 from posrisk.plans.modelling_jobs import MODELLING_TABLE_CTE
-from posrisk.plans.study import Study
+from posrisk.plans.study import Comparison, Study, model_name
 from posrisk.schema import BASELINE_FEATURES, ENHANCED_FEATURES, FEATURE_SETS, HISTORY_TAGS, KEY, LABEL, SPLIT_FLAG
 
 
@@ -99,9 +101,8 @@ def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _comparison(study: Study) -> DataFrame:
     ev = study.evaluation
-    name = F.concat(F.col("model"), F.lit("_"), F.initcap(F.col("feature_set")))
     return ev.select(
-        name.alias("model_name"),
+        model_name().alias("model_name"),
         *[round_half_even(F.col(m), 4).alias(m) for m in ("accuracy", "precision", "recall", "f1", "auc")],
     )
 
@@ -110,6 +111,33 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return _comparison(Study.of(spark, data_dir))
 
 
+def cross_validated_lift(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Baseline and enhanced AUC of each family on each of ``folds`` stratified folds.
+
+    Every application is tested once per model, on models fitted to the other
+    folds, so the spread of the gains shows whether POS history helps beyond
+    the chance of one split.  All folds share one layout of the rows: each
+    takes its training and test rows from it without another shuffle.
+    """
+    table = stratified_folds(Study.of(spark, data_dir).modelling, folds, seed=seed)
+    rows = lay_out(table.select(KEY, LABEL, "fold", *ENHANCED_FEATURES)).persist()
+    parts = None
+    for fold in range(folds):
+        run = Comparison(spark, rows.withColumn(SPLIT_FLAG, (F.col("fold") == fold).cast("int")), laid_out=True)
+        tested = run.all_predictions.withColumn("fold", F.lit(fold))
+        run.training.unpersist()
+        parts = tested if parts is None else parts.unionByName(tested)
+    rows.unpersist()
+    auc = roc_auc(parts, LABEL, "probability", ["model", "feature_set", "fold"])
+    of = lambda name: F.max(F.when(F.col("feature_set") == name, F.col("auc")))
+    return auc.groupBy("model", "fold").agg(
+        F.max(F.col("positives") + F.col("negatives")).alias("test_rows"),
+        F.max("positives").alias("test_defaults"),
+        of("baseline").alias("baseline_auc"),
+        of("enhanced").alias("enhanced_auc"),
+    ).withColumn("difference", F.col("enhanced_auc") - F.col("baseline_auc"))
+
+
 def _lift(study: Study) -> DataFrame:
     ev = study.evaluation
     base = ev.where(F.col("feature_set") == "baseline").select("model", F.col("auc").alias("baseline_auc"))

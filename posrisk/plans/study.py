@@ -9,8 +9,10 @@ six models once.  Written stages live in the shared work folder.
 from __future__ import annotations
 
 from functools import cached_property
+from multiprocessing.pool import ThreadPool
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posrisk.operators.metrics import class_metrics, confusion, roc_auc
@@ -27,9 +29,17 @@ from posrisk.schema import ENHANCED_FEATURES, FEATURE_SETS, KEY, LABEL, SPLIT_FL
 from posrisk.sources.tables import APPLICATIONS, POS_BALANCE, input_signature
 
 
+#: Fits that run at the same time: each has many short steps that leave executors idle.
+PARALLEL_FITS = 6
+
 _STUDIES: dict[tuple, "Study"] = {}
 
 
+def model_name() -> Column:
+    """Family and feature set as one name, such as Logistic_Baseline."""
+    return F.concat(F.col("model"), F.lit("_"), F.initcap(F.col("feature_set")))
+
+
 class Comparison:
     """The six models fitted on the training rows of a split and tested on the others.
 
@@ -83,6 +93,10 @@ class Comparison:
 
     def predictions(self, families=MODEL_FAMILIES, feature_sets=("baseline", "enhanced")) -> DataFrame:
         """Test-row predictions of every requested model, stacked and written once."""
+        self.training.count()  # kept before the fits start, so that they share it
+        names = [(fam, fs) for fam in families for fs in feature_sets]
+        with ThreadPool(PARALLEL_FITS) as pool:
+            pool.map(inheritable_thread_target(self.spark)(lambda name: self.model(*name)), names)
         test = self.matrix.where(F.col(SPLIT_FLAG) == 1)
         parts = []
         for fam in families:

@@ -5,11 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from posrisk.functions.columns import utc_instant
+from posrisk.operators.modelling import baseline_fill_values, distinct_applications
 from posrisk.operators.point_in_time import application_time_features as features_known_then
+from posrisk.operators.scoring import with_fitted_state
 from posrisk.operators.segments import cohort_means
-from posrisk.plans.history_reports import CURRENT_HISTORY_CTE, HISTORY_FEATURES_CTE
-from posrisk.plans.inputs import reuse_or_write, written_history_features
-from posrisk.schema import HISTORY_FEATURES, KEY, LABEL
+from posrisk.plans.history_reports import CURRENT_HISTORY_CTE, DEFAULT_CUTOFF, HISTORY_FEATURES_CTE
+from posrisk.plans.inputs import checkpointed, materialize, reuse_or_write, written_history_features
+from posrisk.plans.study import Comparison, model_name
+from posrisk.schema import (
+    APPLIED_AT,
+    BASELINE_FEATURES,
+    ENHANCED_FEATURES,
+    HISTORY_FEATURES,
+    KEY,
+    LABEL,
+    SPLIT_FLAG,
+)
 from posrisk.sources.tables import (
     APPLICATIONS,
     DATES,
@@ -37,6 +49,46 @@ def application_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def split_at(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The 20 features of every dated application, with ``IS_TEST`` for those made from ``cutoff`` (UTC) on.
+
+    Fill medians and score bounds come from the earlier applications alone.
+    """
+    known = application_time_features(spark, data_dir)
+    apps = distinct_applications(read_applications(spark, data_dir, [KEY, *BASELINE_FEATURES]))
+    rows = known.join(apps, KEY).withColumn(SPLIT_FLAG, (F.col(APPLIED_AT) >= utc_instant(cutoff)).cast("int"))
+    rows = materialize(spark, rows, "dated_applications")
+    train = rows.where(F.col(SPLIT_FLAG) == 0)
+    fills = checkpointed(spark, baseline_fill_values(train))
+    prepared = with_fitted_state(rows, train, fills)
+    return materialize(spark, prepared.select(KEY, LABEL, SPLIT_FLAG, *ENHANCED_FEATURES), "split_by_time")
+
+
+def out_of_time_comparison(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The six models trained on applications before ``cutoff`` and tested on the later ones.
+
+    Shows whether POS history still helps when models meet the future, with
+    nothing but what was known when each application was made.
+    """
+    run = Comparison(spark, split_at(spark, data_dir, cutoff))
+    sides = run.split.agg(
+        F.count_if(F.col(SPLIT_FLAG) == 0).alias("train_rows"),
+        F.count_if((F.col(SPLIT_FLAG) == 0) & (F.col(LABEL) == 1)).alias("train_defaults"),
+    )
+    return run.evaluation.crossJoin(F.broadcast(sides)).select(
+        model_name().alias("model_name"),
+        "train_rows",
+        "train_defaults",
+        "test_rows",
+        (F.col("tp") + F.col("fn")).alias("test_defaults"),
+        "accuracy",
+        "precision",
+        "recall",
+        "f1",
+        "auc",
+    )
+
+
 def feature_drift_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate and mean history features per month of application, to watch the feed for drift."""
     apps = read_applications(spark, data_dir, [KEY, LABEL])
