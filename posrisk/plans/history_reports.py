@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 
 from posrisk.functions.columns import utc_instant
 from posrisk.operators import history as H
+from posrisk.operators import migration as M
 from posrisk.plans.inputs import current_history_of, written_current_history, written_history_features
 from posrisk.schema import KEY, REPORTED_AT
 from posrisk.sources.tables import POS_BALANCE, read_applications, read_pos_balance, require_inputs
@@ -67,6 +68,16 @@ def contract_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.contract_status_counts(current_history_of(spark, data_dir))
 
 
+def pos_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves of POS loans between days-past-due bands from month to month, the basis of loss forecasts."""
+    return M.roll_rates(current_history_of(spark, data_dir))
+
+
+def pos_vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of POS loans ever 30 days past due by age, per starting month, to compare lending periods."""
+    return M.vintage_curves(current_history_of(spark, data_dir))
+
+
 def pos_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.feed_quality(read_pos_balance(spark, data_dir))
 
@@ -200,6 +211,26 @@ SELECT MONTHS_BALANCE,
   CAST(coalesce(sum(SK_DPD_DEF), 0) AS BIGINT) AS total_dpd_def
 FROM current_history WHERE MONTHS_BALANCE IS NOT NULL GROUP BY MONTHS_BALANCE"""
 
+POS_ROLL_RATES_SQL = f"""WITH {CURRENT_HISTORY_CTE},
+m AS (SELECT SK_ID_PREV, MONTHS_BALANCE, max(SK_DPD) AS dpd FROM current_history
+      WHERE SK_ID_PREV IS NOT NULL AND MONTHS_BALANCE IS NOT NULL AND SK_DPD IS NOT NULL GROUP BY ALL),
+b AS (SELECT *, CASE WHEN dpd <= 0 THEN '0' WHEN dpd < 30 THEN '1-29' WHEN dpd < 60 THEN '30-59'
+                WHEN dpd < 90 THEN '60-89' ELSE '90+' END AS band FROM m),
+moves AS (SELECT a.band AS from_band, n.band AS to_band, count(*) AS moves FROM b a
+          JOIN b n ON a.SK_ID_PREV = n.SK_ID_PREV AND n.MONTHS_BALANCE = a.MONTHS_BALANCE + 1 GROUP BY ALL)
+SELECT from_band, to_band, CAST(moves AS BIGINT) AS moves,
+  100.0 * moves / sum(moves) OVER (PARTITION BY from_band) AS share_pct FROM moves"""
+
+POS_VINTAGE_CURVES_SQL = f"""WITH {CURRENT_HISTORY_CTE},
+r AS (SELECT SK_ID_PREV, MONTHS_BALANCE, SK_DPD, min(MONTHS_BALANCE) OVER (PARTITION BY SK_ID_PREV) AS vintage
+      FROM current_history WHERE SK_ID_PREV IS NOT NULL AND MONTHS_BALANCE IS NOT NULL),
+ages AS (SELECT DISTINCT vintage, MONTHS_BALANCE - vintage AS age FROM r)
+SELECT a.vintage, a.age, CAST(count(DISTINCT r.SK_ID_PREV) AS BIGINT) AS loans,
+  CAST(count(DISTINCT CASE WHEN r.SK_DPD >= 30 AND r.MONTHS_BALANCE - r.vintage <= a.age THEN r.SK_ID_PREV END) AS BIGINT)
+    AS late_loans,
+  100.0 * late_loans / loans AS late_pct
+FROM ages a JOIN r ON r.vintage = a.vintage GROUP BY a.vintage, a.age"""
+
 CONTRACT_STATUS_COUNTS_SQL = f"""WITH {CURRENT_HISTORY_CTE}
 SELECT upper(trim(NAME_CONTRACT_STATUS, ' \t\n\r\f' || chr(11))) AS status,
   CAST(count(*) AS BIGINT) AS rows,
