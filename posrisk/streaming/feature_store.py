@@ -1,121 +1,66 @@
 """Incrementally maintained per-customer history features.
 
-``HistoryFeatureStore`` keeps three bucketed parquet tables under one root:
-
-* ``current``  - the current history (see ``current_history``), bucketed by
-  loan, so every loan-month and every group of copies lives in one bucket;
-* ``partials`` - ``loan_partials`` per (customer, loan), bucketed by customer;
-* ``features`` - the 12 features per customer, bucketed by customer.
-
-``merge(batch)`` applies newly delivered rows, including late rows and
-restatements of any age:
-
-1. the loan buckets touched by the batch are re-derived as
-   ``current_history(old rows of those buckets + batch)``; this is exact
-   because the current view of a union equals the current view of the
-   current view of one part plus the other;
-2. the customers whose loans changed (old owners and new) are found, and
-   their customer buckets' partials are rebuilt: partials of unchanged
-   loans are kept, partials of changed loans are recomputed;
-3. features of those customer buckets are recomputed from the partials.
-
-Only touched buckets are rewritten, and all three tables switch to their new
-buckets in one atomic commit (see ``buckets``).  A merge that stops part way
-changes nothing, and merging a batch again gives the same tables.  That makes a
-streaming ``foreachBatch`` sink exactly-once across restarts.
+``merge(batch)`` applies newly delivered POS balance rows, including late rows
+and restatements of any age:
+
+1. the customers are found whose features the batch can change: those in it,
+   and those with earlier rows of the same loans;
+2. their features are computed again from all rows of their loans, earlier ones
+   and new ones;
+3. the new rows and the changed features are added in one write (see
+   ``merge_log``).
+
+Only the batch and the changed customers are written, however large the store
+is.  Merging a batch again changes no feature, since exact repeats count once.
+That makes a streaming ``foreachBatch`` sink exactly-once across restarts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from posrisk.operators.history import current_history, features_from_partials, loan_partials
+from posrisk.operators.history import current_history, history_features
+from posrisk.schema import HISTORY_FEATURE_SCHEMA, HISTORY_FEATURES, KEY, LOAN, POS_SCHEMA
 from posrisk.session import checkpoint_root
-from posrisk.schema import HISTORY_FEATURE_SCHEMA, KEY, LOAN, POS_SCHEMA
 from posrisk.sources.tables import conform
-from posrisk.streaming.buckets import BucketedTables
+from posrisk.streaming.merge_log import MERGE, MergeLog
 
-LOAN_BUCKET = "_lb"
-CUSTOMER_BUCKET = "_cb"
 
-_PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField(KEY, T.LongType()),
-        T.StructField(LOAN, T.LongType()),
-        *[
-            T.StructField(c, T.LongType())
-            for c in (
-                "_months", "_dpd_n", "_dpd_sum", "_dpd_max", "_def_n", "_def_sum", "_def_max",
-                "_late_rows", "_all_rows", "_last_month", "_first_month",
-            )
-        ],
-    ]
-)
+def newest_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """The row of each key from the latest merge."""
+    others = F.struct(*[c for c in rows.columns if c not in (key, MERGE)])
+    return rows.groupBy(key).agg(F.max_by(others, F.col(MERGE)).alias("_row")).select(key, "_row.*")
 
 
 class HistoryFeatureStore:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.tables = BucketedTables(spark, root)
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, root: str):
+        self.log = MergeLog(spark, root, {"delivered": POS_SCHEMA, "features": HISTORY_FEATURE_SCHEMA})
         checkpoint_root(spark)
 
-    # -- bucketing -----------------------------------------------------------
-    def loan_bucket(self):
-        """Bucket of a row's loan identity: the loan, or the customer when the loan is unknown."""
-        ident = F.when(F.col(LOAN).isNotNull(), F.xxhash64(F.col(LOAN))).otherwise(
-            F.xxhash64(F.lit(-1), F.col(KEY))
-        )
-        return F.pmod(ident, F.lit(self.buckets)).cast("int")
-
-    def customer_bucket(self):
-        return F.pmod(F.xxhash64(F.col(KEY)), F.lit(self.buckets)).cast("int")
-
-    # -- table access ----------------------------------------------------------
     def current(self) -> DataFrame:
-        return self.tables.read("current", POS_SCHEMA, LOAN_BUCKET).drop(LOAN_BUCKET)
+        """The current history of all merged rows."""
+        return current_history(self.log.read("delivered").drop(MERGE))
 
     def features(self) -> DataFrame:
-        return self.tables.read("features", HISTORY_FEATURE_SCHEMA, CUSTOMER_BUCKET).drop(CUSTOMER_BUCKET)
+        """The 12 features per customer."""
+        return newest_per_key(self.log.read("features"), KEY).where(F.col(HISTORY_FEATURES[0]).isNotNull())
 
-    # -- merge -------------------------------------------------------------------
     def merge(self, batch: DataFrame) -> None:
-        """Apply one delivery batch of POS balance rows (idempotent)."""
-        rows = conform(batch, POS_SCHEMA).withColumn(LOAN_BUCKET, self.loan_bucket())
-        rows = rows.checkpoint(eager=True)
-        loan_buckets = sorted(r[0] for r in rows.select(LOAN_BUCKET).distinct().collect())
-        if not loan_buckets:
+        """Apply one delivery batch (idempotent)."""
+        new = conform(batch, POS_SCHEMA).distinct().checkpoint(eager=True)
+        if new.isEmpty():
             return
-        old = self.tables.read("current", POS_SCHEMA, LOAN_BUCKET, loan_buckets)
-        cols = [f.name for f in POS_SCHEMA.fields]
-        new_current = current_history(old.select(*cols).unionByName(rows.select(*cols)))
-        new_current = new_current.withColumn(LOAN_BUCKET, self.loan_bucket()).checkpoint(eager=True)
-
-        # Loan identities changed by the batch: known loans, and per customer the unknown-loan rows.
-        known = rows.where(F.col(LOAN).isNotNull()).select(LOAN).distinct()
-        loose = rows.where(F.col(LOAN).isNull() & F.col(KEY).isNotNull()).select(KEY).distinct()
-
-        def touched(df: DataFrame) -> DataFrame:
-            a = df.where(F.col(LOAN).isNotNull()).join(known, LOAN, "left_semi")
-            b = df.where(F.col(LOAN).isNull()).join(loose, KEY, "left_semi")
-            return a.unionByName(b)
-
-        owners = touched(old).select(KEY).unionByName(rows.select(KEY)).where(F.col(KEY).isNotNull())
-        customer_buckets = sorted(
-            r[0] for r in owners.select(self.customer_bucket().alias("b")).distinct().collect()
-        )
-
-        changes = {"current": (new_current, LOAN_BUCKET, loan_buckets)}
-        if customer_buckets:
-            fresh = loan_partials(touched(new_current)).withColumn(CUSTOMER_BUCKET, self.customer_bucket())
-            kept_old = self.tables.read("partials", _PARTIAL_SCHEMA, CUSTOMER_BUCKET, customer_buckets)
-            kept = kept_old.where(F.col(LOAN).isNotNull()).join(known, LOAN, "left_anti").unionByName(
-                kept_old.where(F.col(LOAN).isNull()).join(loose, KEY, "left_anti")
-            )
-            partials = kept.unionByName(fresh.select(*kept.columns)).checkpoint(eager=True)
-            features = features_from_partials(partials).withColumn(CUSTOMER_BUCKET, self.customer_bucket())
-            changes["partials"] = (partials, CUSTOMER_BUCKET, customer_buckets)
-            changes["features"] = (features, CUSTOMER_BUCKET, customer_buckets)
-        self.tables.commit(changes)
+        earlier = self.log.read("delivered").drop(MERGE)
+        loans = new.where(F.col(LOAN).isNotNull()).select(LOAN).distinct()
+        owners = earlier.join(loans, LOAN, "left_semi").select(KEY).unionByName(new.select(KEY))
+        changed = owners.where(F.col(KEY).isNotNull()).distinct().checkpoint(eager=True)
+
+        rows = earlier.unionByName(new)
+        theirs = rows.join(changed, KEY, "left_semi")
+        # Another customer's row, or one without a customer, may be the latest of a loan-month.
+        whole_loans = rows.join(theirs.where(F.col(LOAN).isNotNull()).select(LOAN).distinct(), LOAN, "left_semi")
+        needed = whole_loans.unionByName(theirs.where(F.col(LOAN).isNull()))
+        found = history_features(current_history(needed))
+        # A customer left without history keeps a row without values.
+        self.log.append({"delivered": new, "features": changed.join(found, KEY, "left")})

@@ -25,12 +25,16 @@ DEFAULT_CUTOFF = "2025-07-01 00:00:00"
 def upsert_history_features(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, store_root: str | None = None
 ) -> DataFrame:
-    """Build the feature table as of ``cutoff``, then merge every later delivery into it."""
+    """Build the feature table as of ``cutoff``, then merge every later delivery into it.
+
+    Rows without a delivery time belong to the first build.
+    """
     store = HistoryFeatureStore(spark, store_root or work_path(spark, "history_store"))
     pos = read_pos_balance(spark, data_dir)
     at = utc_instant(cutoff)
-    store.merge(pos.where(F.col(REPORTED_AT) < at))
-    store.merge(pos.where(F.col(REPORTED_AT) >= at))
+    later = F.coalesce(F.col(REPORTED_AT) >= at, F.lit(False))
+    store.merge(pos.where(~later))
+    store.merge(pos.where(later))
     return store.features()
 
 
@@ -80,7 +84,7 @@ def stream_application_uploads(
     store = UploadStore(spark, root)
     stream = _file_stream(spark, source or table_path(data_dir, INTAKE), INTAKE_SCHEMA, files_per_batch)
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: store.merge(df, batch_id))
+        stream.writeStream.foreachBatch(lambda df, _id: store.merge(df))
         .option("checkpointLocation", checkpoint or f"{root}/_progress")
         .trigger(availableNow=True)
         .start()

@@ -1,17 +1,10 @@
 """Incremental loading of uploaded application lines.
 
-``UploadStore`` keeps two parquet tables under one root, both bucketed by a
-hash of the file name, so all deliveries of one file share a bucket:
-
-* ``lines``      - every delivered line, partitioned by (file bucket, batch);
-* ``classified`` - ``classify_lines`` of all logged lines of the bucket.
-
-``merge(batch, batch_id)`` appends the batch's lines under its batch id
-(overwriting that batch's own partitions, so a replay writes the same
-files), then re-classifies every file bucket the batch touched.  A file
-whose lines arrive over several batches, or whose re-delivery arrives
-before its first delivery, converges to the same rows as a one-shot load,
-because classification always starts from all lines logged for the file.
+``merge(batch)`` adds the delivered lines, and the parsed lines of the files
+they belong to, in one write (see ``merge_log``).  A file is always parsed from
+all of its lines so far, so one whose lines arrive over several batches, or
+whose re-delivery arrives before its first delivery, ends up with the same rows
+as in a one-shot load.  Other files are not touched.
 """
 
 from __future__ import annotations
@@ -23,47 +16,28 @@ from posrisk.schema import INTAKE_SCHEMA
 from posrisk.session import checkpoint_root
 from posrisk.sources import uploads as U
 from posrisk.sources.tables import conform
-from posrisk.streaming.buckets import BucketedTables
-
-FILE_BUCKET = "_fb"
-BATCH = "_batch"
+from posrisk.streaming.merge_log import MERGE, MergeLog
 
 
 class UploadStore:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.tables = BucketedTables(spark, self.root)
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, root: str):
+        parsed = U.classify_lines(spark.createDataFrame([], INTAKE_SCHEMA)).schema
+        self.log = MergeLog(spark, root, {"lines": INTAKE_SCHEMA, "parsed": parsed})
         checkpoint_root(spark)
 
-    def file_bucket(self):
-        return F.pmod(F.xxhash64(F.col(U.FILE)), F.lit(self.buckets)).cast("int")
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        lines = conform(batch, INTAKE_SCHEMA).withColumn(FILE_BUCKET, self.file_bucket())
-        lines = lines.withColumn(BATCH, F.lit(int(batch_id))).checkpoint(eager=True)
-        buckets = sorted(r[0] for r in lines.select(FILE_BUCKET).distinct().collect())
-        if not buckets:
+    def merge(self, batch: DataFrame) -> None:
+        """Apply one batch of delivered lines (idempotent)."""
+        new = conform(batch, INTAKE_SCHEMA).checkpoint(eager=True)
+        if new.isEmpty():
             return
-        (
-            lines.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(FILE_BUCKET, BATCH)
-            .parquet(f"{self.root}/lines")
-        )
-        logged = (
-            self.spark.read.parquet(f"{self.root}/lines")
-            .where(F.col(FILE_BUCKET).isin(*buckets))
-            .dropDuplicates([U.FILE, U.LINE_NO, U.RECEIVED])
-        )
-        classified = U.classify_lines(logged.select(*INTAKE_SCHEMA.fieldNames()))
-        classified = classified.withColumn(FILE_BUCKET, self.file_bucket())
-        self.tables.commit({"classified": (classified, FILE_BUCKET, buckets)})
+        earlier = self.log.read("lines").drop(MERGE).join(new.select(U.FILE).distinct(), U.FILE, "left_semi")
+        lines = earlier.unionByName(new).dropDuplicates([U.FILE, U.LINE_NO, U.RECEIVED])
+        self.log.append({"lines": new, "parsed": U.classify_lines(lines.checkpoint(eager=True))})
 
     def classified(self) -> DataFrame:
-        schema = U.classify_lines(self.spark.createDataFrame([], INTAKE_SCHEMA)).schema
-        return self.tables.read("classified", schema, FILE_BUCKET).drop(FILE_BUCKET)
+        """The parsed lines of each file, as of the last merge that had lines of it."""
+        latest = self.log.read("lines").groupBy(U.FILE).agg(F.max(MERGE).alias(MERGE))
+        return self.log.read("parsed").join(latest, [U.FILE, MERGE]).drop(MERGE)
 
     def applications(self) -> DataFrame:
         return U.typed_applications(self.classified())

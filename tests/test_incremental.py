@@ -5,14 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from posrisk.operators import history as H
 from posrisk.sources import uploads as U
 from posrisk.sources.tables import read_intake, read_pos_balance
 from posrisk.streaming import jobs as S
-from posrisk.streaming.buckets import BucketedTables
 from posrisk.streaming.feature_store import HistoryFeatureStore
 from posrisk.streaming.upload_store import UploadStore
 
@@ -27,7 +25,7 @@ def test_merges_in_any_batches_equal_batch(spark, sf001, scratch):
     pos = read_pos_balance(spark, sf001)
     want = H.history_features(H.current_history(pos))
     cuts = ["2021-01-01", "2024-06-01", "2025-12-01"]
-    store = HistoryFeatureStore(spark, os.path.join(scratch, "store"), buckets=8)
+    store = HistoryFeatureStore(spark, os.path.join(scratch, "store"))
     lo = None
     for cut in cuts + [None]:
         part = pos
@@ -43,7 +41,7 @@ def test_merges_in_any_batches_equal_batch(spark, sf001, scratch):
 
 
 def test_restatement_moves_loan_between_customers(spark, scratch):
-    store = HistoryFeatureStore(spark, os.path.join(scratch, "store"), buckets=4)
+    store = HistoryFeatureStore(spark, os.path.join(scratch, "store"))
     first = pos_frame(spark)
     store.merge(first)
     # Made-up correction: loan 20 month -24 is now reported under customer 3.
@@ -53,24 +51,36 @@ def test_restatement_moves_loan_between_customers(spark, scratch):
     assert same_rows(store.features(), want)
 
 
-@pytest.mark.parametrize("step", ["partials", "features", "manifest"])
-def test_interrupted_merge_changes_nothing_and_can_be_rerun(spark, scratch, monkeypatch, step):
-    store = HistoryFeatureStore(spark, os.path.join(scratch, "store"), buckets=4)
+def test_interrupted_merge_changes_nothing_and_can_be_rerun(spark, scratch):
+    root = os.path.join(scratch, "store")
+    store = HistoryFeatureStore(spark, root)
     first = pos_frame(spark)
     store.merge(first)
     before = store.features().collect()
     moved = pos_frame(spark, [(20, 3, -24, 1, 1)], reported_at=T0 + dt.timedelta(days=30))
-    with monkeypatch.context() as patch:
-        if step == "manifest":
-            patch.setattr(BucketedTables, "_publish", lambda *_: 1 / 0)
-        else:
-            usual = BucketedTables._path
-            patch.setattr(BucketedTables, "_path", lambda self, name: 1 / 0 if f"/{step}/" in name else usual(self, name))
-        with pytest.raises(ZeroDivisionError):
-            store.merge(moved)
+    store.merge(moved)
+    os.remove(os.path.join(root, "merge=2", "_SUCCESS"))  # as if the write had stopped just before its end
     assert sorted(store.features().collect()) == sorted(before)
     store.merge(moved)
     assert same_rows(store.features(), H.history_features(H.current_history(first.unionByName(moved))))
+    assert sorted(os.listdir(root)) == ["merge=1", "merge=2", "merge=3"]
+
+
+def test_only_changed_customers_are_written(spark, scratch):
+    store = HistoryFeatureStore(spark, os.path.join(scratch, "store"))
+    store.merge(pos_frame(spark))
+    # Made-up corrections: customer 9's only loan moves away, and customer 1 gets a row without a loan.
+    store.merge(pos_frame(spark, [(90, None, -5, 0, 0), (None, 1, -1, 9, 9)], reported_at=T0 + dt.timedelta(days=30)))
+    written = store.log.read("features").where("merge = 2").collect()
+    assert {r.SK_ID_CURR: r.POS_LOAN_COUNT for r in written} == {1: 2, 9: None}
+    assert same_rows(store.features(), H.history_features(store.current()))
+    assert store.features().where("SK_ID_CURR = 9").isEmpty()
+
+
+def test_feed_without_delivery_times(spark, sf0001, scratch):
+    read_pos_balance(spark, sf0001).drop("REPORTED_AT").write.parquet(os.path.join(scratch, "pos_cash_balance.parquet"))
+    want = H.history_features(H.current_history(read_pos_balance(spark, scratch)))
+    assert want.count() > 0 and same_rows(S.upsert_history_features(spark, scratch), want)
 
 
 def test_late_first_delivery_without_lines_withdraws_the_later_one(spark, sf001, scratch):
@@ -80,9 +90,9 @@ def test_late_first_delivery_without_lines_withdraws_the_later_one(spark, sf001,
     received = again.agg(F.min(U.RECEIVED)).first()[0]
     header = again.where((F.col(U.LINE_NO) == 1) & (F.col(U.RECEIVED) == received))
     header = header.withColumn(U.RECEIVED, F.col(U.RECEIVED) - F.expr("interval 1 day"))
-    store = UploadStore(spark, os.path.join(scratch, "store"), buckets=4)
-    store.merge(again, 0)
-    store.merge(header, 1)
+    store = UploadStore(spark, os.path.join(scratch, "store"))
+    store.merge(again)
+    store.merge(header)
     assert same_rows(store.applications(), U.typed_applications(U.classify_lines(again.unionByName(header))))
 
 
