@@ -29,6 +29,10 @@ def test_same_as_every_window(spark):
         for _ in range(rng.choice([0, 0, 1, 1, 2, 8])):
             part[rng.randrange(len(part))] = "other"
         texts.append(" ".join(prose(rng.randint(0, 90)) + part + prose(rng.randint(0, 90))))
+    for item in items[:8]:
+        half = len(item) // 2
+        texts.append(" ".join(prose(30) + item[half:] + item[:half] + prose(30)))
+        texts.append(" ".join(item[half:] + item[:half]))
     texts += [texts[7], texts[7]]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, text_key string")
     bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(99, None)], "item_id long, text string")
