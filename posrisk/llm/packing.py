@@ -15,6 +15,7 @@ the end mark.  Repeated rows are packed one by one.
 from __future__ import annotations
 
 import base64
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -30,7 +31,6 @@ from posrisk.llm.textarrays import Chunk, chunks, prefix_hashes, span_hashes
 
 SEQUENCE = 1024
 PIECES_PER_PARTITION = 60_000
-MOST_ROUNDS = 4
 END_ID = 2
 #: The split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -210,7 +210,7 @@ def pack(items: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
             length = group.column("length").to_numpy()
             place, offset, free = best_fit_decreasing(length, capacity)
             certified = len(free) <= least_bins(length, capacity)
-            number = ((group.column("group")[0].as_py() * MOST_ROUNDS + turn) << 24) + place
+            number = (turn << 48) + (group.column("group")[0].as_py() << 20) + place
             out = group.select(names)
             for name, values in (
                 ("sequence_id", number),
@@ -233,7 +233,8 @@ def pack(items: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
         *names, (-1 - F.col("item")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"), F.lit(True).alias("certified")
     )
     current = fit(items.where(F.col("length") < capacity), 0)
-    for turn in range(1, MOST_ROUNDS):
+    # Every further round saves sequences, or ends the work.
+    for turn in itertools.count(1):
         done = done.unionByName(current.where("settled").drop("settled"))
         current = current.where("not settled")
         before = sequences(current)

@@ -9,6 +9,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from posrisk.llm import packing
 from posrisk.llm.packing import END_ID, best_fit_decreasing, least_bins, pack_documents
 
 
@@ -67,3 +68,20 @@ def test_bound_never_exceeds_the_optimum():
         assert bound <= best <= len(best_fit_decreasing(lengths, 12)[2])
         tight += bound == best
     assert tight > 50
+
+
+def test_rounds_go_on_while_they_save_sequences(spark, monkeypatch):
+    """Made-up lengths in many small groups: several rounds, and never two pieces in one place."""
+    monkeypatch.setattr(packing, "PIECES_PER_PARTITION", 12)
+    rng = random.Random(9)
+    items = spark.createDataFrame([(i, rng.randint(200, 500)) for i in range(600)], "item long, length long")
+    rows = packing.pack(items).collect()
+    held = defaultdict(list)
+    for r in rows:
+        held[r.sequence_id].append((r.offset, r.length))
+    assert len(rows) == 600
+    for parts in held.values():
+        parts.sort()
+        assert [a for a, _ in parts] == [sum(n for _, n in parts[:i]) for i in range(len(parts))]
+        assert sum(n for _, n in parts) <= 1024
+    assert max(r.sequence_id >> 48 for r in rows) >= 3
