@@ -307,7 +307,7 @@ def remove_repeats(
 
 
 def repeated_strings(spark, folder: str) -> DataFrame:
-    """Per document of ``documents``: what is left without any 400-byte string that occurs twice."""
+    """Per document of ``documents``: the text left without any 400-byte string that occurs twice, and its figures."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    found = remove_repeats(docs, keep="none", digest_only=True)
-    return found.select("doc_id", *(F.col(c).alias(c[7:]) for c in found.columns if c.startswith("repeat_")))
+    found = remove_repeats(docs, keep="none")
+    return found.select("doc_id", *(F.col(c).alias(c[7:]) for c in found.columns if c.startswith("repeat_")), "text")
