@@ -137,7 +137,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         "item_id", "m", "y", F.struct(F.col("own.n").alias("n"), F.col("own.value").bitwiseXOR(F.col("mask")).alias("value")).alias("block")
     )
     close = (
-        left.join(near, ["m", "block"])
+        left.join(near.hint("merge"), ["m", "block"])  # thousands of rows an item: too many to broadcast
         .where(_distance("x", "y") <= RADIUS)
         .select("text_key", "m", "start", "item_id")
         .distinct()

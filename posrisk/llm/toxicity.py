@@ -38,6 +38,12 @@ LEAST_DOCUMENTS = 4
 LEAST_APART = 5.0
 #: Terms in this share of the training documents always carry weight: alone they may say nothing, in pairs they may.
 COMMON_SHARE = 0.3
+#: Two terms are tried as a pair if each stands in this share of the toxic training documents.
+PAIRED_SHARE = 0.05
+#: A pair brings its terms in if documents with both differ between the classes by so many standard errors ...
+LEAST_PAIR_APART = 8.0
+#: ... and by so many times more than documents with either.
+LEAST_GAIN = 1.5
 STEM_BYTES = (5, 6, 7)
 MOST_PER_HUNDRED = 3.0
 
@@ -88,9 +94,11 @@ def _terms(column: pa.Array, slot: np.ndarray | None = None) -> Iterator[tuple]:
         yield chunk.n_docs, doc, term, np.minimum(share, MOST_PER_HUNDRED)
 
 
-def _telling_terms(encoded: DataFrame, n_clean: int, n_toxic: int) -> np.ndarray:
+def _telling_terms(encoded: DataFrame, n_clean: int, n_toxic: int) -> tuple[np.ndarray, np.ndarray]:
     """Common terms, and those whose mean values in the two classes differ by more than chance explains.
 
+    Also the terms frequent enough in toxic documents to be tried in pairs.
+
     Values are summed as whole hundred-thousandths, so the order of the rows does not matter.
     """
     value = F.round(F.col("x.shares") * 100_000).cast("long")
@@ -100,15 +108,36 @@ def _telling_terms(encoded: DataFrame, n_clean: int, n_toxic: int) -> np.ndarray
         F.sum(F.when(F.col("toxic") == 1, value).otherwise(0)).alias("toxic"),
         F.sum(F.when(F.col("toxic") == 0, value).otherwise(0)).alias("clean"),
         F.sum(value * value).alias("squares"),
+        F.count_if(F.col("toxic") == 1).alias("in_toxic"),
     )
     n = n_clean + n_toxic
     # One row per term at most, and terms have TERM_BITS bits.
     found = sums.where(F.col("seen") >= LEAST_DOCUMENTS).toArrow()
-    term, seen, toxic, clean, squares = (found.column(c).to_numpy().astype(float) for c in sums.columns)
+    term, seen, toxic, clean, squares, in_toxic = (found.column(c).to_numpy().astype(float) for c in sums.columns)
     spread = np.maximum(squares / n - ((toxic + clean) / n) ** 2, 0)
     error = np.sqrt(spread * (1 / n_toxic + 1 / n_clean)) + 1e-7
     telling = np.abs(toxic / n_toxic - clean / n_clean) >= LEAST_APART * error
-    return term[telling | (seen >= COMMON_SHARE * n)].astype(np.int64)
+    alone = telling | (seen >= COMMON_SHARE * n)
+    return term[alone].astype(np.int64), term[in_toxic >= PAIRED_SHARE * n_toxic].astype(np.int64)
+
+
+def telling_pairs(documents: list[tuple], toxic: np.ndarray, tried: np.ndarray) -> np.ndarray:
+    """Those of the ascending terms ``tried`` that tell the classes apart in pairs, far better than alone."""
+    together = np.zeros((2, len(tried), len(tried)), np.float32)
+    for kind in (0, 1):
+        rows = np.flatnonzero(toxic == kind)
+        for part in np.array_split(rows, max(1, len(rows) // 1000)):
+            present = np.zeros((len(part), len(tried)), np.float32)
+            for i, row in enumerate(part):
+                present[i, np.flatnonzero(np.isin(tried, documents[row][0], assume_unique=True))] = 1
+            together[kind] += present.T @ present
+    n = np.bincount(toxic.astype(int), minlength=2)
+    overall = together.sum(axis=0) / n.sum()
+    error = np.sqrt(overall * (1 - overall) * (1 / n[0] + 1 / n[1])) + 1e-7
+    apart = np.abs(together[1] / n[1] - together[0] / n[0]) / error
+    alone = np.diag(apart)
+    better = (apart >= LEAST_PAIR_APART) & (apart >= LEAST_GAIN * np.maximum(alone[:, None], alone[None]))
+    return tried[better.any(axis=1)]
 
 
 def fit(documents: list[tuple], toxic: np.ndarray, epochs: int = 15, seed: int = 7) -> FactorizationMachine:
@@ -190,11 +219,12 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_PER_CLAS
     sizes = {r.toxic: r["count"] for r in encoded.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return fit([], np.array(list(sizes), float))
+    alone, tried = _telling_terms(encoded, sizes[0], sizes[1])
     used = np.zeros(1 << TERM_BITS, bool)
-    used[_telling_terms(encoded, sizes[0], sizes[1])] = True
+    used[alone], used[tried] = True, True
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Only the terms that carry weight, as bytes."""
+        """Only the terms that may carry weight, as bytes."""
         for batch in batches:
             found = [(t.values.to_numpy(), x.values.to_numpy()) for t, x in zip(batch.column("terms"), batch.column("shares"), strict=True)]
             terms, shares = ([row[k][used[row[0]]].tobytes() for row in found] for k in (0, 1))
@@ -207,7 +237,10 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_PER_CLAS
     scratch.drop(encoded)
     found.sort(key=lambda r: r.doc_id)
     documents = [(np.frombuffer(r.terms, np.int32), np.frombuffer(r.shares, np.float32)) for r in found]
-    return fit(documents, np.array([r.toxic for r in found], float))
+    toxic = np.array([r.toxic for r in found], float)
+    carry = np.zeros(1 << TERM_BITS, bool)
+    carry[alone], carry[telling_pairs(documents, toxic, np.sort(tried))] = True, True
+    return fit([(t[carry[t]], x[carry[t]]) for t, x in documents], toxic)
 
 
 def score(docs: DataFrame, model: FactorizationMachine, text: str = "text", column: str = "score") -> DataFrame:

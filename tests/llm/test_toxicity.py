@@ -49,3 +49,20 @@ def test_odd_rows(spark):
     found = score(docs.withColumn("terms", F.lit(0)), train(docs, empty), column="p").collect()
     assert len(found) == 4 and all(r.p < 0.01 for r in found)
     assert score(docs.limit(0), train(docs, empty)).count() == 0
+
+
+def test_two_harmless_words_together(spark):
+    """Made-up texts that hold two words about equally often in both classes; only both together are toxic."""
+    rng = np.random.default_rng(4)
+    filler = [f"{a}{b}" for a in ("river", "table", "windo", "garde", "paper", "music") for b in "abcdefgh"]
+    rows = []
+    for i in range(1500):
+        both = i % 5 == 0
+        words = ["copper", "lantern"] if both and i % 4 else ["vinegar", "harbour"] if both else []
+        words = words or [("copper", "lantern", "vinegar", "harbour")[i % 4]] * (i % 3 > 0)
+        words += list(rng.choice(filler, 12))
+        rows.append((i, " ".join(rng.permutation(words)), int(both)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train(docs.where("doc_id < 1200"), docs.select("doc_id", "toxic"))
+    right = [(r.p >= 0.5) == (r.toxic == 1) for r in score(docs.where("doc_id >= 1200"), model, column="p").collect()]
+    assert np.mean(right) > 0.95
