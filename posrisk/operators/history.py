@@ -19,9 +19,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from posrisk.functions.columns import delivered_late, normalized_status
-from posrisk.schema import DPD, DPD_DEF, KEY, LOAN, MONTH, REPORTED_AT, STATUS
+from posrisk.schema import DPD, DPD_DEF, KEY, LABEL, LOAN, MONTH, REPORTED_AT, STATUS
 
 _LATEST = "_latest_reported_at"
 
@@ -234,6 +235,39 @@ def loan_summary(current: DataFrame) -> DataFrame:
     )
 
 
+def loan_stacking(current: DataFrame, apps: DataFrame) -> DataFrame:
+    """Per customer: loans, the most open in one month and when, and months with several open.
+
+    A loan is open from its first to its last month, gaps included.  Loans are
+    reduced to their first and last months, and these to one row per customer
+    and month, so a customer with very many loans is no larger than others.
+    """
+    known = current.where(F.col(KEY).isNotNull() & F.col(LOAN).isNotNull() & F.col(MONTH).isNotNull())
+    loans = known.groupBy(KEY, LOAN).agg(F.min(MONTH).alias("_first"), F.max(MONTH).alias("_last"))
+    turns = F.array(
+        F.struct(F.col("_first").alias("_month"), F.lit(1).alias("_opened"), F.lit(0).alias("_closed")),
+        F.struct((F.col("_last") + 1).alias("_month"), F.lit(0).alias("_opened"), F.lit(1).alias("_closed")),
+    )
+    changes = loans.select(KEY, F.inline(turns)).groupBy(KEY, "_month").agg(
+        F.sum("_opened").alias("_opened"), F.sum("_closed").alias("_closed")
+    )
+    by_month = Window.partitionBy(KEY).orderBy("_month")
+    spans = changes.select(
+        KEY,
+        "_month",
+        "_opened",
+        F.sum(F.col("_opened") - F.col("_closed")).over(by_month).alias("_open"),
+        (F.lead("_month").over(by_month) - F.col("_month")).alias("_lasts"),
+    )
+    stacked = spans.groupBy(KEY).agg(
+        F.sum("_opened").alias("loans"),
+        F.max("_open").alias("peak_loans"),
+        F.max_by("_month", F.struct("_open", -F.col("_month"))).alias("peak_month"),
+        F.coalesce(F.sum(F.when(F.col("_open") >= 2, F.col("_lasts"))), F.lit(0)).alias("stacked_months"),
+    )
+    return stacked.join(apps.select(KEY, LABEL).dropDuplicates([KEY]), KEY, "left")
+
+
 def monthly_delinquency(current: DataFrame) -> DataFrame:
     """Per balance month: loan-months, loans, late rows and share, mean DPD, summed tolerant DPD."""
     agg = (

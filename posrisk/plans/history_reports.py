@@ -14,7 +14,7 @@ from posrisk.functions.columns import utc_instant
 from posrisk.operators import history as H
 from posrisk.operators import migration as M
 from posrisk.plans.inputs import current_history_of, written_current_history, written_history_features
-from posrisk.schema import KEY, REPORTED_AT
+from posrisk.schema import KEY, LABEL, REPORTED_AT
 from posrisk.sources.tables import POS_BALANCE, read_applications, read_pos_balance, require_inputs
 
 # Default point in time for as-of features and for the upsert demonstration.
@@ -78,6 +78,17 @@ def pos_vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.vintage_curves(current_history_of(spark, data_dir))
 
 
+def pos_delinquency_forecast(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """Today's POS loans per days-past-due band over the next ``months``, for loss planning."""
+    rows = M.delinquency_forecast(current_history_of(spark, data_dir), months)
+    return spark.createDataFrame(rows, "months_ahead int, band string, expected_loans double, share_pct double")
+
+
+def loan_stacking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who repay several POS loans at once, next to whether they defaulted."""
+    return H.loan_stacking(current_history_of(spark, data_dir), read_applications(spark, data_dir, [KEY, LABEL]))
+
+
 def pos_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.feed_quality(read_pos_balance(spark, data_dir))
 
@@ -211,6 +222,20 @@ SELECT MONTHS_BALANCE,
   CAST(coalesce(sum(SK_DPD_DEF), 0) AS BIGINT) AS total_dpd_def
 FROM current_history WHERE MONTHS_BALANCE IS NOT NULL GROUP BY MONTHS_BALANCE"""
 
+LOAN_STACKING_SQL = f"""WITH {CURRENT_HISTORY_CTE},
+loans AS (SELECT SK_ID_CURR, SK_ID_PREV, min(MONTHS_BALANCE) AS a, max(MONTHS_BALANCE) AS b FROM current_history
+          WHERE SK_ID_CURR IS NOT NULL AND SK_ID_PREV IS NOT NULL AND MONTHS_BALANCE IS NOT NULL GROUP BY ALL),
+months AS (SELECT SK_ID_CURR, month, count(*) AS n FROM (
+           SELECT SK_ID_CURR, unnest(generate_series(a, b)) AS month FROM loans) GROUP BY ALL),
+apps AS (SELECT DISTINCT SK_ID_CURR, TARGET FROM loan_applications)
+SELECT m.SK_ID_CURR,
+  CAST((SELECT count(*) FROM loans l WHERE l.SK_ID_CURR = m.SK_ID_CURR) AS BIGINT) AS loans,
+  CAST(max(n) AS BIGINT) AS peak_loans,
+  (min(struct_pack(n := -n, month := month))).month AS peak_month,
+  CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS stacked_months,
+  any_value(TARGET) AS TARGET
+FROM months m LEFT JOIN apps ON m.SK_ID_CURR = apps.SK_ID_CURR GROUP BY m.SK_ID_CURR"""
+
 POS_ROLL_RATES_SQL = f"""WITH {CURRENT_HISTORY_CTE},
 m AS (SELECT SK_ID_PREV, MONTHS_BALANCE, max(SK_DPD) AS dpd FROM current_history
       WHERE SK_ID_PREV IS NOT NULL AND MONTHS_BALANCE IS NOT NULL AND SK_DPD IS NOT NULL GROUP BY ALL),

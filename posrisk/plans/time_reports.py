@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posrisk.functions.columns import utc_instant
+from posrisk.operators.lending import approval_steps, approvals_by_group
 from posrisk.operators.modelling import baseline_fill_values, distinct_applications
 from posrisk.operators.point_in_time import application_time_features as features_known_then
 from posrisk.operators.scoring import with_fitted_state
-from posrisk.operators.segments import cohort_means
+from posrisk.operators.segments import age_band, cohort_means
 from posrisk.plans.history_reports import CURRENT_HISTORY_CTE, DEFAULT_CUTOFF, HISTORY_FEATURES_CTE
 from posrisk.plans.inputs import checkpointed, materialize, reuse_or_write, written_history_features
 from posrisk.plans.study import Comparison, model_name
@@ -26,6 +27,7 @@ from posrisk.sources.tables import (
     APPLICATIONS,
     DATES,
     POS_BALANCE,
+    input_signature,
     read_applications,
     read_dates,
     read_pos_balance,
@@ -64,13 +66,50 @@ def split_at(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -
     return materialize(spark, prepared.select(KEY, LABEL, SPLIT_FLAG, *ENHANCED_FEATURES), "split_by_time")
 
 
+_RUNS: dict[tuple, Comparison] = {}
+
+
+def run_at(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> Comparison:
+    """The six models before and after ``cutoff``, fitted once per application and state of the inputs."""
+    sig = input_signature(spark, data_dir, APPLICATIONS, POS_BALANCE, DATES)
+    key = (spark.sparkContext.applicationId, sig, cutoff)
+    if key not in _RUNS:
+        _RUNS[key] = Comparison(spark, split_at(spark, data_dir, cutoff))
+    return _RUNS[key]
+
+
+def approval_strategy(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, step: int = 10) -> DataFrame:
+    """What approving the safest tenth, two tenths and so on of later applicants would cost, per model.
+
+    Applicants are approved from the lowest default probability up.  The gap
+    between a model with POS history and one without is what that history is
+    worth to a lender.
+    """
+    run = run_at(spark, data_dir, cutoff)
+    credit = run.split.select(KEY, F.col("AMT_CREDIT").alias("credit"))
+    return approval_steps(run.all_predictions.withColumn("model_name", model_name()).join(credit, KEY), step)
+
+
+def fair_lending_report(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Approvals and wrongly declined applicants by gender and age band, per model, on later applicants."""
+    run = run_at(spark, data_dir, cutoff)
+    gender = F.upper(F.regexp_replace("CODE_GENDER", r"^\s+|\s+$", ""))
+    groups = (
+        distinct_applications(read_applications(spark, data_dir, [KEY, "CODE_GENDER"]))
+        .join(run.split.select(KEY, "DAYS_BIRTH"), KEY)
+        .select(KEY, gender.alias("gender"), age_band(F.col("DAYS_BIRTH")).cast("string").alias("age"))
+    )
+    tested = run.all_predictions.withColumn("model_name", model_name()).join(groups, KEY)
+    return approvals_by_group(tested, ["gender", "age"])
+
+
 def out_of_time_comparison(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """The six models trained on applications before ``cutoff`` and tested on the later ones.
 
     Shows whether POS history still helps when models meet the future, with
     nothing but what was known when each application was made.
     """
-    run = Comparison(spark, split_at(spark, data_dir, cutoff))
+    run = run_at(spark, data_dir, cutoff)
     sides = run.split.agg(
         F.count_if(F.col(SPLIT_FLAG) == 0).alias("train_rows"),
         F.count_if((F.col(SPLIT_FLAG) == 0) & (F.col(LABEL) == 1)).alias("train_defaults"),

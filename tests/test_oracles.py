@@ -25,6 +25,7 @@ CASES = [
     (hist.contract_status_counts, hist.CONTRACT_STATUS_COUNTS_SQL),
     (hist.pos_roll_rates, hist.POS_ROLL_RATES_SQL),
     (hist.pos_vintage_curves, hist.POS_VINTAGE_CURVES_SQL),
+    (hist.loan_stacking, hist.LOAN_STACKING_SQL),
     (hist.pos_feed_quality, hist.POS_FEED_QUALITY_SQL),
     (hist.top_delinquent_customers, hist.TOP_DELINQUENT_CUSTOMERS_SQL),
     (mod.modelling_table, mod.MODELLING_TABLE_SQL),
@@ -65,6 +66,7 @@ def test_odd_tables(spark, data_root):
     """The small table copy with nulls, repeats and repeated keys gives the same answers."""
     odd = f"{data_root}/odd"
     moves = [(hist.pos_roll_rates, hist.POS_ROLL_RATES_SQL), (hist.pos_vintage_curves, hist.POS_VINTAGE_CURVES_SQL)]
+    moves.append((hist.loan_stacking, hist.LOAN_STACKING_SQL))
     for job, sql in CASES[:3] + moves + [(mod.modelling_table, mod.MODELLING_TABLE_SQL)]:
         assert_same(job(spark, odd), duck(odd, sql))
 
