@@ -24,10 +24,16 @@ from posrisk.llm.toxicity import fold, score, train
 PASSAGE_WORDS = 51
 
 
+def _plainly_named(docs: DataFrame) -> DataFrame:
+    """The same columns under names that clash with nothing a stage adds; ids and texts keep theirs."""
+    return docs.toDF(*(c if c in ("doc_id", "text") else f"other_{i}" for i, c in enumerate(docs.columns)))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a toxicity under one half; the labels of every fifth document stay out of the fit."""
     model = train(docs, spark.read.parquet(f"{folder}/labels.parquet").where(fold("doc_id", 5) != 0))
-    return score(docs, model, column="toxicity").where("toxicity < 0.5").select(docs.columns)
+    plain = _plainly_named(docs)
+    return score(plain, model, column="toxicity").where("toxicity < 0.5").select(plain.columns).toDF(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,11 +43,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without passages of over 50 words that an earlier one or an earlier part holds."""
-    found = remove_repeats(docs, min_words=PASSAGE_WORDS)
+    plain = _plainly_named(docs)
+    found = remove_repeats(plain, min_words=PASSAGE_WORDS)
     if "n_chars" in docs.columns:
-        shorter = F.when(F.col("repeat_n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-        found = found.withColumn("n_chars", shorter.cast(docs.schema["n_chars"].dataType))
-    return found.select(docs.columns)
+        name = plain.columns[docs.columns.index("n_chars")]
+        shorter = F.when(F.col("repeat_n_removed") > 0, F.length("text")).otherwise(F.col(name))
+        found = found.withColumn(name, shorter.cast(docs.schema["n_chars"].dataType))
+    return found.select(plain.columns).toDF(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -64,9 +72,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to ``documents``; each reads what the one before it wrote."""
+    """Apply all stages to ``documents``; each reads what the one before it wrote, which then goes."""
     scratch = Scratch(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
+    before = None
     for _, stage in STAGES[:-1]:
         docs = scratch.write(stage(spark, docs, folder))
+        if before is not None:
+            scratch.drop(before)
+        before = docs
     return STAGES[-1][1](spark, docs, folder)
