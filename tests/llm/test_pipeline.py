@@ -22,3 +22,12 @@ def test_repeated_passages_count_in_words(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     got = corpus_pipeline.without_repeats(spark, docs, "").orderBy("doc_id").collect()
     assert len(texts[0]) < 400 and [r.text for r in got] == [texts[0], "two ", texts[2]]
+
+
+def test_columns_named_like_those_of_a_stage(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(60)
+    docs = docs.selectExpr("*", "1 AS toxicity", "2L AS repeat_n_removed", "'x' AS text_key", "3 AS component")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf0001).collect()
+        assert 0 < len(kept) <= 60, name
+        assert {(r.toxicity, r.repeat_n_removed, r.text_key, r.component) for r in kept} == {(1, 2, "x", 3)}
