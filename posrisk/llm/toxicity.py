@@ -40,6 +40,8 @@ LEAST_APART = 5.0
 COMMON_SHARE = 0.3
 #: Two terms are tried as a pair if each stands in this share of the toxic training documents.
 PAIRED_SHARE = 0.05
+#: At most so many terms are tried in pairs, the most frequent ones: the search takes their number squared in memory.
+MOST_PAIRED = 2000
 #: A pair brings its terms in if documents with both differ between the classes by so many standard errors ...
 LEAST_PAIR_APART = 8.0
 #: ... and by so many times more than documents with either.
@@ -118,7 +120,9 @@ def _telling_terms(encoded: DataFrame, n_clean: int, n_toxic: int) -> tuple[np.n
     error = np.sqrt(spread * (1 / n_toxic + 1 / n_clean)) + 1e-7
     telling = np.abs(toxic / n_toxic - clean / n_clean) >= LEAST_APART * error
     alone = telling | (seen >= COMMON_SHARE * n)
-    return term[alone].astype(np.int64), term[in_toxic >= PAIRED_SHARE * n_toxic].astype(np.int64)
+    frequent = np.flatnonzero(in_toxic >= PAIRED_SHARE * n_toxic)
+    frequent = frequent[np.lexsort((term[frequent], -in_toxic[frequent]))][:MOST_PAIRED]
+    return term[alone].astype(np.int64), term[frequent].astype(np.int64)
 
 
 def telling_pairs(documents: list[tuple], toxic: np.ndarray, tried: np.ndarray) -> np.ndarray:
@@ -126,18 +130,24 @@ def telling_pairs(documents: list[tuple], toxic: np.ndarray, tried: np.ndarray)
     together = np.zeros((2, len(tried), len(tried)), np.float32)
     for kind in (0, 1):
         rows = np.flatnonzero(toxic == kind)
-        for part in np.array_split(rows, max(1, len(rows) // 1000)):
+        for part in np.array_split(rows, max(1, len(rows) // 500)):
             present = np.zeros((len(part), len(tried)), np.float32)
             for i, row in enumerate(part):
                 present[i, np.flatnonzero(np.isin(tried, documents[row][0], assume_unique=True))] = 1
             together[kind] += present.T @ present
     n = np.bincount(toxic.astype(int), minlength=2)
-    overall = together.sum(axis=0) / n.sum()
-    error = np.sqrt(overall * (1 - overall) * (1 / n[0] + 1 / n[1])) + 1e-7
-    apart = np.abs(together[1] / n[1] - together[0] / n[0]) / error
-    alone = np.diag(apart)
-    better = (apart >= LEAST_PAIR_APART) & (apart >= LEAST_GAIN * np.maximum(alone[:, None], alone[None]))
-    return tried[better.any(axis=1)]
+
+    def apart(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        overall = (clean + toxic) / n.sum()
+        error = np.sqrt(overall * (1 - overall) * (1 / n[0] + 1 / n[1])) + 1e-7
+        return np.abs(toxic / n[1] - clean / n[0]) / error
+
+    alone = apart(np.diag(together[0]), np.diag(together[1]))
+    tells = np.zeros(len(tried), bool)
+    for i in range(len(tried)):
+        pairs = apart(together[0, i], together[1, i])
+        tells[i] = ((pairs >= LEAST_PAIR_APART) & (pairs >= LEAST_GAIN * np.maximum(alone[i], alone))).any()
+    return tried[tells]
 
 
 def fit(documents: list[tuple], toxic: np.ndarray, epochs: int = 15, seed: int = 7) -> FactorizationMachine:
