@@ -169,7 +169,9 @@ def test_csv_tables_bind_by_header(spark, scratch):
     from posrisk.sources.tables import read_applications, require_inputs
 
     order = ["target", "amt_annuity", "sk_id_curr", "days_employed", "name_income_type"]
-    lines = [",".join(order), "1, inf ,5,365243,Salaried", "0,NA,6,-100, Retired ", "0,12.5,7,1.5,NULL"]
+    others = ["cnt_children", "amt_income_total", "amt_credit", "days_birth", "cnt_fam_members"]
+    lines = ["1, inf ,5,365243,Salaried", "0,NA,6,-100, Retired ", "0,12.5,7,1.5,"]
+    lines = [",".join(order + others), *(line + ",0,1e5,2e5,-9000,1" for line in lines)]
     folder = os.path.join(scratch, "tables")
     os.makedirs(folder)
     with open(os.path.join(folder, "loan_applications.csv"), "w") as fh:
@@ -177,7 +179,8 @@ def test_csv_tables_bind_by_header(spark, scratch):
     require_inputs(spark, folder, "loan_applications")
     rows = {r["SK_ID_CURR"]: r for r in read_applications(spark, folder).collect()}
     assert rows[5]["AMT_ANNUITY"] == math.inf and rows[5]["TARGET"] == 1 and rows[5]["DAYS_EMPLOYED"] == 365243
-    assert rows[6]["AMT_ANNUITY"] is None and rows[6]["NAME_INCOME_TYPE"] == "Retired"
+    assert rows[6]["AMT_ANNUITY"] is None and rows[6]["NAME_INCOME_TYPE"] == " Retired "  # text stays as stored
     assert rows[7]["DAYS_EMPLOYED"] is None and rows[7]["NAME_INCOME_TYPE"] is None
+    assert all(r["AMT_CREDIT"] == 2e5 for r in rows.values())
     with pytest.raises(FileNotFoundError):
         require_inputs(spark, folder, "pos_cash_balance")
