@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 
@@ -25,6 +26,17 @@ CASES = {
     "<pre>a  b\n   c</pre>": "a  b\n   c",
     "a < b and <unclosed": "a < b and <unclosed",
     "</p></div>x</table>y": "xy",
+    "<td>a</td><td>b</td>": "a b",
+    "<table>loose<tr><td>a<td>b</table>": "loose\n\na  b",
+    "<div style=visibility:hidden>a<b style='visibility: visible'>b</b>c</div>d": "b\nd",
+    "<b style='display:none;display:block'>a</b><b style='display:none!important;display:block'>b</b>": "a",
+    "<table><tr><td rowspan=2>a<td>b<tr><td>c</table>": "a  b\n   c",
+    "<table><tr><td colspan=2>wide one<td>b<tr><td>1<td>2<td>3</table>": "wide one  b\n1  2  3",
+    "<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d</table>": "a  b\n   c\n   d",
+    "<ul><li></ul>after": "after",
+    "<p don't>it</p><p title='>'>isn't</p>": "it\n\nisn't",
+    "a<!-->b<!-- c": "ab",
+    "a <b title='x>b</b> c": "a b c",
     "<h1>Head</h1>\n  <p> some\n  text </p>": "Head\n\nsome text",
 }
 
@@ -34,6 +46,20 @@ def test_layout(page):
     assert render(page) == CASES[page]
 
 
+@pytest.mark.parametrize(
+    "unit",
+    ["<a ", "<!x", "<a x='>'", "<a '>'", "</b", "<div>x", "<table><td>x", "<ul><li>x", "<td rowspan=9999>x", "<tr><td>x<td rowspan=0>",
+     "<td colspan=1000>x", "<p><table><div>", "&", "<b x=\""],
+)
+def test_time_and_output_grow_with_the_page(unit):
+    """Broken markup made up for the test, repeated to 300 KB."""
+    page = unit * (300_000 // len(unit))
+    started = time.process_time()
+    text = render(f"<table><p>{page}")
+    assert time.process_time() - started < 60
+    assert len(text) < 100 * len(page) and text.count("x") >= page.count(">x")
+
+
 def test_deep_pages_and_odd_rows(spark):
     assert render("<div>" * 50_000 + "deep") == "deep"
     pages = spark.createDataFrame([(1, None, "u"), (None, "<p>x", None)], "page_id long, html string, url string")
