@@ -3,9 +3,10 @@
 A rule names a host and a path, and fits that host with all its subdomains; the
 longest fitting rule decides.  Pages without a rule take over what is decided for
 their aliases: addresses are linked to the target of their redirects and canonical
-links, in the page, in a table of redirects or by the usual spellings of one address
-(www. and m. hosts, query, fragment, closing slash, .html), and connected components of
-these links are the aliases.  Any allowed alias outweighs blocked ones.
+links, in the page or in a table of redirects, and connected components of these links
+are the aliases.  Spellings of one address (www. and m. hosts, fragment, closing slash,
+.html, tracking parameters) count as one; other queries tell pages apart, as behind
+``/out?u=...``.  Any allowed alias outweighs blocked ones.
 
 Defined results: a null address, or one without ``://``, has an empty host and path, no
 alias and the verdict allow; repeated rows are judged alike.
@@ -39,16 +40,40 @@ def _path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def _address(url: Column) -> Column:
-    """An address without scheme and fragment; null without a host."""
+def _usual(url: Column) -> Column:
+    """The usual spelling of an address, without its scheme; null without a host."""
+    host = F.regexp_replace(_host(url), r"^(www|m)\.", "")
     query = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^?#]*(\?[^#]*)", 1)
-    return F.when(_host(url) != "", F.concat(_host(url), _path(url), query))
+    query = F.regexp_replace(query, r"(?<=[?&])(utm_[^&=]*|gclid|fbclid)=[^&]*(&|$)", "")
+    path = F.regexp_replace(_path(url), r"(\.html?|/)$", "")
+    return F.when(_host(url) != "", F.concat(host, path, F.regexp_replace(query, r"[?&]+$", "")))
 
 
-def _usual(url: Column) -> Column:
-    """The usual spelling of an address."""
-    host = F.regexp_replace(_host(url), r"^(www|m)\.", "")
-    return F.when(_host(url) != "", F.concat(host, F.regexp_replace(_path(url), r"(\.html?|/)$", "")))
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+    step = lambda done, part: (
+        F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(part == ".", done)
+        .otherwise(F.concat(done, F.array(part)))
+    )
+    return F.array_join(F.aggregate(F.split(path, "/", -1), F.expr("cast(array() as array<string>)"), step), "/")
+
+
+def _target(url: Column, found: Column) -> Column:
+    """The full address that a link ``found`` on the page ``url`` leads to; null where it leads nowhere else."""
+    link = F.regexp_replace(found, "&amp;", "&")
+    site = F.concat(F.lit("http://"), _host(url))
+    parts = lambda pattern: F.regexp_extract(link, pattern, 1)
+    own_path, rest = parts(r"(?s)^([^?#]*)"), parts(r"(?s)^[^?#]*(.*)$")
+    folder = F.regexp_replace(F.concat(F.lit("/"), F.regexp_replace(_path(url), "^/", "")), "[^/]*$", "")
+    return (
+        F.when(link.rlike(r"(?i)^[a-z][a-z0-9+.-]*://"), link)
+        .when(link.rlike(r"(?i)^(#|$|[a-z][a-z0-9+.-]*:)") | (_host(url) == ""), F.lit(None))
+        .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+        .when(link.startswith("?"), F.concat(site, _path(url), link))
+        .when(link.startswith("/"), F.concat(site, _without_dots(own_path), rest))
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, own_path)), rest))
+    )
 
 
 def _fitting(rules: dict[str, str]) -> Column:
@@ -74,32 +99,33 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = RULES, redirects: Data
             "page_id",
             _host(url).alias("host"),
             _path(url).alias("path"),
-            _address(url).alias("address"),
-            _usual(url).alias("usual"),
-            _address(target(_CANONICAL, r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""")).alias("canonical"),
-            _address(target(_REFRESH, r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""")).alias("moved"),
+            _usual(url).alias("address"),
+            _usual(_target(url, target(_CANONICAL, r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)"""))).alias("canonical"),
+            _usual(_target(url, target(_REFRESH, r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)"""))).alias("moved"),
         )
         .withColumn("rule", _fitting(rules))
         .withColumn("decided", decided)
     )
-    # Usual spellings are marked, as the same text can also be an address.
-    usual = F.concat(F.lit("~"), "usual")
-    links = judged.select(F.col("address").alias("a"), F.explode(F.array(usual, "canonical", "moved")).alias("b"))
+    links = judged.select(F.col("address").alias("a"), F.explode(F.array("canonical", "moved")).alias("b"))
     if redirects is not None:
-        moved = redirects.select(_address(F.col("source")).alias("a"), _address(F.col("target")).alias("b"))
-        links = links.unionByName(moved)
-    aliases = scratch.write(connected_components(scratch, links.where("a is not null and b is not null")))
+        links = links.unionByName(redirects.select(_usual(F.col("source")).alias("a"), _usual(F.col("target")).alias("b")))
+    aliases = scratch.write(connected_components(scratch, links.where("a <> b")))
     aliases = aliases.select(F.col("node").alias("address"), "component")
-    # One row per component that has a decision; every page of a component needs just that row.
-    known = judged.where("decided is not null").groupBy("address").agg(F.max(F.col("decided") == "allow").alias("allowed"))
-    known = known.join(aliases, "address").groupBy("component").agg(F.max("allowed").alias("allowed"))
-    shared = aliases.join(known, "component").select("address", "allowed")
-    return judged.join(shared, "address", "left").select(
-        "page_id",
-        "host",
-        "path",
-        "rule",
-        F.coalesce("decided", F.when(F.col("allowed"), "allow").when(~F.col("allowed"), "block"), F.lit("allow")).alias("verdict"),
+    # One row per address and per component that has a decision; a page needs just that row.
+    known = judged.where("decided is not null and address is not null")
+    known = scratch.write(known.groupBy("address").agg(F.max(F.col("decided") == "allow").alias("allowed")))
+    of_component = known.join(aliases, "address").groupBy("component").agg(F.max("allowed").alias("allowed"))
+    shared = aliases.join(of_component, "component").select("address", "allowed")
+    shared = scratch.write(shared.unionByName(known.join(aliases, "address", "left_anti")))
+    # Only pages without a rule look for one.
+    open_ = F.col("decided").isNull() & F.col("address").isNotNull()
+    inherited = F.when(F.col("allowed"), "allow").when(~F.col("allowed"), "block").otherwise("allow")
+    out = ["page_id", "host", "path", "rule"]
+    return (
+        judged.where(open_)
+        .join(shared, "address", "left")
+        .select(*out, inherited.alias("verdict"))
+        .unionByName(judged.where(~open_).select(*out, F.coalesce("decided", F.lit("allow")).alias("verdict")))
     )
 
 
