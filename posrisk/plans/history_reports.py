@@ -13,7 +13,13 @@ from pyspark.sql.window import Window
 from posrisk.functions.columns import utc_instant
 from posrisk.operators import history as H
 from posrisk.operators import migration as M
-from posrisk.plans.inputs import current_history_of, written_current_history, written_history_features
+from posrisk.operators.early_warning import early_warnings
+from posrisk.plans.inputs import (
+    current_history_of,
+    materialize,
+    written_current_history,
+    written_history_features,
+)
 from posrisk.schema import KEY, LABEL, REPORTED_AT
 from posrisk.sources.tables import POS_BALANCE, read_applications, read_pos_balance, require_inputs
 
@@ -84,6 +90,11 @@ def pos_delinquency_forecast(spark: SparkSession, data_dir: str, months: int = 1
     return spark.createDataFrame(rows, "months_ahead int, band string, expected_loans double, share_pct double")
 
 
+def early_warning_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans still in order, with their risk of falling 30 days behind within three months, for early contact."""
+    return early_warnings(written_current_history(spark, data_dir), lambda df: materialize(spark, df, "early_warning"))
+
+
 def loan_stacking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who repay several POS loans at once, next to whether they defaulted."""
     return H.loan_stacking(current_history_of(spark, data_dir), read_applications(spark, data_dir, [KEY, LABEL]))

@@ -9,16 +9,16 @@ from pyspark.sql.window import Window
 from posrisk.functions.columns import round_half_even
 from posrisk.operators.metrics import calibration_bins, calibration_summary, roc_auc
 from posrisk.operators.models import (
-    fit_logistic,
     forest_shape,
     importances,
     lay_out,
     logistic_terms,
     tree_shape,
 )
-from posrisk.operators.split import balanced_class_weights, fit_standardizer, standardize, stratified_folds
+from posrisk.operators.scorecard import points_scorecard as build_scorecard
+from posrisk.operators.split import balanced_class_weights, stratified_folds
 from posrisk.operators.split import split_summary as summarize_split
-from posrisk.plans.inputs import write_table
+from posrisk.plans.inputs import materialize, write_table
 from posrisk.plans.modelling_jobs import MODELLING_TABLE_CTE
 from posrisk.plans.study import Comparison, Study, model_name
 from posrisk.schema import BASELINE_FEATURES, ENHANCED_FEATURES, FEATURE_SETS, HISTORY_TAGS, KEY, LABEL, SPLIT_FLAG
@@ -58,17 +58,19 @@ def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_full_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced, L2 logistic regression on every application, standardised by all rows."""
-    study = Study.of(spark, data_dir)
-    table = study.modelling
-    stats = fit_standardizer(table, ENHANCED_FEATURES)
-    weights = balanced_class_weights(table, LABEL)
-    data = standardize(table, stats, ENHANCED_FEATURES).join(
-        F.broadcast(weights.select(LABEL, "weight")), LABEL
-    )
-    fitted = fit_logistic(data, ENHANCED_FEATURES, LABEL, "weight", feature_set="enhanced")
+    fitted, _ = Study.of(spark, data_dir).full_fit
     return _rows(spark, logistic_terms(fitted), "term string, coefficient double")
 
 
+def points_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the 20 features as a points scorecard, the form in which lenders apply a model by hand."""
+    rows = build_scorecard(Study.of(spark, data_dir).modelling, ENHANCED_FEATURES)
+    schema = (
+        "feature string, bin int, upper_edge double, applications bigint, defaults bigint, woe double, points double"
+    )
+    return materialize(spark, _rows(spark, rows, schema), "points_scorecard")
+
+
 def logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study.of(spark, data_dir)
     rows = []

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posrisk.operators.metrics import class_metrics, confusion, roc_auc
-from posrisk.operators.models import FITTERS, MODEL_FAMILIES, FittedModel, lay_out
+from posrisk.operators.models import FITTERS, MODEL_FAMILIES, FittedModel, fit_logistic, lay_out
 from posrisk.operators.split import (
     balanced_class_weights,
     fit_standardizer,
@@ -157,6 +157,14 @@ class Study(Comparison):
     def modelling(self) -> DataFrame:
         return modelling_table_of(self.spark, self.data_dir)
 
+    @cached_property
+    def full_fit(self) -> tuple[FittedModel, DataFrame]:
+        """The logistic model of all applications, and the means and divisors it standardises by."""
+        stats = materialize(self.spark, fit_standardizer(self.modelling, ENHANCED_FEATURES), "standardizer")
+        rows = standardize(self.modelling, stats, ENHANCED_FEATURES)
+        rows = with_weights(rows, balanced_class_weights(self.modelling, LABEL), LABEL)
+        return fit_logistic(rows, ENHANCED_FEATURES, LABEL, feature_set="enhanced"), stats
+
     @cached_property
     def split(self) -> DataFrame:
         """The modelling table with ``IS_TEST``, written once."""
