@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from posrisk.functions.columns import utc_instant
+from posrisk.operators.added_sources import code_texts, fill_by_training, value_of_sources
 from posrisk.operators.lending import approval_steps, approvals_by_group
 from posrisk.operators.modelling import baseline_fill_values, distinct_applications
 from posrisk.operators.point_in_time import application_time_features as features_known_then
@@ -15,12 +17,14 @@ from posrisk.plans.history_reports import CURRENT_HISTORY_CTE, DEFAULT_CUTOFF, H
 from posrisk.plans.inputs import checkpointed, materialize, reuse_or_write, written_history_features
 from posrisk.plans.study import Comparison, model_name
 from posrisk.schema import (
+    APPLICATION_SCHEMA,
     APPLIED_AT,
     BASELINE_FEATURES,
     ENHANCED_FEATURES,
     HISTORY_FEATURES,
     KEY,
     LABEL,
+    SCORE,
     SPLIT_FLAG,
 )
 from posrisk.sources.tables import (
@@ -128,6 +132,30 @@ def out_of_time_comparison(spark: SparkSession, data_dir: str, cutoff: str = DEF
     )
 
 
+def data_source_value(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """ROC area on later applicants as one data source after another joins the model.
+
+    Shows whether POS history still helps a lender that already knows
+    everything else about an applicant.
+    """
+    numbers = ["AMT_GOODS_PRICE", "DAYS_REGISTRATION", "DAYS_ID_PUBLISH", "REGION_RATING_CLIENT"]
+    scores = ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"]
+    texts = [f.name for f in APPLICATION_SCHEMA.fields if isinstance(f.dataType, StringType)]
+    more = distinct_applications(read_applications(spark, data_dir, [KEY, *numbers, *scores, *texts]))
+    rows = materialize(spark, run_at(spark, data_dir, cutoff).split.join(more, KEY), "all_sources")
+    rows, codes = code_texts(fill_by_training(rows, [*numbers, *scores]), texts)
+    steps = [
+        ("baseline", BASELINE_FEATURES),
+        ("attributes", [*numbers, *codes]),
+        ("external_scores", scores),
+        ("frequency", HISTORY_FEATURES[:3]),
+        ("payment_quality", HISTORY_FEATURES[3:10]),
+        ("recency", HISTORY_FEATURES[10:]),
+        ("preference", [SCORE]),
+    ]
+    return value_of_sources(rows, steps, lambda df: materialize(spark, df, "source_value"))
+
+
 def feature_drift_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate and mean history features per month of application, to watch the feed for drift."""
     apps = read_applications(spark, data_dir, [KEY, LABEL])
