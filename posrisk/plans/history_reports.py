@@ -109,7 +109,8 @@ def top_delinquent_customers(spark: SparkSession, data_dir: str, k: int = 100) -
     feats = written_history_features(spark, data_dir).select(KEY, "SK_DPD_SUM", "SK_DPD_MAX", "POS_LOAN_COUNT")
     # Top-k first (a bounded sort), then the application lookup on k keys only.
     top = feats.orderBy(F.col("SK_DPD_SUM").desc(), F.col(KEY).asc()).limit(k)
-    app_keys = read_applications(spark, data_dir, [KEY]).distinct().withColumn("has_application", F.lit(1))
+    found = read_applications(spark, data_dir, [KEY]).join(F.broadcast(top.select(KEY)), KEY, "left_semi")
+    app_keys = found.distinct().withColumn("has_application", F.lit(1))
     w = Window.orderBy(F.col("SK_DPD_SUM").desc(), F.col(KEY).asc())
     return (
         top.join(app_keys, KEY, "left")
