@@ -4,7 +4,9 @@ Every streaming job reads its input table as a file stream, keeps progress
 in a checkpoint under the shared work folder, and writes through
 ``foreachBatch`` with idempotent merges, so a restart that replays a batch
 changes nothing.  Each job returns its result table once the input that is
-present has been processed (``availableNow`` trigger).
+present has been processed (``availableNow`` trigger).  The files that are
+present form one batch, so catching up on a long feed costs one pass over it;
+``files_per_batch`` cuts them into smaller batches.
 """
 
 from __future__ import annotations
@@ -38,9 +40,11 @@ def upsert_history_features(
     return store.features()
 
 
-def _file_stream(spark: SparkSession, path: str, schema, files_per_batch: int) -> DataFrame:
+def _file_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None) -> DataFrame:
     """A parquet file stream over ``path``: a folder of files, or one file named inside its folder."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -55,7 +59,7 @@ def stream_history_features(
     source: str | None = None,
     store_root: str | None = None,
     checkpoint: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the feature store current as balance files arrive; return the features."""
     root = store_root or work_path(spark, "history_stream")

@@ -154,3 +154,25 @@ def test_late_delivery_monitor(spark, sf001, scratch):
 def test_upsert_job_equals_batch(spark, sf001):
     pos = read_pos_balance(spark, sf001)
     assert same_rows(S.upsert_history_features(spark, sf001), H.history_features(H.current_history(pos)))
+
+
+def _batches(checkpoint):
+    return len([f for f in os.listdir(os.path.join(checkpoint, "commits")) if not f.startswith(".")])
+
+
+def _three_files(rows, path):
+    for i in range(3):
+        rows.coalesce(1).write.mode("append").parquet(path)
+    return path
+
+
+def test_waiting_balance_files_are_merged_at_once(spark, scratch):
+    rows = pos_frame(spark)
+    src = _three_files(rows, os.path.join(scratch, "incoming"))
+    want = H.history_features(H.current_history(rows))
+    for limit, batches in ((None, 1), (1, 3)):
+        store, ckpt = os.path.join(scratch, f"store{batches}"), os.path.join(scratch, f"ckpt{batches}")
+        options = {} if limit is None else {"files_per_batch": limit}
+        out = S.stream_history_features(spark, scratch, source=src, store_root=store, checkpoint=ckpt, **options)
+        assert same_rows(out, want)
+        assert _batches(ckpt) == batches
