@@ -176,3 +176,11 @@ def test_waiting_balance_files_are_merged_at_once(spark, scratch):
         out = S.stream_history_features(spark, scratch, source=src, store_root=store, checkpoint=ckpt, **options)
         assert same_rows(out, want)
         assert _batches(ckpt) == batches
+
+
+def test_waiting_balance_files_are_counted_at_once(spark, scratch):
+    rows = pos_frame(spark)
+    src, ckpt = _three_files(rows, os.path.join(scratch, "incoming")), os.path.join(scratch, "ckpt")
+    out = S.stream_late_delivery_monitor(spark, scratch, source=src, output=os.path.join(scratch, "out"), checkpoint=ckpt)
+    assert out.agg(F.sum("rows")).first()[0] == 3 * rows.count()
+    assert _batches(ckpt) == 1
