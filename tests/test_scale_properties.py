@@ -16,6 +16,7 @@ from posrisk.plans import input_reports as inp
 from posrisk.plans import segment_reports as seg
 from posrisk.schema import POS_SCHEMA
 
+from fixtures_small import pos_frame
 from helpers import assert_same, canonical, duck
 
 
@@ -69,3 +70,10 @@ def test_scans_prune_columns_and_push_the_cutoff(spark, sf001):
     rate = _formatted_plan(inp.overall_default_rate(spark, sf001))
     schemas = re.findall(r"ReadSchema: (struct<.*>)", rate)
     assert schemas and all(sch == "struct<TARGET:int>" for sch in schemas)
+
+
+def test_feed_is_shuffled_once(spark, scratch):
+    path = f"{scratch}/pos_cash_balance.parquet"
+    pos_frame(spark).write.parquet(path)
+    plan = H.current_history(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("FileScan") == 1
