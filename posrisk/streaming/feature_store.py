@@ -7,7 +7,7 @@ and restatements of any age:
    and those with earlier rows of the same loans;
 2. their features are computed again from all rows of their loans, earlier ones
    and new ones;
-3. the new rows and the changed features are added in one write (see
+3. the new rows and the changed features are added in one merge (see
    ``merge_log``).
 
 Only the batch and the changed customers are written, however large the store
@@ -48,19 +48,27 @@ class HistoryFeatureStore:
 
     def merge(self, batch: DataFrame) -> None:
         """Apply one delivery batch (idempotent)."""
-        new = conform(batch, POS_SCHEMA).distinct().checkpoint(eager=True)
-        if new.isEmpty():
+        batch = conform(batch, POS_SCHEMA)
+        if batch.isEmpty():
             return
+        first = self.log.is_empty()
         earlier = self.log.read("delivered").drop(MERGE)
-        loans = new.where(F.col(LOAN).isNotNull()).select(LOAN).distinct()
-        owners = earlier.join(loans, LOAN, "left_semi").select(KEY).unionByName(new.select(KEY))
-        changed = owners.where(F.col(KEY).isNotNull()).distinct().checkpoint(eager=True)
+        number = self.log.begin()
+        new = self.log.write(number, "delivered", batch)
+        self.log.write(number, "features", history_features(current_history(new)) if first else self._changed(earlier, new))
+        self.log.complete(number)
 
+    def _changed(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
+        """Features of the customers that ``new`` can change; one left without history has no values."""
         rows = earlier.unionByName(new)
-        theirs = rows.join(changed, KEY, "left_semi")
+        # Who has rows of which loan: far fewer than loan-months, and all that is needed to find the rows to read.
+        owners = rows.where(F.col(LOAN).isNotNull() & F.col(KEY).isNotNull()).select(LOAN, KEY).distinct()
+        owners = owners.checkpoint(eager=True)
+        changed = owners.join(new.select(LOAN).distinct(), LOAN, "left_semi").select(KEY).unionByName(new.select(KEY))
+        changed = changed.where(F.col(KEY).isNotNull()).distinct().checkpoint(eager=True)
         # Another customer's row, or one without a customer, may be the latest of a loan-month.
-        whole_loans = rows.join(theirs.where(F.col(LOAN).isNotNull()).select(LOAN).distinct(), LOAN, "left_semi")
-        needed = whole_loans.unionByName(theirs.where(F.col(LOAN).isNull()))
-        found = history_features(current_history(needed))
-        # A customer left without history keeps a row without values.
-        self.log.append({"delivered": new, "features": changed.join(found, KEY, "left")})
+        loans = owners.join(changed, KEY, "left_semi").select(LOAN).distinct()
+        needed = rows.join(loans, LOAN, "left_semi").unionByName(
+            rows.where(F.col(LOAN).isNull()).join(changed, KEY, "left_semi").select(*rows.columns)
+        )
+        return changed.join(history_features(current_history(needed)), KEY, "left")

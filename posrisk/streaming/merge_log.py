@@ -1,22 +1,22 @@
 """Tables that grow by whole merges.
 
-Each merge is one Spark write into a folder of its own.  Spark marks the folder
-when the write is complete, and readers take complete merges only, so a merge
-that stops part way is never seen and can simply be run again.  Nothing is ever
-rewritten: a later merge holds newer versions of what it changed, and readers
-pick the newest version of each key.  One writer at a time may merge.
+Each merge has a folder of its own, with one Spark write per kind of rows.  The
+folder is marked when all of them are complete, and readers take marked merges
+only, so a merge that stops part way is never seen and can simply be run again.
+Nothing is ever rewritten: a later merge holds newer versions of what it
+changed, and readers pick the newest version of each key.  One writer at a time
+may merge.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MERGE = "merge"
 KIND = "kind"
+_COMPLETE = "_SUCCESS"
 
 
 class MergeLog:
@@ -27,28 +27,42 @@ class MergeLog:
         self.root = root.rstrip("/")
         self.schemas = schemas
 
+    def _path(self, name: str):
+        """A path under the root, and its file system."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def _merges(self) -> list[tuple[int, bool]]:
         """Number of every merge begun so far, and whether it is complete."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path
-        fs = path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
-        found = fs.globStatus(path(f"{self.root}/{MERGE}=*")) or []
-        numbers = [int(f.getPath().getName().split("=")[1]) for f in found]
-        return [(n, fs.exists(path(f"{self.root}/{MERGE}={n}/_SUCCESS"))) for n in sorted(numbers)]
+        pattern, fs = self._path(f"{MERGE}=*")
+        numbers = [int(f.getPath().getName().split("=")[1]) for f in fs.globStatus(pattern) or []]
+        return [(n, fs.exists(self._path(f"{MERGE}={n}/{_COMPLETE}")[0])) for n in sorted(numbers)]
+
+    def _read(self, kind: str, merges: list[int]) -> DataFrame:
+        full = T.StructType([*self.schemas[kind].fields, T.StructField(MERGE, T.LongType()), T.StructField(KIND, T.StringType())])
+        if not merges:
+            return self.spark.createDataFrame([], full).drop(KIND)
+        paths = [f"{self.root}/{MERGE}={n}/{KIND}={kind}" for n in merges]
+        return self.spark.read.schema(full).option("basePath", self.root).parquet(*paths).drop(KIND)
+
+    def is_empty(self) -> bool:
+        """True before the first complete merge."""
+        return not any(complete for _, complete in self._merges())
 
     def read(self, kind: str) -> DataFrame:
         """All rows of a kind from complete merges, with their merge number."""
-        fields = {f.name: f for schema in self.schemas.values() for f in schema.fields}
-        names = self.schemas[kind].fieldNames()
-        full = T.StructType([*fields.values(), T.StructField(MERGE, T.LongType()), T.StructField(KIND, T.StringType())])
-        paths = [f"{self.root}/{MERGE}={n}" for n, complete in self._merges() if complete]
-        if not paths:
-            return self.spark.createDataFrame([], full).select(*names, MERGE)
-        rows = self.spark.read.schema(full).option("basePath", self.root).parquet(*paths)
-        return rows.where(F.col(KIND) == kind).select(*names, MERGE)
-
-    def append(self, changes: dict[str, DataFrame]) -> None:
-        """Add one merge with the rows of each kind."""
-        number = max((n for n, _ in self._merges()), default=0) + 1
-        parts = [rows.select(*self.schemas[kind].fieldNames()).withColumn(KIND, F.lit(kind)) for kind, rows in changes.items()]
-        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        rows.write.partitionBy(KIND).parquet(f"{self.root}/{MERGE}={number}")
+        return self._read(kind, [n for n, complete in self._merges() if complete])
+
+    def begin(self) -> int:
+        """The number of a new merge."""
+        return max((n for n, _ in self._merges()), default=0) + 1
+
+    def write(self, number: int, kind: str, rows: DataFrame) -> DataFrame:
+        """Write the rows of a kind in a merge that is not complete yet, and read them back."""
+        rows.select(*self.schemas[kind].fieldNames()).write.parquet(f"{self.root}/{MERGE}={number}/{KIND}={kind}")
+        return self._read(kind, [number]).drop(MERGE)
+
+    def complete(self, number: int) -> None:
+        """Let readers see the merge."""
+        path, fs = self._path(f"{MERGE}={number}/{_COMPLETE}")
+        fs.create(path).close()

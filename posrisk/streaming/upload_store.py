@@ -1,7 +1,7 @@
 """Incremental loading of uploaded application lines.
 
 ``merge(batch)`` adds the delivered lines, and the parsed lines of the files
-they belong to, in one write (see ``merge_log``).  A file is always parsed from
+they belong to, in one merge (see ``merge_log``).  A file is always parsed from
 all of its lines so far, so one whose lines arrive over several batches, or
 whose re-delivery arrives before its first delivery, ends up with the same rows
 as in a one-shot load.  Other files are not touched.
@@ -32,7 +32,10 @@ class UploadStore:
             return
         earlier = self.log.read("lines").drop(MERGE).join(new.select(U.FILE).distinct(), U.FILE, "left_semi")
         lines = earlier.unionByName(new).dropDuplicates([U.FILE, U.LINE_NO, U.RECEIVED])
-        self.log.append({"lines": new, "parsed": U.classify_lines(lines.checkpoint(eager=True))})
+        number = self.log.begin()
+        self.log.write(number, "lines", new)
+        self.log.write(number, "parsed", U.classify_lines(lines.checkpoint(eager=True)))
+        self.log.complete(number)
 
     def classified(self) -> DataFrame:
         """The parsed lines of each file, as of the last merge that had lines of it."""

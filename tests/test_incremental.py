@@ -184,3 +184,14 @@ def test_waiting_balance_files_are_counted_at_once(spark, scratch):
     out = S.stream_late_delivery_monitor(spark, scratch, source=src, output=os.path.join(scratch, "out"), checkpoint=ckpt)
     assert out.agg(F.sum("rows")).first()[0] == 3 * rows.count()
     assert _batches(ckpt) == 1
+
+
+def test_first_merge_writes_its_rows_once(spark, scratch):
+    def files():
+        root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names}
+
+    store, before = HistoryFeatureStore(spark, os.path.join(scratch, "store")), files()
+    store.merge(pos_frame(spark))
+    assert files() == before
+    assert same_rows(store.features(), H.history_features(H.current_history(pos_frame(spark))))
