@@ -15,6 +15,7 @@ from posrisk.streaming.feature_store import HistoryFeatureStore
 from posrisk.streaming.upload_store import UploadStore
 
 from fixtures_small import T0, pos_frame
+from test_uploads import intake_rows
 
 
 def same_rows(a, b):
@@ -186,6 +187,16 @@ def test_waiting_balance_files_are_counted_at_once(spark, scratch):
     assert _batches(ckpt) == 1
 
 
+def test_waiting_upload_files_are_loaded_at_once(spark, scratch):
+    intake = spark.createDataFrame(intake_rows(), "FILE_NAME string, RECEIVED_AT timestamp, LINE_NO long, LINE string")
+    src, ckpt = _three_files(intake, os.path.join(scratch, "incoming")), os.path.join(scratch, "ckpt")
+    out = S.stream_application_uploads(
+        spark, scratch, source=src, store_root=os.path.join(scratch, "store"), checkpoint=ckpt
+    )
+    assert same_rows(out, U.typed_applications(U.classify_lines(intake)))
+    assert _batches(ckpt) == 1
+
+
 def test_first_merge_writes_its_rows_once(spark, scratch):
     def files():
         root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
