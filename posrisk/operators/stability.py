@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posrisk.functions.ranking import ranked_positions
+from posrisk.functions.ranking import values_near
 
 #: Shares below this count as this, so an empty bin gives a finite index.
 LEAST_SHARE = 0.0001
@@ -21,10 +21,12 @@ def _stacked(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def rank_edges(base: DataFrame, features: Sequence[str], bins: int = 10) -> DataFrame:
     """Per feature the distinct values, ascending, at ranks ceil(k n / bins) of ``base``, k = 1 to bins - 1."""
-    n = base.count()
-    ranks = sorted({-(-k * n // bins) for k in range(1, bins)}) if n else [0]
-    ranked = ranked_positions(_stacked(base, features), [F.col("value")], "_rank", partition_by=["feature"], spread_ties=True)
-    return ranked.where(F.col("_rank").isin(ranks)).groupBy("feature").agg(F.sort_array(F.collect_set("value")).alias("edges"))
+    ranked = values_near(_stacked(base, features), "feature", "value", [k / bins for k in range(1, bins)])
+    edge = F.lit(False)
+    for k in range(1, bins):
+        rank = F.ceil(F.col("_n") * k / bins)
+        edge = edge | ((F.col("_before") < rank) & (rank <= F.col("_upto")))
+    return ranked.where(edge).groupBy("feature").agg(F.sort_array(F.collect_set("value")).alias("edges"))
 
 
 def population_stability(base: DataFrame, new: DataFrame, features: Sequence[str], bins: int = 10) -> DataFrame:
