@@ -77,3 +77,10 @@ def test_feed_is_shuffled_once(spark, scratch):
     pos_frame(spark).write.parquet(path)
     plan = H.current_history(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.count("FileScan") == 1
+
+
+def test_feed_is_sorted_without_second_copies_of_its_columns(spark, scratch):
+    path = f"{scratch}/pos_cash_balance.parquet"
+    pos_frame(spark).write.parquet(path)
+    plan = H.current_history(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "struct(" not in plan
