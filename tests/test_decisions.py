@@ -129,6 +129,15 @@ def test_warning_features_of_odd_rows(spark):
     assert early_warnings(current.limit(0), lambda df: df).count() == 0
 
 
+def test_warning_features_bring_loans_together_once(spark, sf0001):
+    """One shuffle and one sort serve all figures of a loan, and no table of all loan-months is held in memory."""
+    written = []
+    current = spark.read.parquet(f"{sf0001}/pos_cash_balance.parquet")
+    warning_features(current, lambda df: written.append(df) or df)
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "HashAggregate" not in plan
+
+
 def test_changed_values(spark):
     rows = [(1, 1, 10.0, "a"), (1, 2, 10.0, "A"), (1, 3, None, "A"), (1, 4, None, None), (1, 5, None, None), (2, 1, 9.0, "z"),
             (None, 1, 1.0, "q"), (None, 2, 2.0, "r")]
