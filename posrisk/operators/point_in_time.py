@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from posrisk.functions.columns import utc_day
-from posrisk.operators.history import features_from_partials, loan_partials
+from posrisk.operators.history import by_delivery, by_loan, features_from_partials, loan_partials
 from posrisk.operators.modelling import distinct_applications, enrich
 from posrisk.schema import APPLIED_AT, HISTORY_FEATURES, HISTORY_FLAG, KEY, LABEL, LOAN, MONTH, REPORTED_AT
 
 REPLACED_AT = "_replaced_at"
+_LATER = "_later"
+_COPY = "_copy"
 
 #: A customer's loans are spread over so many tasks.
 SPREAD = 32
@@ -28,14 +30,17 @@ def with_replacement_time(pos: DataFrame) -> DataFrame:
     """The distinct delivered rows, with the next delivery time of the same loan-month.
 
     The time is NULL for the latest delivery, and for rows whose loan or month
-    is unknown, which nothing replaces.  Delivery times are reduced to one row
-    each before they are ordered, and only the few loan-months that were
-    delivered again are joined back.
+    is unknown, which nothing replaces.  The feed is shuffled once, by loan, and
+    each loan-month is read latest delivery first, with copies next to each other.
     """
-    times = pos.where(F.col(LOAN).isNotNull() & F.col(MONTH).isNotNull()).select(LOAN, MONTH, REPORTED_AT).distinct()
-    following = F.lead(REPORTED_AT).over(Window.partitionBy(LOAN, MONTH).orderBy(REPORTED_AT))
-    replaced = times.withColumn(REPLACED_AT, following).where(F.col(REPLACED_AT).isNotNull())
-    return pos.distinct().join(replaced, [LOAN, MONTH, REPORTED_AT], "left")
+    keyed = F.col(LOAN).isNotNull() & F.col(MONTH).isNotNull()
+    latest_first, is_copy = by_delivery(pos)
+    before = F.lag(REPORTED_AT).over(latest_first)
+    later = F.when(keyed & (before > F.col(REPORTED_AT)), before)
+    read = by_loan(pos).withColumns({_LATER: later, _COPY: is_copy})
+    # Rows of one delivery share the time that its first row met.
+    replaced = F.last(_LATER, ignorenulls=True).over(latest_first.rowsBetween(Window.unboundedPreceding, 0))
+    return read.withColumn(REPLACED_AT, replaced).where(~F.col(_COPY)).select(*pos.columns, REPLACED_AT)
 
 
 def month_offset(ts: Column, year: int = 2026, month: int = 1) -> Column:

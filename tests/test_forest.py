@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from posrisk.operators.forest import bin_edges, grow_forest
 from posrisk.operators.models import FittedModel
-from tests.test_models import grow
+from test_models import grow
 
 COLS = ("a", "b", "c")
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from posrisk.operators.point_in_time import application_time_features
+from posrisk.operators.point_in_time import application_time_features, with_replacement_time
 from posrisk.plans import time_reports as R
 from posrisk.schema import DATES_SCHEMA, POS_SCHEMA
 
@@ -63,3 +63,11 @@ def test_later_deliveries_and_other_dates_change_nothing(spark):
     assert moved[1] == before[1]
     # April 2025 (-9) seen from June 2025: two months, however old it is today.
     assert (before[1].POS_MONTHS_SINCE_LAST, before[1].POS_MONTHS_SINCE_FIRST) == (2, 2)
+
+
+def test_all_rows_of_a_delivery_are_replaced_together(spark):
+    """Made-up loan-month: two different rows and a copy arrive at once, then two later deliveries."""
+    rows = [(1, 1, -9, 5, at(2)), (1, 1, -9, 7, at(2)), (1, 1, -9, 5, at(2)), (1, 1, -9, 1, at(8)), (1, 1, -9, 2, at(20)), (None, 1, -9, 3, at(2))]
+    pos = spark.createDataFrame(rows, "SK_ID_PREV long, SK_ID_CURR long, MONTHS_BALANCE long, SK_DPD long, REPORTED_AT timestamp")
+    known = with_replacement_time(pos).selectExpr("SK_DPD", "day(_replaced_at)").collect()
+    assert sorted(map(tuple, known)) == [(1, 20), (2, None), (3, None), (5, 8), (7, 8)]

@@ -11,6 +11,7 @@ import re
 from pyspark.sql import functions as F
 
 from posrisk.operators import history as H
+from posrisk.operators.point_in_time import with_replacement_time
 from posrisk.plans import history_reports as hist
 from posrisk.plans import input_reports as inp
 from posrisk.plans import segment_reports as seg
@@ -84,3 +85,14 @@ def test_feed_is_sorted_without_second_copies_of_its_columns(spark, scratch):
     pos_frame(spark).write.parquet(path)
     plan = H.current_history(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1 and "struct(" not in plan
+
+
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_replacement_times_need_one_shuffle_of_the_feed(spark, scratch):
+    path = f"{scratch}/pos_cash_balance.parquet"
+    pos_frame(spark).write.parquet(path)
+    plan = with_replacement_time(spark.read.parquet(path))
+    assert _shuffles(plan) == 1
