@@ -107,24 +107,30 @@ def distinct_customers(history: DataFrame, key: str = KEY, approx_rsd: float | N
 
 
 def history_coverage(
-    apps: DataFrame, history: DataFrame, key: str = KEY, approx_rsd: float | None = None, matched: bool = True
+    apps: DataFrame, history: DataFrame, key: str = KEY, approx_rsd: float | None = None
 ) -> DataFrame:
     """Distinct history customers, application rows and their ratio in percent.
 
     History customers without an application count, so coverage can pass
-    100%; ``matched_customers`` is the part that does have one.
+    100%; ``matched_customers`` is the part that does have one (exact counts only).
     """
-    customers = distinct_customers(history, key, approx_rsd)
-    n_apps = apps.agg(F.count(F.lit(1)).alias("applications"))
-    out = customers.crossJoin(n_apps).withColumn(
-        "coverage_pct", F.lit(100.0) * F.try_divide(F.col("history_customers"), F.col("applications"))
-    )
-    if matched:
-        hist_keys = history.where(F.col(key).isNotNull()).select(key).distinct()
-        app_keys = apps.select(key).distinct()
-        both = hist_keys.join(app_keys, key, "left_semi").agg(F.count(F.lit(1)).alias("matched_customers"))
-        out = out.crossJoin(both)
-    return out
+    if approx_rsd is None:
+        # Both tables meet in one grouping by customer, which holds each customer once.
+        sides = history.select(key, F.lit(1).alias("_history"), F.lit(0).alias("_apps")).unionByName(
+            apps.select(key, F.lit(0).alias("_history"), F.lit(1).alias("_apps"))
+        )
+        customers = sides.groupBy(key).agg(F.max("_history").alias("_history"), F.sum("_apps").alias("_apps"))
+        known = F.col(key).isNotNull() & (F.col("_history") == 1)
+        counts = customers.agg(
+            F.count_if(known).alias("history_customers"),
+            F.coalesce(F.sum("_apps"), F.lit(0).cast("bigint")).alias("applications"),
+            F.count_if(known & (F.col("_apps") > 0)).alias("matched_customers"),
+        )
+    else:
+        counts = distinct_customers(history, key, approx_rsd).crossJoin(apps.agg(F.count(F.lit(1)).alias("applications")))
+    coverage = F.lit(100.0) * F.try_divide(F.col("history_customers"), F.col("applications"))
+    found = ["matched_customers"] if approx_rsd is None else []
+    return counts.select("history_customers", "applications", coverage.alias("coverage_pct"), *found)
 
 
 def input_profile(apps: DataFrame, history: DataFrame, key: str = KEY, label: str = LABEL) -> DataFrame:

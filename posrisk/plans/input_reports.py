@@ -57,7 +57,6 @@ def approx_history_coverage(spark: SparkSession, data_dir: str, rsd: float = 0.0
         read_applications(spark, data_dir, [KEY]),
         read_pos_balance(spark, data_dir, [KEY]),
         approx_rsd=rsd,
-        matched=False,
     )
 
 

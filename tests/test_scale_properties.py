@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from posrisk.operators import history as H
 from posrisk.operators.point_in_time import with_replacement_time
+from posrisk.operators.profile import history_coverage
 from posrisk.plans import history_reports as hist
 from posrisk.plans import input_reports as inp
 from posrisk.plans import segment_reports as seg
@@ -96,3 +97,13 @@ def test_replacement_times_need_one_shuffle_of_the_feed(spark, scratch):
     pos_frame(spark).write.parquet(path)
     plan = with_replacement_time(spark.read.parquet(path))
     assert _shuffles(plan) == 1
+
+
+def test_coverage_shuffles_each_customer_not_each_row(spark, scratch):
+    """One grouping by customer serves all counts, so no balance row is shuffled as it is."""
+    t0 = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, c, -1, 1.0, 1.0, "Active", 0, 0, t0) for i, c in enumerate([1, 1, 2, 3, None])]
+    apps = spark.createDataFrame([(1,), (1,), (3,), (9,)], "SK_ID_CURR long")
+    found = history_coverage(apps, spark.createDataFrame(rows, POS_SCHEMA).select("SK_ID_CURR"))
+    assert _shuffles(found) == 1
+    assert tuple(found.first()) == (3, 4, 75.0, 2)
