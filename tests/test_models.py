@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from posrisk.operators import models
 from posrisk.operators.models import fit_forest, fit_logistic, fit_tree, forest_shape, importances, logistic_terms, tree_shape
 
 COLS = ["a", "b", "c"]
@@ -116,3 +117,19 @@ def test_tree_equals_one_grown_with_the_limit(spark):
     df = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, weight double, a double, b double, c double")
     got = [r[0] for r in fit_tree(df, COLS).predict(df).orderBy("SK_ID_CURR").select("probability").collect()]
     assert np.allclose(got, grow(x, y, w, 100), atol=1e-9)
+
+
+def test_logistic_steps_read_blocks_instead_of_rows(spark):
+    """Gradient and curvature of made-up rows equal direct sums, though Spark hands over a few blocks only."""
+    rng = np.random.default_rng(8)
+    x, y, w = rng.normal(size=(3000, 2)), rng.integers(0, 2, 3000), rng.random(3000)
+    rows = [(float(a), float(b), float(c), float(d)) for (a, b), c, d in zip(x, y, w)]
+    blocks = models._blocks(spark.createDataFrame(rows, "a double, b double, y double, w double").repartition(3))
+    assert blocks.count() <= 3
+    beta = np.array([0.4, -0.2, 0.1])
+    full = np.hstack([x, np.ones((3000, 1))])
+    chance = 1 / (1 + np.exp(-full @ beta))
+    loss, gradient, curvature = models._newton_sums(blocks, beta)
+    assert loss == pytest.approx(-(w * np.where(y == 1, np.log(chance), np.log(1 - chance))).sum())
+    assert np.allclose(gradient, full.T @ (w * (chance - y)))
+    assert np.allclose(curvature, full.T @ (full * (w * chance * (1 - chance))[:, None]))
